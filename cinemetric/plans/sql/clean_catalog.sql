@@ -5,8 +5,8 @@ WITH clean AS (
          coalesce(genres, '未知') AS genres, coalesce(countries, '未知') AS countries,
          coalesce(directors, '未知') AS directors, coalesce(summary, '无简介') AS summary
   FROM movie_catalog
-  WHERE year IS NOT NULL AND NOT isnan(year)
-    AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+  WHERE year IS NOT NULL AND NOT (isnan(year) OR lower(CAST(year AS VARCHAR)) LIKE '%nan')
+    AND rating_score IS NOT NULL AND NOT (isnan(rating_score) OR lower(CAST(rating_score AS VARCHAR)) LIKE '%nan')
     AND rating_score BETWEEN 0 AND 10
 )
 SELECT * FROM clean

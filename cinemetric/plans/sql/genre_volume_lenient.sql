@@ -2,7 +2,7 @@
 WITH kept AS (
   SELECT movie_id, rating_score, coalesce(genres, '未知') AS genres
   FROM movie_catalog
-  WHERE year IS NOT NULL AND NOT isnan(year) AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+  WHERE year IS NOT NULL AND NOT (isnan(year) OR lower(CAST(year AS VARCHAR)) LIKE '%nan') AND rating_score IS NOT NULL AND NOT (isnan(rating_score) OR lower(CAST(rating_score AS VARCHAR)) LIKE '%nan')
 ),
 tags AS (
   SELECT movie_id, rating_score, regexp_replace(g,

@@ -2,8 +2,8 @@
 SELECT count_if(movie_id IS NULL) AS movie_id,
        count_if(title IS NULL OR trim(title, ' ') = '') AS title,
        count_if(original_title IS NULL OR trim(original_title, ' ') = '') AS original_title,
-       count_if(year IS NULL OR isnan(year)) AS year,
-       count_if(rating_score IS NULL OR isnan(rating_score)) AS rating_score,
+       count_if(year IS NULL OR (isnan(year) OR lower(CAST(year AS VARCHAR)) LIKE '%nan')) AS year,
+       count_if(rating_score IS NULL OR (isnan(rating_score) OR lower(CAST(rating_score AS VARCHAR)) LIKE '%nan')) AS rating_score,
        count_if(rating_count IS NULL) AS rating_count,
        count_if(collect_count IS NULL) AS collect_count,
        count_if(genres IS NULL OR trim(genres, ' ') = '') AS genres,
