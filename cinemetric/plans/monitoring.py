@@ -24,6 +24,7 @@ from cinemetric.operators.metrics import (
     with_empty_labels,
 )
 from cinemetric.operators.scan import neighbours, running_count, time_blocks
+from cinemetric.session import new_run_dir
 from cinemetric.sources.tables import read_table
 
 CPU = "node_cpu_samples"
@@ -375,3 +376,24 @@ def run_target_uptime_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_target_down_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return target_down_episodes(read_table(spark, base_dir, UP))
+
+
+def monitoring_dashboard_job(
+    spark: SparkSession, cpu: DataFrame, memory: DataFrame, up: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write one table per panel under ``out_dir/panel=<name>`` and return their union."""
+    for name, panel in dashboard_panels(cpu, memory, up).items():
+        panel.drop("panel").write.mode("overwrite").parquet(f"{out_dir}/panel={name}")
+    return spark.read.schema("series string, ts_ms bigint, value double, panel string").parquet(out_dir).select(
+        "panel", "series", "ts_ms", "value"
+    )
+
+
+def run_monitoring_dashboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring_dashboard_job(
+        spark,
+        read_table(spark, base_dir, CPU),
+        read_table(spark, base_dir, MEMORY),
+        read_table(spark, base_dir, UP),
+        new_run_dir(spark, "monitoring-dashboard"),
+    )

@@ -39,3 +39,8 @@ def test_dashboard_matches_reference_sql(spark, sf001):
         read_table(spark, sf001, monitoring.UP),
     )
     assert_same_rows(df, reference_sql("monitoring_dashboard_job"), sf001)
+
+
+def test_dashboard_job_writes_panels(spark, sf001):
+    df = monitoring.run_monitoring_dashboard_job(spark, sf001)
+    assert_same_rows(df, reference_sql("monitoring_dashboard_job"), sf001)
