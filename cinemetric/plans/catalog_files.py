@@ -52,13 +52,14 @@ def _write(df: DataFrame, path: str) -> None:
 def catalogue_analysis_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse, profile, clean and report; write every result under ``out_dir``.
 
-    Tables written: parsed, quarantine, schema, preview, missing_value_profile,
+    Tables written: records (every record with its outcome), parsed, quarantine, schema, preview, missing_value_profile,
     cleaning_audit, summary_statistics, genre_ratings, top_rated_movies,
     yearly_rating_trend, top_movies_per_genre, genre_volume and timings (seconds of
     the genre aggregation and of the whole job). Returns the genre volume table.
     """
     start = time.perf_counter()
-    rows, malformed = catalog_csv.parse_with_quarantine(lines)
+    _write(catalog_csv.parsed_records(lines), f"{out_dir}/records")
+    rows, malformed = catalog_csv.split_outcomes(spark.read.parquet(f"{out_dir}/records"))
     _write(rows, f"{out_dir}/parsed")
     _write(malformed, f"{out_dir}/quarantine")
     raw = spark.read.parquet(f"{out_dir}/parsed").select(*CATALOGUE_COLUMNS)

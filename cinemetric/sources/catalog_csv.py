@@ -13,11 +13,10 @@ Columns bind by header name per file; a missing token (empty, ``NA``, ``null``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
-from cinemetric.operators.scan import running_agg, time_blocks
 
 LINES_PER_BLOCK = 100_000
 MISSING_TOKENS = ("", "NA", "null", "NaN")
@@ -79,6 +78,54 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", text.alias("text"))
 
 
+def _line_scan(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Per line: its record's first line, and whether its record is cut off by the file's end.
+
+    One window pass over (file, block of lines) counts quotes and, since it cannot know
+    yet whether the quotes before its block are even or odd, records the latest record
+    start under both hypotheses. A per-block summary, ordered per file, then fixes each
+    block's parity and carries the last record start in from earlier blocks.
+    """
+    t = clean_lines(lines).withColumn(
+        "q", F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    ).withColumn("block", F.floor(F.col("line_no") / F.lit(lines_per_block)))
+    upto = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    t = t.withColumn("before", F.sum("q").over(upto) - F.col("q"))
+    even = F.pmod(F.col("before"), F.lit(2)) == 0
+    t = t.withColumn("start0", F.max(F.when(even, F.col("line_no"))).over(upto)).withColumn(
+        "start1", F.max(F.when(~even, F.col("line_no"))).over(upto)
+    )
+    blocks = t.groupBy("file_name", "block").agg(
+        F.sum("q").alias("bq"),
+        F.max(F.when(even, F.col("line_no"))).alias("last0"),
+        F.max(F.when(~even, F.col("line_no"))).alias("last1"),
+    )
+    per_file = Window.partitionBy("file_name").orderBy("block")
+    prior = per_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = per_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.withColumn(
+        "parity", F.pmod(F.coalesce(F.sum("bq").over(prior), F.lit(0)), F.lit(2))
+    ).withColumn("last", F.when(F.col("parity") == 0, F.col("last0")).otherwise(F.col("last1")))
+    blocks = blocks.select(
+        "file_name",
+        "block",
+        "parity",
+        F.max("last").over(prior).alias("carried_start"),
+        F.sum("bq").over(whole).alias("file_q"),
+        F.max("last").over(whole).alias("file_last_start"),
+    )
+    joined = t.join(blocks, ["file_name", "block"])
+    own = F.when(F.col("parity") == 0, F.col("start0")).otherwise(F.col("start1"))
+    rec_start = F.coalesce(own, F.col("carried_start"))
+    is_start = F.pmod(F.col("before") + F.col("parity"), F.lit(2)) == 0
+    cut = (F.pmod(F.col("file_q"), F.lit(2)) == 1) & (rec_start == F.col("file_last_start"))
+    return joined.select(
+        "file_name", "line_no", "text", rec_start.alias("rec_start"), is_start.alias("is_start"), cut.alias("cut")
+    )
+
+
 def records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Group physical lines into records.
 
@@ -87,22 +134,9 @@ def records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> tuple[D
     records left out; and (file_name, line_no) of each record cut off inside a quote,
     which runs to the end of its file and is never assembled.
     """
-    t = clean_lines(lines).withColumn(
-        "q", F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    )
-    block = time_blocks("line_no", lines_per_block)
-    t = running_agg(t, ["file_name"], "line_no", F.col("q"), "q_thru", block, "sum")
-    t = t.withColumn("is_start", F.pmod(F.col("q_thru") - F.col("q"), F.lit(2)) == 0)
-    t = running_agg(
-        t, ["file_name"], "line_no", F.when(F.col("is_start"), F.col("line_no")), "rec_start", block, "max"
-    )
-    files = t.groupBy("file_name").agg(
-        F.sum("q").alias("file_q"), F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("last_start")
-    )
-    t = t.join(files, "file_name")
-    is_open = (F.pmod(F.col("file_q"), F.lit(2)) == 1) & (F.col("rec_start") == F.col("last_start"))
-    open_records = t.filter(is_open & F.col("is_start")).select("file_name", F.col("line_no"))
-    parts = t.filter(~is_open).groupBy("file_name", "rec_start").agg(
+    t = _line_scan(lines, lines_per_block)
+    open_records = t.filter(F.col("cut") & F.col("is_start")).select("file_name", "line_no")
+    parts = t.filter(~F.col("cut")).groupBy("file_name", "rec_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")
     )
     complete = parts.select(
@@ -153,28 +187,50 @@ def _bind(data: DataFrame) -> DataFrame:
                        (F.size("fields") != F.size("header")).alias("_count_bad"))
 
 
-def parse_with_quarantine(
-    lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK
-) -> tuple[DataFrame, DataFrame]:
-    """Parse catalogue CSV lines into ``(rows, malformed)``.
+def parsed_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Every non-header, non-empty record: typed columns, file_name, line_no, reason.
 
-    rows: the eleven typed catalogue columns plus file_name and line_no (first line).
-    malformed: (file_name, line_no, reason) with reason ``open_quote``, ``field_count``
-    or ``bad_number``, in that order of precedence.
+    ``reason`` is null for a well-formed record, else ``open_quote``, ``field_count``
+    or ``bad_number``, in that order of precedence; a malformed record's columns are
+    null. One table for both outcomes lets a job write the parse once.
     """
     complete, open_records = records(lines, lines_per_block)
     _, data = split_records(complete)
     bound = _bind(data)
     names = [n for n, _ in CATALOGUE_SCHEMA]
-    rows = bound.filter(~F.col("_count_bad") & ~F.col("_bad")).select(*names, "file_name", "line_no")
-    reason = F.when(F.col("_count_bad"), F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_NUMBER))
-    malformed = bound.filter(F.col("_count_bad") | F.col("_bad")).select(
-        "file_name", "line_no", reason.alias("reason")
+    reason = F.when(F.col("_count_bad"), F.lit(FIELD_COUNT)).when(F.col("_bad"), F.lit(BAD_NUMBER))
+    good = F.col("_count_bad") | F.col("_bad")
+    typed = bound.select(
+        *[F.when(~good, F.col(n)).alias(n) for n in names], "file_name", "line_no", reason.alias("reason")
     )
-    malformed = malformed.unionByName(open_records.withColumn("reason", F.lit(OPEN_QUOTE)))
+    cut = open_records.select(
+        *[F.lit(None).cast(t).alias(n) for n, t in CATALOGUE_SCHEMA],
+        "file_name",
+        "line_no",
+        F.lit(OPEN_QUOTE).alias("reason"),
+    )
+    return typed.unionByName(cut)
+
+
+def split_outcomes(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, malformed)`` from :func:`parsed_records` output."""
+    names = [n for n, _ in CATALOGUE_SCHEMA]
+    rows = parsed.filter(F.col("reason").isNull()).select(*names, "file_name", "line_no")
+    malformed = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return rows, malformed
 
 
+def parse_with_quarantine(
+    lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK
+) -> tuple[DataFrame, DataFrame]:
+    """Parse catalogue CSV lines into ``(rows, malformed)``.
+
+    rows: the eleven typed catalogue columns plus file_name and line_no (first line).
+    malformed: (file_name, line_no, reason).
+    """
+    return split_outcomes(parsed_records(lines, lines_per_block))
+
+
 def parse_catalog_files(lines: DataFrame) -> DataFrame:
     """Typed catalogue rows of every well-formed record."""
     return parse_with_quarantine(lines)[0]

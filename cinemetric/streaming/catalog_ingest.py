@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.operators.cleaning import clean_catalogue
-from cinemetric.sources.catalog_csv import CATALOGUE_SCHEMA, parse_with_quarantine
+from cinemetric.sources.catalog_csv import CATALOGUE_SCHEMA, parsed_records, split_outcomes
 from cinemetric.streaming.runner import BATCH_ID, run_until_caught_up
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -36,11 +36,11 @@ def ingest_writer(out_dir: str):
     """``foreachBatch`` function: parse, clean, write rows and quarantine for the batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows, malformed = parse_with_quarantine(batch)
+        folder = f"{out_dir}/records/{BATCH_ID}={batch_id}"
+        parsed_records(batch).write.mode("overwrite").parquet(folder)
+        rows, malformed = split_outcomes(batch.sparkSession.read.parquet(folder))
         clean_catalogue(rows).write.mode("overwrite").parquet(f"{out_dir}/rows/{BATCH_ID}={batch_id}")
         malformed.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{BATCH_ID}={batch_id}")
-        batch.unpersist()
 
     return write
 
