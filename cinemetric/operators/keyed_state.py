@@ -44,8 +44,26 @@ def with_defaults(log: DataFrame) -> DataFrame:
     )
 
 
-def operations(log: DataFrame) -> DataFrame:
-    """The log as the service saw it: copies removed, defaults applied."""
+def for_key(log: DataFrame, key: str) -> DataFrame:
+    """Rows of the raw log that address ``key`` once defaults apply.
+
+    Written on the raw column, so the test reaches the Parquet scan; keys never
+    interact, so a one-key replay equals the full replay restricted to that key.
+    """
+    c = F.col("key")
+    return log.filter((c == F.lit(key)) | c.isNull() if key == DEFAULT_KEY else c == F.lit(key))
+
+
+def operations(log: DataFrame, key: str | None = None, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """The log as the service saw it: copies removed, defaults applied.
+
+    ``key`` and ``kinds`` restrict it to one key or some operation kinds. Both tests run
+    before deduplication (copies agree in every column), so they reach the scan.
+    """
+    if key is not None:
+        log = for_key(log, key)
+    if kinds is not None:
+        log = log.filter(F.col("op").isin(*kinds))
     return with_defaults(dedup_log(log))
 
 

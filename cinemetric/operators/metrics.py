@@ -29,12 +29,19 @@ def with_empty_labels(df: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def select_series(df: DataFrame, eq: dict[str, str] | None = None, ne: dict[str, str] | None = None) -> DataFrame:
-    """Keep series whose labels match every ``=`` and ``!=`` matcher (absent label = '')."""
+    """Keep series whose labels match every ``=`` and ``!=`` matcher; an absent label is ''.
+
+    Matchers are written as plain comparisons where that means the same thing, so
+    Parquet can skip row groups: ``label = 'x'`` (null never equals a non-empty value)
+    and ``label IS NOT NULL AND label != ''`` for ``!= ''``.
+    """
     cond = F.lit(True)
     for k, v in (eq or {}).items():
-        cond = cond & (F.coalesce(F.col(k), F.lit("")) == F.lit(v))
+        c = F.col(k)
+        cond = cond & ((c == F.lit(v)) if v != "" else (c.isNull() | (c == F.lit(""))))
     for k, v in (ne or {}).items():
-        cond = cond & (F.coalesce(F.col(k), F.lit("")) != F.lit(v))
+        c = F.col(k)
+        cond = cond & ((c.isNotNull() & (c != F.lit(""))) if v == "" else (c.isNull() | (c != F.lit(v))))
     return df.filter(cond)
 
 

@@ -24,15 +24,15 @@ def seq_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> Column:
     the row count. The three figures come from one scalar subquery, evaluated once.
     """
     stats = df.agg(
-        F.min(order_col).cast("double").alias("lo"),
-        F.max(order_col).cast("double").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select(F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_block)))).scalar()
+        F.struct(
+            F.min(order_col).cast("double").alias("lo"),
+            F.max(order_col).cast("double").alias("hi"),
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block))).alias("n"),
+        ).alias("s")
+    ).scalar()
     return F.coalesce(
-        F.width_bucket(F.col(order_col).cast("double"), lo, hi + F.lit(1.0), n), F.lit(0)
+        F.width_bucket(F.col(order_col).cast("double"), stats["lo"], stats["hi"] + F.lit(1.0), stats["n"]),
+        F.lit(0),
     )
 
 

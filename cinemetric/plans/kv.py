@@ -32,7 +32,7 @@ def kv_with_defaults(log: DataFrame) -> DataFrame:
 
 
 def kv_counter_totals(log: DataFrame) -> DataFrame:
-    return kv.counter_totals(kv.operations(log))
+    return kv.counter_totals(kv.operations(log, kinds=(kv.INCR,)))
 
 
 def kv_running_count(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
@@ -41,23 +41,25 @@ def kv_running_count(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_B
     Counted per (key, block of seq) with earlier blocks' totals carried in, so the
     visit counter, however hot, is numbered by many tasks.
     """
-    incrs = kv.operations(log).filter(F.col("op") == kv.INCR).select("seq", "key")
+    incrs = kv.operations(log, kinds=(kv.INCR,)).select("seq", "key")
     counted = running_count(incrs, ["key"], "seq", "running_count", seq_blocks(incrs, "seq", rows_per_block))
     return counted.select("seq", "key", "running_count")
 
 
 def kv_latest_values(log: DataFrame) -> DataFrame:
-    return kv.latest_values(kv.operations(log))
+    return kv.latest_values(kv.operations(log, kinds=(kv.SET,)))
 
 
 def kv_lookup(log: DataFrame) -> DataFrame:
     """Each GET answered with its key's final SET value (null when never set)."""
-    ops = kv.operations(log)
+    ops = kv.operations(log, kinds=(kv.GET, kv.SET))
     return kv.lookup(ops, kv.latest_values(ops))
 
 
-def replayed(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    return kv.replay(kv.operations(log).select("seq", "ts", "key", "op", "value"), None, rows_per_block)
+def replayed(
+    log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK, key: str | None = None
+) -> DataFrame:
+    return kv.replay(kv.operations(log, key).select("seq", "ts", "key", "op", "value"), None, rows_per_block)
 
 
 def kv_service_replay(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
@@ -96,10 +98,10 @@ def kv_get_hit_ratio(log: DataFrame) -> DataFrame:
 def kv_visit_count_series(log: DataFrame, counter: str = kv.VISIT_COUNTER) -> DataFrame:
     """Per UTC minute with an operation on the counter: its INCRs and its value at the minute's end.
 
-    The key filter sits above the replay's windows and join, whose partitions all
-    include the key, so Catalyst pushes it down to the scan side.
+    Only the counter's own rows are read (the key test reaches the scan) and replayed;
+    the blocked replay keeps even this one hot key spread over many tasks.
     """
-    rows = replayed(log).filter(F.col("key") == F.lit(counter))
+    rows = replayed(log, key=counter)
     return (
         rows.groupBy(minute_start(F.col("ts")).alias("minute"))
         .agg(
