@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from cinemetric.plans.reference_sql import reference_sql
@@ -11,17 +11,13 @@ from cinemetric.streaming import kv_stream
 from tests.compare import assert_same_rows
 
 
-def _stage(src_file: str, folder: str, parts: int, first: int) -> list[str]:
+def _stage(src_file: str, folder: str, parts: int, first: int) -> list:
     """Split a table into ``parts`` files in stored order; write the first ``first`` now."""
-    df = pd.read_parquet(src_file)
-    size = -(-len(df) // parts)
-    chunks = [df.iloc[i * size:(i + 1) * size] for i in range(parts)]
-    paths = []
-    for i, chunk in enumerate(chunks):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        paths.append((path, chunk))
+    table = pq.read_table(src_file)
+    size = -(-table.num_rows // parts)
+    paths = [(os.path.join(folder, f"part-{i:03d}.parquet"), table.slice(i * size, size)) for i in range(parts)]
     for path, chunk in paths[:first]:
-        chunk.to_parquet(path, index=False, coerce_timestamps="us")
+        pq.write_table(chunk, path)
     return paths
 
 
@@ -40,7 +36,7 @@ def test_stream_survives_restart_and_equals_batch(spark, sf001, name, run):
     staged = _stage(os.path.join(sf001, "kv_ops_log.parquet"), src, parts=4, first=2)
     run(spark, src, work).count()
     for path, chunk in staged[2:]:
-        chunk.to_parquet(path, index=False, coerce_timestamps="us")
+        pq.write_table(chunk, path)
     final = run(spark, src, work)
     assert_same_rows(final, reference_sql(name), sf001)
 
