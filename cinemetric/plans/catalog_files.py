@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.plans import catalogue
-from cinemetric.session import new_run_dir
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources import catalog_csv
 from cinemetric.sources.tables import read_table
 
@@ -97,12 +97,19 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LINES)
 
 
+def parse_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once; write ``records``, then the ``parsed`` rows and the ``quarantine`` table."""
+    records = save_table(catalog_csv.parsed_records(lines), f"{out_dir}/records")
+    rows, malformed = catalog_csv.split_outcomes(records)
+    return save_table(rows, f"{out_dir}/parsed"), save_table(malformed, f"{out_dir}/quarantine")
+
+
 def run_parse_catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog_csv.parse_catalog_files(_lines(spark, base_dir))
+    return parse_job(spark, _lines(spark, base_dir), new_run_dir(spark, "catalog-parse"))[0]
 
 
 def run_catalog_malformed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog_csv.catalog_malformed_records(_lines(spark, base_dir))
+    return parse_job(spark, _lines(spark, base_dir), new_run_dir(spark, "catalog-parse"))[1]
 
 
 def run_catalog_header_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,8 +121,11 @@ def run_parse_catalog_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_catalog_delivery_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = catalog_csv.parse_catalog_files(_lines(spark, base_dir))
-    return catalog_delivery_merge(read_table(spark, base_dir, catalogue.CATALOGUE), parsed)
+    """Parse the deliveries, then write the merged catalogue."""
+    out = new_run_dir(spark, "catalog-merge")
+    parsed, _ = parse_job(spark, _lines(spark, base_dir), out)
+    merged = catalog_delivery_merge(read_table(spark, base_dir, catalogue.CATALOGUE), parsed)
+    return save_table(merged, f"{out}/merged")
 
 
 def run_catalogue_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from cinemetric.operators.cleaning import (
 )
 from cinemetric.operators.ranking import top, top_per_group
 from cinemetric.operators.tags import explode_tags
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 CATALOGUE = "movie_catalog"
@@ -257,7 +258,8 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_catalog(_raw(spark, base_dir))
+    """Clean the catalogue and write the clean table below the shared folder."""
+    return save_table(clean_catalog(_raw(spark, base_dir)), f"{new_run_dir(spark, 'clean-catalog')}/clean")
 
 
 def run_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cinemetric.functions.time import hour_start, minute_start
 from cinemetric.operators import keyed_state as kv
 from cinemetric.operators.ranking import top
 from cinemetric.operators.scan import running_count, seq_blocks
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 LOG = "kv_ops_log"
@@ -200,7 +201,8 @@ def run_kv_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_kv_incr_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kv_incr_errors(_log(spark, base_dir))
+    """Find the failed INCRs and write them for review."""
+    return save_table(kv_incr_errors(_log(spark, base_dir)), f"{new_run_dir(spark, 'kv-incr-errors')}/errors")
 
 
 def run_kv_get_hit_ratio(spark: SparkSession, base_dir: str) -> DataFrame:

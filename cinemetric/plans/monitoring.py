@@ -24,7 +24,7 @@ from cinemetric.operators.metrics import (
     with_empty_labels,
 )
 from cinemetric.operators.scan import neighbours, running_count, time_blocks
-from cinemetric.session import new_run_dir
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 CPU = "node_cpu_samples"
@@ -326,8 +326,14 @@ def run_cpu_utilisation_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return cpu_utilisation_hourly(read_table(spark, base_dir, CPU))
 
 
+def cpu_sample_quality_job(spark: SparkSession, cpu: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine the surplus copies of repeated rows, then write the per-series report."""
+    save_table(repeated_cpu_rows(cpu), f"{out_dir}/repeated_rows")
+    return save_table(cpu_sample_quality(cpu), f"{out_dir}/quality")
+
+
 def run_cpu_sample_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cpu_sample_quality(read_table(spark, base_dir, CPU))
+    return cpu_sample_quality_job(spark, read_table(spark, base_dir, CPU), new_run_dir(spark, "cpu-quality"))
 
 
 def run_counter_resets(spark: SparkSession, base_dir: str) -> DataFrame:

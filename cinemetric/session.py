@@ -47,3 +47,13 @@ def local_session(cores: int = 8, app: str = "cinemetric") -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def save_table(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    Reading the table back cuts the lineage: later steps, and any task retried after
+    an executor is lost, start from the written files instead of recomputing.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
