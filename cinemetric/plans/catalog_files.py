@@ -9,6 +9,7 @@ and a lost executor recomputes from that table, not from the raw lines.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,33 +50,59 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def catalogue_analysis_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def parse_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write ``records`` partitioned by outcome.
+
+    ``records/outcome=parsed`` is the parsed-rows table and
+    ``records/outcome=quarantine`` the quarantine table, both from a single pass.
+    Returns ``(rows, malformed)`` read from them.
+    """
+    records = catalog_csv.parsed_records(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine"))
+    )
+    records.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/records")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema.fields)
+    written = spark.read.schema(schema).parquet(f"{out_dir}/records")
+    return catalog_csv.split_outcomes(written)
+
+
+def catalogue_analysis_job(
+    spark: SparkSession, lines: DataFrame, out_dir: str, parallel_reports: int = 4
+) -> DataFrame:
     """Parse, profile, clean and report; write every result under ``out_dir``.
 
-    Tables written: records (every record with its outcome), parsed, quarantine, schema, preview, missing_value_profile,
-    cleaning_audit, summary_statistics, genre_ratings, top_rated_movies,
-    yearly_rating_trend, top_movies_per_genre, genre_volume and timings (seconds of
-    the genre aggregation and of the whole job). Returns the genre volume table.
+    Tables written: records (parsed rows and quarantine, partitioned by outcome),
+    schema, preview, missing_value_profile, cleaning_audit, summary_statistics,
+    genre_ratings, top_rated_movies, yearly_rating_trend, top_movies_per_genre,
+    genre_volume and timings (seconds of the genre aggregation and of the whole job).
+    The reports all read the written parsed table and are independent, so up to
+    ``parallel_reports`` of them run as concurrent Spark jobs, keeping the cluster busy
+    while each small report waits on its own stages. Returns the genre volume table.
     """
     start = time.perf_counter()
-    _write(catalog_csv.parsed_records(lines), f"{out_dir}/records")
-    rows, malformed = catalog_csv.split_outcomes(spark.read.parquet(f"{out_dir}/records"))
-    _write(rows, f"{out_dir}/parsed")
-    _write(malformed, f"{out_dir}/quarantine")
-    raw = spark.read.parquet(f"{out_dir}/parsed").select(*CATALOGUE_COLUMNS)
-    _write(schema_report(raw), f"{out_dir}/schema")
-    _write(catalogue.catalog_preview(raw), f"{out_dir}/preview")
-    _write(catalogue.missing_value_profile(raw), f"{out_dir}/missing_value_profile")
-    _write(catalogue.cleaning_audit(raw), f"{out_dir}/cleaning_audit")
-    _write(catalogue.summary_statistics(raw), f"{out_dir}/summary_statistics")
-    _write(catalogue.genre_ratings(raw), f"{out_dir}/genre_ratings")
-    _write(catalogue.top_rated_movies(raw), f"{out_dir}/top_rated_movies")
-    _write(catalogue.yearly_rating_trend(raw), f"{out_dir}/yearly_rating_trend")
-    _write(catalogue.top_movies_per_genre(raw), f"{out_dir}/top_movies_per_genre")
-    agg_start = time.perf_counter()
-    _write(catalogue.genre_volume(raw), f"{out_dir}/genre_volume")
-    done = time.perf_counter()
-    timings = [("genre_volume", done - agg_start), ("whole_job", done - start)]
+    parsed, _ = parse_job(spark, lines, out_dir)
+    raw = parsed.select(*CATALOGUE_COLUMNS)
+    reports = {
+        "schema": schema_report(raw),
+        "preview": catalogue.catalog_preview(raw),
+        "missing_value_profile": catalogue.missing_value_profile(raw),
+        "cleaning_audit": catalogue.cleaning_audit(raw),
+        "summary_statistics": catalogue.summary_statistics(raw),
+        "genre_ratings": catalogue.genre_ratings(raw),
+        "top_rated_movies": catalogue.top_rated_movies(raw),
+        "yearly_rating_trend": catalogue.yearly_rating_trend(raw),
+        "top_movies_per_genre": catalogue.top_movies_per_genre(raw),
+        "genre_volume": catalogue.genre_volume(raw),
+    }
+
+    def write(name: str) -> float:
+        began = time.perf_counter()
+        _write(reports[name], f"{out_dir}/{name}")
+        return time.perf_counter() - began
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        seconds = dict(zip(reports, pool.map(write, reports)))
+    timings = [("genre_volume", seconds["genre_volume"]), ("whole_job", time.perf_counter() - start)]
     _write(spark.createDataFrame(timings, "step string, seconds double"), f"{out_dir}/timings")
     return spark.read.parquet(f"{out_dir}/genre_volume").orderBy(F.col("movie_count").desc(), "genre")
 
@@ -97,13 +124,6 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LINES)
 
 
-def parse_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once; write ``records``, then the ``parsed`` rows and the ``quarantine`` table."""
-    records = save_table(catalog_csv.parsed_records(lines), f"{out_dir}/records")
-    rows, malformed = catalog_csv.split_outcomes(records)
-    return save_table(rows, f"{out_dir}/parsed"), save_table(malformed, f"{out_dir}/quarantine")
-
-
 def run_parse_catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_job(spark, _lines(spark, base_dir), new_run_dir(spark, "catalog-parse"))[0]
 

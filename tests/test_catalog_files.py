@@ -57,7 +57,7 @@ def test_analysis_job_equals_reports_over_parsed_rows(spark, sf001):
     assert _rows(result) == _rows(catalogue.genre_volume(parsed))
     for table in ["schema", "preview", "missing_value_profile", "cleaning_audit", "summary_statistics",
                   "genre_ratings", "top_rated_movies", "yearly_rating_trend", "top_movies_per_genre",
-                  "timings", "quarantine"]:
+                  "timings", "records"]:
         spark.read.parquet(f"{out}/{table}").count()
     assert spark.read.parquet(f"{out}/preview").count() == 5
 
