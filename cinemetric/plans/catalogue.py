@@ -185,6 +185,20 @@ def genre_distinct_movies_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+def genre_score_histogram(raw: DataFrame, width: float = 0.5) -> DataFrame:
+    """Rows per genre and score band of ``width`` (band_start = floor(score / width) * width).
+
+    A score of exactly 10 falls in the last band below it, so bands stay within [0, 10].
+    """
+    rows = explode_genres(raw)
+    band = F.least(F.floor(F.col("rating_score") / F.lit(width)), F.lit(int(10 / width) - 1)) * F.lit(width)
+    return (
+        rows.groupBy("genre", band.cast("double").alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("movie_count"))
+        .orderBy("genre", "band_start")
+    )
+
+
 def genre_volume_lenient(raw: DataFrame) -> DataFrame:
     """Genre volume under lenient rules: no score range check, Unicode-stripped tags,
     counts of non-null movie ids, mean over all rows of the tag."""
@@ -318,6 +332,10 @@ def run_genre_distinct_movies_approx(spark: SparkSession, base_dir: str) -> Data
     return genre_distinct_movies_approx(_raw(spark, base_dir))
 
 
+def run_genre_score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_score_histogram(_raw(spark, base_dir))
+
+
 def run_genre_volume_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
     return genre_volume_lenient(_raw(spark, base_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.time import hour_start, minute_start
 from cinemetric.operators import keyed_state as kv
 from cinemetric.operators.ranking import top
-from cinemetric.operators.scan import running_count, seq_blocks
+from cinemetric.operators.scan import neighbours, running_count, seq_blocks
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
@@ -113,6 +113,18 @@ def kv_visit_count_series(log: DataFrame, counter: str = kv.VISIT_COUNTER) -> Da
     )
 
 
+def kv_key_history(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Every value each key held: value, from_seq (the operation that stored it) and
+    until_seq (the next operation that changed it, null while it is still held).
+
+    Only SETs and successful INCRs change a key; the next one per key comes from the
+    blocked neighbour scan, so a hot counter's long history is split over many tasks.
+    """
+    stores = replayed(log, rows_per_block).filter(F.col("stored")).select("key", "seq", F.col("held").alias("value"))
+    nxt = neighbours(stores, ["key"], "seq", [], seq_blocks(stores, "seq", rows_per_block), prev=False, nxt=True)
+    return nxt.select("key", "value", F.col("seq").alias("from_seq"), F.col("next_seq").alias("until_seq"))
+
+
 def kv_top_keys(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most operations, ties by key in binary order."""
     counts = kv.operations(log).groupBy("key").agg(F.count(F.lit(1)).alias("op_count"))
@@ -213,6 +225,10 @@ def run_kv_visit_count_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return kv_visit_count_series(_log(spark, base_dir))
 
 
+def run_kv_key_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kv_key_history(_log(spark, base_dir))
+
+
 def run_kv_top_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return kv_top_keys(_log(spark, base_dir))
 

@@ -280,6 +280,27 @@ def target_down_episodes(up: DataFrame, step_ms: int = STEP_MS) -> DataFrame:
     )
 
 
+def target_flap_report(up: DataFrame, min_changes: int = 2, step_ms: int = STEP_MS) -> DataFrame:
+    """Targets whose status flips at least ``min_changes`` times within a UTC hour.
+
+    A change is an evaluation time whose status differs from the target's status one
+    step earlier; a time without a value breaks the comparison. Returns job, instance,
+    hour_ms, changes, down_evals and evals for the flapping target-hours.
+    """
+    status = target_status(up)
+    status = neighbours(status, UP_SERIES, "ts_ms", ["up"], time_blocks("ts_ms", HOUR_MS))
+    changed = (F.col("prev_ts_ms") == F.col("ts_ms") - F.lit(step_ms)) & (F.col("prev_up") != F.col("up"))
+    return (
+        status.groupBy("job", "instance", floor_ms(F.col("ts_ms"), HOUR_MS).alias("hour_ms"))
+        .agg(
+            F.count_if(changed).alias("changes"),
+            F.count_if(F.col("up") == 0.0).alias("down_evals"),
+            F.count(F.lit(1)).alias("evals"),
+        )
+        .filter(F.col("changes") >= min_changes)
+    )
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -395,6 +416,10 @@ def monitoring_dashboard_job(
     )
 
 
+def run_target_flap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return target_flap_report(read_table(spark, base_dir, UP))
+
+
 def run_monitoring_dashboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring_dashboard_job(
         spark,

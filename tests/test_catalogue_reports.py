@@ -26,6 +26,7 @@ REPORTS = [
     "top_rated_per_year",
     "top_movies_per_country",
     "duplicate_movie_report",
+    "genre_score_histogram",
 ]
 
 

@@ -23,6 +23,7 @@ REPORTS = [
     "target_status",
     "target_uptime_ratio",
     "target_down_episodes",
+    "target_flap_report",
 ]
 
 
