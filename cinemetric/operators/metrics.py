@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.functions.time import HOUR_MS
-from cinemetric.operators.scan import neighbours, time_blocks
+from cinemetric.operators.scan import neighbours, seq_blocks
 
 STEP_MS = 15_000
 RANGE_MS = 60_000
 LOOKBACK_MS = 300_000
 BYTES_PER_MIB = 1_048_576
+ROWS_PER_BLOCK = 1 << 20
 
 
 def with_empty_labels(df: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def counter_rate(
     labels: Sequence[str],
     range_ms: int = RANGE_MS,
     step_ms: int = STEP_MS,
-    block_ms: int = HOUR_MS,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per-second increase of each counter series over ``(T - range_ms, T]`` at every ``T``.
 
@@ -75,7 +75,7 @@ def counter_rate(
     sample's own difference, whose predecessor lies before the range.
     """
     s = distinct_samples(samples, labels).filter(~F.isnan("value"))
-    s = neighbours(s, labels, "ts_ms", ["value"], time_blocks("ts_ms", block_ms))
+    s = neighbours(s, labels, "ts_ms", ["value"], seq_blocks(s, "ts_ms", rows_per_block))
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(
         F.col("value") - F.col("prev_value")
     )
@@ -105,7 +105,7 @@ def instant_values(
     labels: Sequence[str],
     lookback_ms: int = LOOKBACK_MS,
     step_ms: int = STEP_MS,
-    block_ms: int = HOUR_MS,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Latest sample of each series at every ``T`` within ``lookback_ms``; NaN marks it stale.
 
@@ -114,7 +114,7 @@ def instant_values(
     At most ``lookback_ms / step_ms`` rows are generated per sample.
     """
     s = distinct_samples(samples, labels)
-    s = neighbours(s, labels, "ts_ms", [], time_blocks("ts_ms", block_ms), prev=False, nxt=True)
+    s = neighbours(s, labels, "ts_ms", [], seq_blocks(s, "ts_ms", rows_per_block), prev=False, nxt=True)
     end = F.least(
         F.coalesce(F.col("next_ts_ms"), F.col("ts_ms") + F.lit(lookback_ms)),
         F.col("ts_ms") + F.lit(lookback_ms),

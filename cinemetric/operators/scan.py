@@ -22,6 +22,8 @@ def seq_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> Column:
 
     Blocks are equal-width ranges between the column's minimum and maximum, sized from
     the row count. The three figures come from one scalar subquery, evaluated once.
+    Because the width follows the density of all rows, a key holding a share ``s`` of
+    the rows puts about ``s * rows_per_block`` rows in each of its blocks.
     """
     stats = df.agg(
         F.struct(
@@ -37,7 +39,7 @@ def seq_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> Column:
 
 
 def time_blocks(ts_col: str, block_size: int) -> Column:
-    """Fixed-width blocks of a numeric time column, e.g. hours of epoch milliseconds."""
+    """Fixed-width blocks of a numeric column (e.g. lines of a file, which are dense)."""
     return F.floor(F.col(ts_col) / F.lit(block_size))
 
 
@@ -131,39 +133,3 @@ def neighbours(
             )
     return joined.select(*out)
 
-
-def running_agg(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    value: Column,
-    out: str,
-    block: Column,
-    fn: str = "sum",
-) -> DataFrame:
-    """Inclusive running ``sum`` or ``max`` of ``value`` within ``keys`` in ``order_col`` order.
-
-    Nulls are skipped; a running max is null until the first non-null value.
-    """
-    agg = {"sum": F.sum, "max": F.max}[fn]
-    rows = df.withColumn(BLOCK, block).withColumn("_v", value)
-    local = Window.partitionBy(*keys, BLOCK).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = rows.withColumn("_local", agg("_v").over(local))
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        df.withColumn(BLOCK, block)
-        .withColumn("_v", value)
-        .groupBy(*keys, BLOCK)
-        .agg(agg("_v").alias("_t"))
-        .withColumn("_carry", agg("_t").over(before))
-        .drop("_t")
-    )
-    c, r = carry.alias("c"), rows.alias("r")
-    joined = r.join(c, _on(keys, r, c), "left")
-    if fn == "sum":
-        combined = F.coalesce(F.col("r._local"), F.lit(0)) + F.coalesce(F.col("c._carry"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("r._local"), F.col("c._carry"))
-    return joined.select(*[F.col(f"r.{x}") for x in df.columns], combined.alias(out))
