@@ -2,10 +2,12 @@
 
 * :func:`kv_service_replay_job` writes every operation's answer and the final map.
 * :func:`kv_store_state_job` folds the log into the map chunk by chunk of seq,
-  writing the map after each chunk; a restarted run continues after the last
-  committed chunk from the written map, never reapplying an operation.
+  writing each chunk's changed keys and compacting periodically; a restarted run
+  continues after the last committed chunk from the written map, never reapplying
+  an operation.
 * :func:`kv_state_incremental_merge` folds hourly arrival batches (by received_at)
-  into a key-state table, one upsert per batch, with the same commit discipline.
+  into a key-state table, one upsert (a delta) per batch, compacted periodically,
+  with the same commit discipline.
 
 A chunk or batch is committed by writing a marker after its table is complete, so a
 run stopped at any point resumes from a consistent state.
@@ -33,7 +35,7 @@ def _committed(spark: SparkSession, folder: str) -> list[dict]:
     """Markers written so far under ``folder/_commits`` (a handful of small rows)."""
     try:
         rows = (
-            spark.read.schema("step bigint")
+            spark.read.schema("step bigint, base boolean")
             .option("recursiveFileLookup", "true")
             .json(f"{folder}/_commits")
             .collect()
@@ -61,17 +63,43 @@ def kv_service_replay_job(spark: SparkSession, log: DataFrame, out_dir: str) ->
     return spark.read.parquet(f"{out_dir}/answers")
 
 
+def merge_store_states(states: list[DataFrame]) -> DataFrame:
+    """Fold key-value maps: for each key the row with the highest last_seq wins."""
+    union = states[0]
+    for more in states[1:]:
+        union = union.unionByName(more)
+    return (
+        union.groupBy("key")
+        .agg(F.max_by(F.struct("value", "last_seq"), F.col("last_seq")).alias("_s"))
+        .select("key", F.col("_s.value").alias("value"), F.col("_s.last_seq").alias("last_seq"))
+    )
+
+
+def _store_state_at(spark: SparkSession, state_dir: str, step: int, bases: list[int]) -> DataFrame:
+    base = max((b for b in bases if b <= step), default=0)
+    parts = [spark.read.parquet(f"{state_dir}/base/{base:08d}")] if base else []
+    parts += [spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)]
+    if not parts:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return parts[0] if len(parts) == 1 and base else merge_store_states(parts)
+
+
 def kv_store_state_job(
     spark: SparkSession,
     log: DataFrame,
     state_dir: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_chunks: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Fold the log into the key-value map in seq chunks, resuming after the last commit.
 
+    Each chunk is replayed from the map's values for the keys it touches (a semi-join,
+    so the rest of the map is not rewritten) and writes only the keys it changed, as a
+    delta. The map is the last compacted base merged with the deltas after it; every
+    ``compact_every`` chunks, and after the last, the deltas are folded into a new base.
     The chunk plan (seq range and chunk count) is fixed on the first run and stored
-    with the state. ``max_chunks`` stops after that many chunks in this run.
+    with the state; ``max_chunks`` stops after that many chunks in this run.
     """
     ops = kv.operations(log).select("seq", "key", "op", "value")
     plan_path = f"{state_dir}/_plan"
@@ -83,51 +111,81 @@ def kv_store_state_job(
         stats = ops.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
         plan = {"lo": stats.lo, "hi": stats.hi, "chunks": max(1, -(-stats.n // chunk_rows))}
         spark.createDataFrame([(json.dumps(plan),)], "value string").coalesce(1).write.mode("overwrite").text(plan_path)
-    commits = _committed(spark, state_dir)
-    done = max((c["step"] for c in commits), default=0)
     if plan["lo"] is None:
         return spark.createDataFrame([], STATE_SCHEMA)
+    commits = _committed(spark, state_dir)
+    done = max((c["step"] for c in commits), default=0)
+    bases = [c["step"] for c in commits if c.get("base")]
     width = (plan["hi"] - plan["lo"]) // plan["chunks"] + 1
-    ran = 0
+    last = done
     for step in range(done + 1, plan["chunks"] + 1):
-        if max_chunks is not None and ran >= max_chunks:
+        if max_chunks is not None and step - done > max_chunks:
             break
         lo = plan["lo"] + (step - 1) * width
-        hi = lo + width
-        chunk = ops.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
-        state = spark.read.parquet(f"{state_dir}/state/{step - 1:08d}") if step > 1 else None
-        replayed = kv.replay(chunk, state)
-        kv.final_state(replayed, state).write.mode("overwrite").parquet(f"{state_dir}/state/{step:08d}")
-        _commit(spark, state_dir, {"step": step, "lo": lo, "hi": hi})
-        ran += 1
-    last = max(done + ran, 0)
-    if last == 0:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{state_dir}/state/{last:08d}")
-
-
-def merge_key_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert one batch's key state into the table: counts add, the higher-seq SET wins."""
-    if state is None:
-        return batch
-    s, b = state.alias("s"), batch.alias("b")
-    newer = F.coalesce(F.col("b.latest_seq"), F.lit(kv.SEED_SEQ)) > F.coalesce(F.col("s.latest_seq"), F.lit(kv.SEED_SEQ))
-    return s.join(b, "key", "full").select(
-        "key",
-        (F.coalesce(F.col("s.incr_count"), F.lit(0)) + F.coalesce(F.col("b.incr_count"), F.lit(0))).alias("incr_count"),
-        F.when(newer, F.col("b.latest_value")).otherwise(F.col("s.latest_value")).alias("latest_value"),
-        F.when(newer, F.col("b.latest_seq")).otherwise(F.col("s.latest_seq")).alias("latest_seq"),
+        chunk = ops.filter((F.col("seq") >= lo) & (F.col("seq") < lo + width))
+        seeds = None
+        if step > 1:
+            touched = chunk.select("key").distinct()
+            seeds = _store_state_at(spark, state_dir, step - 1, bases).join(touched, "key", "left_semi")
+        delta = kv.final_state(kv.replay(chunk, seeds))
+        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
+        compact = step % compact_every == 0 or step == plan["chunks"]
+        if compact:
+            _store_state_at(spark, state_dir, step, bases).write.mode("overwrite").parquet(
+                f"{state_dir}/base/{step:08d}"
+            )
+            bases.append(step)
+        _commit(spark, state_dir, {"step": step, "base": compact})
+        last = step
+    return _store_state_at(spark, state_dir, last, bases)
+
+
+def merge_key_states(states: list[DataFrame]) -> DataFrame:
+    """Fold key-state tables: INCR counts add, the SET with the highest seq wins.
+
+    One aggregation over their union, combined map-side before the shuffle.
+    """
+    union = states[0]
+    for more in states[1:]:
+        union = union.unionByName(more)
+    latest = F.max(
+        F.when(F.col("latest_seq").isNotNull(), F.struct(F.col("latest_seq"), F.col("latest_value")))
+    )
+    return (
+        union.groupBy("key")
+        .agg(F.sum("incr_count").alias("incr_count"), latest.alias("_s"))
+        .select("key", "incr_count", F.col("_s.latest_value").alias("latest_value"), F.col("_s.latest_seq").alias("latest_seq"))
     )
 
 
+def _key_state_at(spark: SparkSession, state_dir: str, step: int, bases: list[int]) -> DataFrame:
+    """The state after ``step``: the last base at or before it plus the deltas after that base."""
+    base = max((b for b in bases if b <= step), default=0)
+    parts = [spark.read.parquet(f"{state_dir}/base/{base:08d}")] if base else []
+    parts += [spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)]
+    if not parts:
+        return spark.createDataFrame([], KEY_STATE_SCHEMA)
+    return parts[0] if len(parts) == 1 and base else merge_key_states(parts)
+
+
 def kv_state_incremental_merge(
-    spark: SparkSession, log: DataFrame, state_dir: str, max_batches: int | None = None
+    spark: SparkSession,
+    log: DataFrame,
+    state_dir: str,
+    max_batches: int | None = None,
+    compact_every: int = 24,
 ) -> DataFrame:
-    """Fold hourly arrival batches into the key-state table, one upsert per batch.
+    """Fold hourly arrival batches (UTC hours of received_at) into a key-state table.
 
-    A batch is the log rows whose received_at falls in one UTC hour. Copies of an
-    operation repeat its received_at, so they fall in the same batch and are removed
-    there. The list of hours is fetched once (one small row per hour).
+    Each batch is upserted as a delta: its own per-key INCR count and highest-seq SET,
+    written once and committed. The table is the merge of the last compacted base and
+    the deltas after it, so a batch costs only its own rows; every ``compact_every``
+    batches, and after the last one, the deltas are folded into a new base. A late
+    SET with a lower seq than one already applied cannot win the merge.
+
+    Copies of an operation repeat its received_at, so they fall in the same batch and
+    are removed there. The list of hours is fetched once (one small row per hour).
+    A run resumes after its last committed batch.
     """
     hours = [
         r.hour
@@ -135,22 +193,24 @@ def kv_state_incremental_merge(
     ]
     commits = _committed(spark, state_dir)
     done = max((c["step"] for c in commits), default=0)
-    ran = 0
-    for step, hour in enumerate(hours, start=1):
-        if step <= done:
+    bases = [c["step"] for c in commits if c.get("base")]
+    step = done
+    for step_no, hour in enumerate(hours, start=1):
+        if step_no <= done:
             continue
-        if max_batches is not None and ran >= max_batches:
+        if max_batches is not None and step_no - done > max_batches:
             break
         batch_rows = log.filter(hour_start(F.col("received_at")) == F.lit(hour))
-        batch = kv.key_state(kv.operations(batch_rows))
-        state = spark.read.parquet(f"{state_dir}/state/{step - 1:08d}") if step > 1 else None
-        merge_key_state(state, batch).write.mode("overwrite").parquet(f"{state_dir}/state/{step:08d}")
-        _commit(spark, state_dir, {"step": step, "hour": str(hour)})
-        ran += 1
-    last = done + ran
-    if last == 0:
-        return spark.createDataFrame([], KEY_STATE_SCHEMA)
-    return spark.read.parquet(f"{state_dir}/state/{last:08d}")
+        delta = kv.key_state(kv.operations(batch_rows))
+        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step_no:08d}")
+        compact = step_no % compact_every == 0 or step_no == len(hours)
+        if compact:
+            merged = _key_state_at(spark, state_dir, step_no, bases)
+            merged.write.mode("overwrite").parquet(f"{state_dir}/base/{step_no:08d}")
+            bases.append(step_no)
+        _commit(spark, state_dir, {"step": step_no, "hour": str(hour), "base": compact})
+        step = step_no
+    return _key_state_at(spark, state_dir, step, bases)
 
 
 # ---------------------------------------------------------------- table runners

@@ -17,15 +17,17 @@ def test_replay_job_writes_answers_and_state(spark, sf001):
 def test_store_state_resumes_without_reapplying(spark, sf001):
     log = read_table(spark, sf001, "kv_ops_log")
     folder = new_run_dir(spark, "test-store")
-    kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000, max_chunks=2)
-    kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000, max_chunks=1)
-    final = kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000)
+    kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000, max_chunks=2, compact_every=3)
+    kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000, max_chunks=2, compact_every=3)
+    final = kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=4000, compact_every=3)
     assert_same_rows(final, reference_sql("kv_store_state_job"), sf001)
 
 
 def test_incremental_merge_resumes_and_equals_whole_log(spark, sf001):
     log = read_table(spark, sf001, "kv_ops_log")
     folder = new_run_dir(spark, "test-merge")
-    kv_jobs.kv_state_incremental_merge(spark, log, folder, max_batches=3)
-    final = kv_jobs.kv_state_incremental_merge(spark, log, folder)
+    kv_jobs.kv_state_incremental_merge(spark, log, folder, max_batches=3, compact_every=2)
+    mid = kv_jobs.kv_state_incremental_merge(spark, log, folder, max_batches=2, compact_every=2)
+    assert mid.count() > 0
+    final = kv_jobs.kv_state_incremental_merge(spark, log, folder, compact_every=2)
     assert_same_rows(final, reference_sql("kv_state_incremental_merge"), sf001)
