@@ -125,18 +125,22 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_parse_catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the deliveries, write parsed rows and quarantine; return the parsed rows."""
     return parse_job(spark, _lines(spark, base_dir), new_run_dir(spark, "catalog-parse"))[0]
 
 
 def run_catalog_malformed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the deliveries, write parsed rows and quarantine; return the quarantine."""
     return parse_job(spark, _lines(spark, base_dir), new_run_dir(spark, "catalog-parse"))[1]
 
 
 def run_catalog_header_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivery file's header columns with the type their values suggest."""
     return catalog_csv.catalog_header_schema(_lines(spark, base_dir))
 
 
 def run_parse_catalog_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deliveries as a plain line-per-record CSV reader with inferred types sees them."""
     return catalog_csv.read_lines_positionally(_lines(spark, base_dir))
 
 

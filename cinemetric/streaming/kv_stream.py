@@ -108,16 +108,20 @@ LOG_FILE = "kv_ops_log.parquet"
 
 
 def table_live_kv_counter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log table in ``base_dir`` through the live counter; return the final totals."""
     return run_live_counter(spark, base_dir, new_run_dir(spark, "live-kv-counter"), LOG_FILE)
 
 
 def table_live_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log table through the live last-value report; return the final values."""
     return run_live_latest(spark, base_dir, new_run_dir(spark, "live-kv-latest"), LOG_FILE)
 
 
 def table_kv_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log table through the key-state job; return the final state per key."""
     return run_live_state(spark, base_dir, new_run_dir(spark, "kv-state-stream"), LOG_FILE)
 
 
 def table_live_kv_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log table through the per-minute request rate; return the final counts."""
     return run_live_request_rate(spark, base_dir, new_run_dir(spark, "live-kv-rate"), LOG_FILE)

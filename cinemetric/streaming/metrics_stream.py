@@ -141,12 +141,15 @@ def run_live_target_status(
 
 
 def table_live_cpu_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the CPU sample table through live CPU use; return every emitted row."""
     return run_live_cpu_utilisation(spark, base_dir, new_run_dir(spark, "live-cpu"), "node_cpu_samples.parquet")
 
 
 def table_live_pod_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the memory sample table through live pod memory; return every emitted row."""
     return run_live_pod_memory(spark, base_dir, new_run_dir(spark, "live-memory"), "container_memory_samples.parquet")
 
 
 def table_live_target_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the scrape status table through live target status; return the final status."""
     return run_live_target_status(spark, base_dir, new_run_dir(spark, "live-up"), "target_up_samples.parquet")
