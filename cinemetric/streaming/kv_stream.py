@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.functions.time import minute_start
 from cinemetric.operators import keyed_state as kv
 from cinemetric.session import new_run_dir
 from cinemetric.streaming.runner import (
