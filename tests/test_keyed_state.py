@@ -45,6 +45,7 @@ def sequential(ops):
     return out, store
 
 
+# Operations made up for the test, one per corner of the service's rules.
 EDGE_OPS = [
     (1, "INCR", "c", None),
     (2, "SET", "c", "10"),
