@@ -200,7 +200,12 @@ def kv_state_incremental_merge(
             continue
         if max_batches is not None and step_no - done > max_batches:
             break
-        batch_rows = log.filter(hour_start(F.col("received_at")) == F.lit(hour))
+        # A half-open range on the raw column reaches the Parquet scan, so each batch
+        # reads only the row groups of its hour (the log is stored roughly by arrival).
+        start = F.lit(hour).cast("timestamp")
+        batch_rows = log.filter(
+            (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 HOUR"))
+        )
         delta = kv.key_state(kv.operations(batch_rows))
         delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step_no:08d}")
         compact = step_no % compact_every == 0 or step_no == len(hours)
