@@ -312,9 +312,20 @@ def read_lines_positionally(lines: DataFrame) -> DataFrame:
     data = _fields(t.filter((F.col("line_no") != 1) & (F.col("text") != "")), "text", "fields")
     cells = [F.try_element_at(F.col("fields"), F.lit(i + 1)) for i in range(len(names))]
     values = data.select(*[F.when(c != "", c).alias(f"c{i}") for i, c in enumerate(cells)])
+    return infer_and_cast(values, names)
+
+
+def infer_and_cast(values: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Give every string column the narrowest of int, bigint, double or string that fits.
+
+    Nulls are ignored; 'NaN' counts as a double. One aggregation over all columns
+    decides the types (one small row reaches the driver), then each column is cast.
+    """
+    cols = values.columns
+    names = names or cols
     probes = []
-    for i in range(len(names)):
-        v = F.col(f"c{i}")
+    for i, c in enumerate(cols):
+        v = F.col(c)
         k = _value_kind(v)
         present = v.isNotNull()
         probes += [
@@ -325,7 +336,7 @@ def read_lines_positionally(lines: DataFrame) -> DataFrame:
         ]
     found = values.agg(*probes).collect()[0]
     typed = []
-    for i, name in enumerate(names):
+    for i, (c, name) in enumerate(zip(cols, names)):
         if found[f"n{i}"] == 0:
             kind = "string"
         elif found[f"i{i}"]:
@@ -336,5 +347,5 @@ def read_lines_positionally(lines: DataFrame) -> DataFrame:
             kind = "double"
         else:
             kind = "string"
-        typed.append(F.col(f"c{i}").cast(kind).alias(name) if kind != "string" else F.col(f"c{i}").alias(name))
+        typed.append(F.col(c).cast(kind).alias(name) if kind != "string" else F.col(c).alias(name))
     return values.select(*typed)
