@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinemetric.plans import catalogue
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources import catalog_csv
+from cinemetric.sources.csv_files import read_csv, read_csv_quoted
 from cinemetric.sources.tables import read_table
 
 LINES = "catalog_lines"
@@ -66,22 +67,17 @@ def parse_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[Data
     return catalog_csv.split_outcomes(written)
 
 
-def catalogue_analysis_job(
-    spark: SparkSession, lines: DataFrame, out_dir: str, parallel_reports: int = 4
-) -> DataFrame:
-    """Parse, profile, clean and report; write every result under ``out_dir``.
+def write_catalogue_reports(
+    spark: SparkSession, raw: DataFrame, out_dir: str, parallel_reports: int = 4
+) -> dict[str, float]:
+    """Write the profile and every catalogue report of ``raw`` under ``out_dir``.
 
-    Tables written: records (parsed rows and quarantine, partitioned by outcome),
-    schema, preview, missing_value_profile, cleaning_audit, summary_statistics,
+    Tables: schema, preview, missing_value_profile, cleaning_audit, summary_statistics,
     genre_ratings, top_rated_movies, yearly_rating_trend, top_movies_per_genre,
-    genre_volume and timings (seconds of the genre aggregation and of the whole job).
-    The reports all read the written parsed table and are independent, so up to
-    ``parallel_reports`` of them run as concurrent Spark jobs, keeping the cluster busy
-    while each small report waits on its own stages. Returns the genre volume table.
+    genre_volume. The reports are independent, so up to ``parallel_reports`` run as
+    concurrent Spark jobs, keeping the cluster busy while each small report waits on
+    its own stages. Returns the seconds each report took.
     """
-    start = time.perf_counter()
-    parsed, _ = parse_job(spark, lines, out_dir)
-    raw = parsed.select(*CATALOGUE_COLUMNS)
     reports = {
         "schema": schema_report(raw),
         "preview": catalogue.catalog_preview(raw),
@@ -101,12 +97,47 @@ def catalogue_analysis_job(
         return time.perf_counter() - began
 
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        seconds = dict(zip(reports, pool.map(write, reports)))
+        return dict(zip(reports, pool.map(write, reports)))
+
+
+def _finish(spark: SparkSession, out_dir: str, seconds: dict[str, float], start: float) -> DataFrame:
     timings = [("genre_volume", seconds["genre_volume"]), ("whole_job", time.perf_counter() - start)]
     _write(spark.createDataFrame(timings, "step string, seconds double"), f"{out_dir}/timings")
     return spark.read.parquet(f"{out_dir}/genre_volume").orderBy(F.col("movie_count").desc(), "genre")
 
 
+def catalogue_analysis_job(
+    spark: SparkSession, lines: DataFrame, out_dir: str, parallel_reports: int = 4
+) -> DataFrame:
+    """Parse the delivered CSV lines, profile, clean and report; write every result.
+
+    Tables written: records (parsed rows and quarantine, partitioned by outcome), the
+    reports of :func:`write_catalogue_reports` (computed from the written parsed rows)
+    and timings (seconds of the genre aggregation and of the whole job). Returns the
+    genre volume table.
+    """
+    start = time.perf_counter()
+    parsed, _ = parse_job(spark, lines, out_dir)
+    seconds = write_catalogue_reports(spark, parsed.select(*CATALOGUE_COLUMNS), out_dir, parallel_reports)
+    return _finish(spark, out_dir, seconds, start)
+
+
+def catalogue_report_from_csv(
+    spark: SparkSession, path: str, out_dir: str, quoted: bool = True, parallel_reports: int = 4
+) -> DataFrame:
+    """Every catalogue report from CSV files at ``path`` in one call.
+
+    ``quoted`` picks the reader (see :mod:`cinemetric.sources.csv_files`). The rows are
+    written once as Parquet and the reports read that table. Returns the genre volume.
+    """
+    start = time.perf_counter()
+    raw = read_csv_quoted(spark, path) if quoted else read_csv(spark, path)
+    raw = raw.select(*[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in CATALOGUE_COLUMNS])
+    rows = save_table(raw, f"{out_dir}/rows")
+    seconds = write_catalogue_reports(spark, rows, out_dir, parallel_reports)
+    return _finish(spark, out_dir, seconds, start)
+
+
 def catalogue_volume_benchmark_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse the files and compute the lenient genre volume; write it and the elapsed time."""
     start = time.perf_counter()

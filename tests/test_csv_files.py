@@ -42,3 +42,19 @@ def test_plain_reader_is_one_record_per_line(spark):
 
 def test_header_only_file_gives_no_rows(spark):
     assert read_csv_quoted(spark, _write("movie_id,title\n")).count() == 0
+
+
+def test_every_report_from_csv_files(spark):
+    from cinemetric.plans import catalog_files
+    from cinemetric.session import new_run_dir
+
+    header = "movie_id,title,original_title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary\n"
+    # Made-up catalogue rows.
+    body = "".join(
+        f'{i},t{i},o{i},{1990 + i % 30}.0,{(i % 10) + 0.5},{i * 700},{i},"A/B",X,D,"s, {i}"\n' for i in range(1, 60)
+    )
+    out = new_run_dir(spark, "test-csv-report")
+    volume = catalog_files.catalogue_report_from_csv(spark, _write(header + body), out)
+    got = {r.genre: r.movie_count for r in volume.collect()}
+    assert got == {"A": 59, "B": 59}
+    assert spark.read.parquet(f"{out}/top_rated_movies").count() == 10
