@@ -129,12 +129,15 @@ def replay(
     ops: DataFrame,
     initial: DataFrame | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Every operation's answer and the value its key holds afterwards.
 
     ``ops`` has seq, key, op, value (copies removed, defaults applied); other columns
     are carried through. ``initial`` (key, value, last_seq) is the map before the first
-    operation; missing keys start unset.
+    operation; missing keys start unset. ``sized_by`` (any frame with the same seq
+    range, such as the raw log) sizes the blocks; a plain scan is cheaper than sizing
+    from ``ops``, whose copies are removed by a shuffle.
 
     Within a key, each SET opens a segment: the stored value is the SET's text plus the
     INCRs since, where an unset key counts from 0, canonical 64-bit text counts on
@@ -158,7 +161,7 @@ def replay(
             F.col("last_seq").alias("_seed_seq"),
         )
         rows = rows.unionByName(seeds)
-    blk = seq_blocks(ops, "seq", rows_per_block)
+    blk = seq_blocks(sized_by if sized_by is not None else ops, "seq", rows_per_block)
     rows = rows.withColumn(BLOCK, blk)
     is_set = F.col("op") == SET
     is_incr = F.col("op") == INCR

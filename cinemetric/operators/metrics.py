@@ -69,13 +69,14 @@ def counter_rate(
     sample of the range, without extrapolation. Ranges with fewer than two samples give
     no row; NaN samples are ignored.
 
-    Each sample's difference to its predecessor is computed once; the sample is then
+    Blocks are sized by a plain scan of ``samples``. Each sample's difference to its
+    predecessor is computed once; the sample is then
     assigned to the ``range_ms / step_ms`` evaluation times whose range holds it, and
     a partial aggregation per (series, T) sums the differences, leaving out the first
     sample's own difference, whose predecessor lies before the range.
     """
     s = distinct_samples(samples, labels).filter(~F.isnan("value"))
-    s = neighbours(s, labels, "ts_ms", ["value"], seq_blocks(s, "ts_ms", rows_per_block))
+    s = neighbours(s, labels, "ts_ms", ["value"], seq_blocks(samples, "ts_ms", rows_per_block))
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(
         F.col("value") - F.col("prev_value")
     )
@@ -114,7 +115,7 @@ def instant_values(
     At most ``lookback_ms / step_ms`` rows are generated per sample.
     """
     s = distinct_samples(samples, labels)
-    s = neighbours(s, labels, "ts_ms", [], seq_blocks(s, "ts_ms", rows_per_block), prev=False, nxt=True)
+    s = neighbours(s, labels, "ts_ms", [], seq_blocks(samples, "ts_ms", rows_per_block), prev=False, nxt=True)
     end = F.least(
         F.coalesce(F.col("next_ts_ms"), F.col("ts_ms") + F.lit(lookback_ms)),
         F.col("ts_ms") + F.lit(lookback_ms),

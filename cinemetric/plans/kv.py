@@ -60,7 +60,10 @@ def kv_lookup(log: DataFrame) -> DataFrame:
 def replayed(
     log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK, key: str | None = None
 ) -> DataFrame:
-    return kv.replay(kv.operations(log, key).select("seq", "ts", "key", "op", "value"), None, rows_per_block)
+    """The replay of the log (or of one key), with blocks sized by a plain scan of the log."""
+    raw = kv.for_key(log, key) if key is not None else log
+    ops = kv.operations(raw).select("seq", "ts", "key", "op", "value")
+    return kv.replay(ops, None, rows_per_block, sized_by=raw)
 
 
 def kv_service_replay(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

@@ -55,7 +55,7 @@ def _commit(spark: SparkSession, folder: str, marker: dict) -> None:
 def kv_service_replay_job(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Write ``answers`` (seq, op, key, answer) and ``state`` (key, value, last_seq); return answers."""
     ops = kv.operations(log).select("seq", "key", "op", "value")
-    replayed = kv.replay(ops)
+    replayed = kv.replay(ops, sized_by=log)
     replayed.write.mode("overwrite").parquet(f"{out_dir}/replayed")
     done = spark.read.parquet(f"{out_dir}/replayed")
     done.select("seq", "op", "key", "answer").write.mode("overwrite").parquet(f"{out_dir}/answers")
@@ -122,12 +122,13 @@ def kv_store_state_job(
         if max_chunks is not None and step - done > max_chunks:
             break
         lo = plan["lo"] + (step - 1) * width
-        chunk = ops.filter((F.col("seq") >= lo) & (F.col("seq") < lo + width))
+        in_chunk = (F.col("seq") >= lo) & (F.col("seq") < lo + width)
+        chunk = ops.filter(in_chunk)
         seeds = None
         if step > 1:
             touched = chunk.select("key").distinct()
             seeds = _store_state_at(spark, state_dir, step - 1, bases).join(touched, "key", "left_semi")
-        delta = kv.final_state(kv.replay(chunk, seeds))
+        delta = kv.final_state(kv.replay(chunk, seeds, sized_by=log.filter(in_chunk)))
         delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
         compact = step % compact_every == 0 or step == plan["chunks"]
         if compact:

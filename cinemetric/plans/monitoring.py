@@ -90,7 +90,7 @@ def cpu_sample_quality(cpu: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_rows"),
         F.max(F.isnan("value")).alias("is_nan"),
     )
-    per_ts = neighbours(per_ts, CPU_SERIES, "ts_ms", [], seq_blocks(per_ts, "ts_ms", ROWS_PER_BLOCK))
+    per_ts = neighbours(per_ts, CPU_SERIES, "ts_ms", [], seq_blocks(cpu, "ts_ms", ROWS_PER_BLOCK))
     gap = F.col("ts_ms") - F.col("prev_ts_ms")
     return per_ts.groupBy(*CPU_SERIES).agg(
         F.sum("rows").alias("rows"),
@@ -111,7 +111,7 @@ def repeated_cpu_rows(cpu: DataFrame) -> DataFrame:
 def counter_resets(cpu: DataFrame) -> DataFrame:
     """Per series: samples lower than their predecessor (reboots), and the first such time."""
     s = cpu.dropDuplicates([*CPU_SERIES, "ts_ms"]).filter(~F.isnan("value"))
-    s = neighbours(s, CPU_SERIES, "ts_ms", ["value"], seq_blocks(s, "ts_ms", ROWS_PER_BLOCK))
+    s = neighbours(s, CPU_SERIES, "ts_ms", ["value"], seq_blocks(cpu, "ts_ms", ROWS_PER_BLOCK))
     reset = F.col("value") < F.col("prev_value")
     return s.groupBy(*CPU_SERIES).agg(
         F.count_if(reset).alias("resets"),
@@ -262,16 +262,17 @@ def target_down_episodes(up: DataFrame, step_ms: int = STEP_MS) -> DataFrame:
     pairs with the n-th end.
     """
     down = target_status(up).filter(F.col("up") == 0.0).select("job", "instance", "ts_ms")
-    down = neighbours(down, UP_SERIES, "ts_ms", [], seq_blocks(down, "ts_ms", ROWS_PER_BLOCK), prev=True, nxt=True)
+    blocks = seq_blocks(up, "ts_ms", ROWS_PER_BLOCK)
+    down = neighbours(down, UP_SERIES, "ts_ms", [], blocks, prev=True, nxt=True)
     starts = down.filter(
         F.col("prev_ts_ms").isNull() | (F.col("prev_ts_ms") != F.col("ts_ms") - F.lit(step_ms))
     ).select("job", "instance", "ts_ms")
     ends = down.filter(
         F.col("next_ts_ms").isNull() | (F.col("next_ts_ms") != F.col("ts_ms") + F.lit(step_ms))
     ).select("job", "instance", "ts_ms")
-    s = running_count(starts, UP_SERIES, "ts_ms", "n", seq_blocks(starts, "ts_ms", ROWS_PER_BLOCK))
+    s = running_count(starts, UP_SERIES, "ts_ms", "n", blocks)
     s = s.withColumnRenamed("ts_ms", "start_ts_ms")
-    e = running_count(ends, UP_SERIES, "ts_ms", "n", seq_blocks(ends, "ts_ms", ROWS_PER_BLOCK))
+    e = running_count(ends, UP_SERIES, "ts_ms", "n", blocks)
     e = e.withColumnRenamed("ts_ms", "end_ts_ms")
     return s.join(e, [*UP_SERIES, "n"]).select(
         "job",
@@ -290,7 +291,7 @@ def target_flap_report(up: DataFrame, min_changes: int = 2, step_ms: int = STEP_
     hour_ms, changes, down_evals and evals for the flapping target-hours.
     """
     status = target_status(up)
-    status = neighbours(status, UP_SERIES, "ts_ms", ["up"], seq_blocks(status, "ts_ms", ROWS_PER_BLOCK))
+    status = neighbours(status, UP_SERIES, "ts_ms", ["up"], seq_blocks(up, "ts_ms", ROWS_PER_BLOCK))
     changed = (F.col("prev_ts_ms") == F.col("ts_ms") - F.lit(step_ms)) & (F.col("prev_up") != F.col("up"))
     return (
         status.groupBy("job", "instance", floor_ms(F.col("ts_ms"), HOUR_MS).alias("hour_ms"))
