@@ -116,7 +116,7 @@ def table_live_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_live_latest(spark, base_dir, new_run_dir(spark, "live-kv-latest"), LOG_FILE)
 
 
-def table_kv_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def table_kv_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the key-state job; return the final state per key."""
     return run_live_state(spark, base_dir, new_run_dir(spark, "kv-state-stream"), LOG_FILE)
 
