@@ -137,3 +137,23 @@ def test_running_count_law(spark, sf001):
         (F.col("m") != F.col("incr_count")) | (F.col("n") != F.col("incr_count"))
         | F.col("m").isNull() | F.col("incr_count").isNull()
     ).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_logs_equal_sequential_model(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    # Random operations made up for the test.
+    keys = ["a", "b", "visit_count", None, "A", " a"]
+    values = ["0", "-1", "41", "9223372036854775805", "-9223372036854775808", "007", "x", "", None, "1.5"]
+    ops = []
+    for seq in range(1, 400):
+        op = rng.choice(["INCR", "INCR", "INCR", "SET", "GET"])
+        ops.append((seq * 7, op, rng.choice(keys), rng.choice(values) if op == "SET" else None))
+    ops += rng.sample(ops, 20)  # redelivered copies
+    log = _log(spark, ops)
+    got = sorted((r.seq, r.answer) for r in kv_plans.kv_service_replay(log, rng.choice([5, 17, 64])).collect())
+    want, store = sequential(ops)
+    assert got == sorted(want)
+    assert {r.key: r.value for r in kv_plans.kv_store_state(log, 9).collect()} == store
