@@ -63,22 +63,24 @@ def test_closed_times_equal_batch(spark, sf001, table, run, batch, keys, value,
 
 
 def test_sample_within_delay_is_kept(spark):
-    """A sample arriving one batch late, but within the delay, still counts."""
+    """A sample held back one batch, but less than the delay behind the newest, still counts."""
     src = tempfile.mkdtemp(prefix="run-src-")
     work = tempfile.mkdtemp(prefix="run-work-")
     schema = metrics_stream.CPU_SCHEMA
     t0 = 1_700_000_000_000 - (1_700_000_000_000 % 15_000)
-    rows = [("n1", "j", "0", "idle", t0 + i * 15_000, float(i * 14)) for i in range(200)]
-    late = rows.pop(10)
-    spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, "a"))
+    # A made-up idle counter scraped every 15 s for 100 minutes.
+    rows = [("n1", "j", "0", "idle", t0 + i * 15_000 + 500, float(i * 14 + (i % 7) * 2)) for i in range(400)]
+    late = rows[150]  # 12.5 minutes behind the newest sample of the first file
+    first = [r for i, r in enumerate(rows[:200]) if i != 150]
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(src, "a"))
     metrics_stream.run_live_cpu_utilisation(spark, os.path.join(src, "*"), work).count()
-    spark.createDataFrame([late], schema).write.parquet(os.path.join(src, "b"))
+    spark.createDataFrame([late] + rows[200:], schema).write.parquet(os.path.join(src, "b"))
     live = metrics_stream.run_live_cpu_utilisation(spark, os.path.join(src, "*"), work)
-    batch = monitoring.cpu_utilisation(spark.createDataFrame(rows + [late], schema))
+    batch = monitoring.cpu_utilisation(spark.createDataFrame(rows, schema))
     got = {r.ts_ms: r.cpu_utilisation for r in live.collect()}
     want = {r.ts_ms: r.cpu_utilisation for r in batch.collect()}
     assert got and all(abs(got[t] - want[t]) < 1e-9 for t in got)
-    assert t0 + 10 * 15_000 in got
+    assert all(t + 15_000 * k in got for t in [t0 + 151 * 15_000] for k in range(4))
 
 
 def test_target_status_keeps_newest_sample(spark, sf001):
