@@ -1,6 +1,8 @@
 """Live metric streams: equal to batch on closed evaluation times, across a restart."""
 
+import itertools
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -69,7 +71,9 @@ def test_sample_within_delay_is_kept(spark):
     schema = metrics_stream.CPU_SCHEMA
     t0 = 1_700_000_000_000 - (1_700_000_000_000 % 15_000)
     # A made-up idle counter scraped every 15 s for 100 minutes.
-    rows = [("n1", "j", "0", "idle", t0 + i * 15_000 + 500, float(i * 14 + (i % 7) * 2)) for i in range(400)]
+    rng = random.Random(5)
+    totals = list(itertools.accumulate(round(rng.uniform(5, 15), 2) for _ in range(400)))
+    rows = [("n1", "j", "0", "idle", t0 + i * 15_000 + 500, totals[i]) for i in range(400)]
     late = rows[150]  # 12.5 minutes behind the newest sample of the first file
     first = [r for i, r in enumerate(rows[:200]) if i != 150]
     spark.createDataFrame(first, schema).write.parquet(os.path.join(src, "a"))
