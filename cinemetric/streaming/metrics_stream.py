@@ -8,6 +8,9 @@ arrive and still count. Every series of a given ``T`` closes in the same micro-b
 so the cross-series mean or sum is taken inside that batch.
 
 Target status keeps the newest sample of every target (update mode, no expiry).
+
+The file source takes new files in modification-time order, ``files_per_batch`` at a
+time; "late" is measured in that order, so deliveries should land in time order.
 """
 
 from __future__ import annotations

@@ -47,11 +47,11 @@ def test_set_survives_restart(spark):
     src = tempfile.mkdtemp(prefix="run-src-")
     work = tempfile.mkdtemp(prefix="run-work-")
     t = dt.datetime(2026, 3, 2)
-    spark.createDataFrame([(1, t, t, "r", "SET", None, None)], kv_stream.LOG_SCHEMA).write.parquet(
+    spark.createDataFrame([(1, t, t, "r", "SET", None, None)], kv_stream.LOG_SCHEMA).coalesce(1).write.parquet(
         os.path.join(src, "a")
     )
     kv_stream.run_live_state(spark, os.path.join(src, "*"), work).count()
-    spark.createDataFrame([(2, t, t, "r", "GET", None, None)], kv_stream.LOG_SCHEMA).write.parquet(
+    spark.createDataFrame([(2, t, t, "r", "GET", None, None)], kv_stream.LOG_SCHEMA).coalesce(1).write.parquet(
         os.path.join(src, "b")
     )
     state = {r.key: r for r in kv_stream.run_live_state(spark, os.path.join(src, "*"), work).collect()}

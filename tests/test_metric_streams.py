@@ -76,9 +76,10 @@ def test_sample_within_delay_is_kept(spark):
     rows = [("n1", "j", "0", "idle", t0 + i * 15_000 + 500, totals[i]) for i in range(400)]
     late = rows[150]  # 12.5 minutes behind the newest sample of the first file
     first = [r for i, r in enumerate(rows[:200]) if i != 150]
-    spark.createDataFrame(first, schema).write.parquet(os.path.join(src, "a"))
+    # One file per delivery: the file source takes files in modification-time order.
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
     metrics_stream.run_live_cpu_utilisation(spark, os.path.join(src, "*"), work).count()
-    spark.createDataFrame([late] + rows[200:], schema).write.parquet(os.path.join(src, "b"))
+    spark.createDataFrame([late] + rows[200:], schema).coalesce(1).write.parquet(os.path.join(src, "b"))
     live = metrics_stream.run_live_cpu_utilisation(spark, os.path.join(src, "*"), work)
     batch = monitoring.cpu_utilisation(spark.createDataFrame(rows, schema))
     got = {r.ts_ms: r.cpu_utilisation for r in live.collect()}
