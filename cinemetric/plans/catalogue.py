@@ -88,18 +88,20 @@ def catalog_preview(raw: DataFrame, n: int = 5, width: int = 60) -> DataFrame:
 def duplicate_movie_report(raw: DataFrame) -> DataFrame:
     """Movie ids listed more than once, with their row count and number of distinct versions.
 
-    Versions are first counted per distinct full row (null equals null, NaN equals NaN
-    in grouping), then rolled up per id. Both steps aggregate partially before the
-    shuffle, so one id with a huge number of copies stays cheap.
+    Ids listed twice or more are found first from the id column alone; only their rows
+    (a semi-join, which adaptive execution can broadcast once it has measured the id
+    list) are then grouped by the full row to count distinct versions (null equals
+    null, NaN equals NaN in grouping). Every step aggregates partially before its
+    shuffle, so an id with a huge number of copies stays cheap, and long synopses of
+    movies listed once never cross the network.
     """
-    versions = raw.filter(F.col("movie_id").isNotNull()).groupBy(*CATALOGUE_COLUMNS).count()
-    return (
-        versions.groupBy("movie_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_versions"),
-        )
-        .filter(F.col("row_count") >= 2)
+    keyed = raw.filter(F.col("movie_id").isNotNull())
+    repeated = keyed.groupBy("movie_id").count().filter(F.col("count") >= 2).select("movie_id")
+    rows = keyed.select(*CATALOGUE_COLUMNS).join(repeated, "movie_id", "left_semi")
+    versions = rows.groupBy(*CATALOGUE_COLUMNS).count()
+    return versions.groupBy("movie_id").agg(
+        F.sum("count").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_versions"),
     )
 
 
