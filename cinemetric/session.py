@@ -24,9 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         # In local mode every task runs on this machine, so a local folder is shared.
-        base = tempfile.mkdtemp(prefix="cinemetric-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinemetric-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -9,10 +9,8 @@ from cinemetric.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, app="cinemetric-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cinemetric-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinemetric-tests-"))
     yield session
     session.stop()
 
