@@ -41,7 +41,7 @@ OPEN_QUOTE, FIELD_COUNT, BAD_NUMBER = "open_quote", "field_count", "bad_number"
 # even-numbered segments lie outside quotes, so only their commas separate fields.
 _SPLIT_FIELDS = """
 aggregate(
-  zip_with(split(rec, '"', -1), sequence(0, size(split(rec, '"', -1)) - 1),
+  zip_with(split(__RECORD__, '"', -1), sequence(0, size(split(__RECORD__, '"', -1)) - 1),
            (s, i) -> named_struct('s', s, 'i', i)),
   named_struct('done', cast(array() as array<string>), 'cur', ''),
   (acc, x) -> CASE
@@ -59,7 +59,7 @@ aggregate(
 )
 """
 _UNQUOTE = """
-transform(raw_fields, f -> CASE
+transform(__FIELDS__, f -> CASE
   WHEN length(f) >= 2 AND startswith(f, '"') AND endswith(f, '"')
   THEN replace(substring(f, 2, length(f) - 2), '""', '"')
   ELSE f END)
@@ -67,8 +67,8 @@ transform(raw_fields, f -> CASE
 
 
 def _fields(df: DataFrame, rec_col: str, out: str) -> DataFrame:
-    raw = df.withColumn("__raw", F.expr(_SPLIT_FIELDS.replace("rec", f"`{rec_col}`")))
-    return raw.withColumn(out, F.expr(_UNQUOTE.replace("raw_fields", "__raw"))).drop("__raw")
+    raw = df.withColumn("__raw", F.expr(_SPLIT_FIELDS.replace("__RECORD__", f"`{rec_col}`")))
+    return raw.withColumn(out, F.expr(_UNQUOTE.replace("__FIELDS__", "__raw"))).drop("__raw")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
