@@ -174,6 +174,22 @@ def kv_arrival_lag_report(log: DataFrame, late_seconds: int = LATE_SECONDS) -> D
     )
 
 
+def kv_slow_replicas(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per replica and UTC hour of ts: operations, those whose row reached the log more
+    than ``late_seconds`` after the service handled it, and that late share."""
+    lag_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))
+    return (
+        kv.dedup_log(log)
+        .groupBy("replica", hour_start(F.col("ts")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("op_count"),
+            F.count_if(lag_us > F.lit(late_seconds * 1_000_000)).alias("late_count"),
+        )
+        .withColumn("late_share", F.col("late_count") / F.col("op_count"))
+        .orderBy("replica", "hour")
+    )
+
+
 def kv_distinct_keys_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct keys per UTC hour and kind (HyperLogLog++, relative error ``rsd``)."""
     return (
@@ -248,5 +264,9 @@ def run_kv_arrival_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return kv_arrival_lag_report(_log(spark, base_dir))
 
 
+def run_kv_slow_replicas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kv_slow_replicas(_log(spark, base_dir))
+
+
 def run_kv_distinct_keys_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return kv_distinct_keys_approx(_log(spark, base_dir))

@@ -69,18 +69,30 @@ def _grid_from(ts: F.Column) -> F.Column:
     return F.ceil(ts / F.lit(STEP_MS)).cast("long") * F.lit(STEP_MS)
 
 
-def live_idle_rates(cpu: DataFrame, delay: str = DELAY) -> DataFrame:
-    """One-minute rates of the idle CPU series per T, emitted when T closes."""
-    s = select_series(cpu, eq={"mode": "idle"}).filter(~F.isnan("value"))
+def live_counter_rates(
+    samples: DataFrame, labels: list[str] = CPU_SERIES, delay: str = DELAY
+) -> DataFrame:
+    """One-minute per-second rate of every counter series per T, emitted when T closes.
+
+    Each sample is assigned to the four evaluation times whose range holds it; the
+    state keeps, per (series, T), the set of its samples (exact repeats collapse),
+    and the rate is taken over them in time order, resets included, once T closes.
+    """
+    s = samples.filter(~F.isnan("value"))
     s = _assign(s, _grid_from(F.col("ts_ms")), F.col("ts_ms") + F.lit(RANGE_MS - 1), delay)
-    g = s.groupBy(*CPU_SERIES, "T_ts", "T").agg(
+    g = s.groupBy(*labels, "T_ts", "T").agg(
         F.array_sort(F.collect_set(F.struct("ts_ms", "value"))).alias("pts")
     )
     return g.filter(F.size("pts") >= 2).select(
-        *CPU_SERIES, F.col("T").alias("ts_ms"), F.expr(_RATE).alias("rate")
+        *labels, F.col("T").alias("ts_ms"), F.expr(_RATE).alias("rate")
     )
 
 
+def live_idle_rates(cpu: DataFrame, delay: str = DELAY) -> DataFrame:
+    """One-minute rates of the idle CPU series per T, emitted when T closes."""
+    return live_counter_rates(select_series(cpu, eq={"mode": "idle"}), CPU_SERIES, delay)
+
+
 def utilisation_of_batch(rates: DataFrame) -> DataFrame:
     return rates.groupBy("instance", "ts_ms").agg(
         (F.lit(100.0) * (F.lit(1.0) - F.avg("rate"))).alias("cpu_utilisation")
