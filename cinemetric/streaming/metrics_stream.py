@@ -132,6 +132,18 @@ def run_live_cpu_utilisation(
     return read_batches(spark, out, "instance string, ts_ms bigint, cpu_utilisation double").drop("batch_id")
 
 
+def run_live_counter_rates(
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet",
+    delay: str = DELAY, files_per_batch: int = 1,
+) -> DataFrame:
+    """Run (or resume) the live rate of every CPU counter series; return every emitted rate."""
+    stream = live_counter_rates(read_stream(spark, CPU_SCHEMA, source_dir, files, files_per_batch), CPU_SERIES, delay)
+    out = f"{work_dir}/out"
+    run_until_caught_up(stream, batch_folder_writer(out), f"{work_dir}/checkpoint", "append")
+    schema = "instance string, job string, cpu string, mode string, ts_ms bigint, rate double"
+    return read_batches(spark, out, schema).drop("batch_id")
+
+
 def run_live_pod_memory(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet",
     delay: str = DELAY, files_per_batch: int = 1,

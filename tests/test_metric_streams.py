@@ -51,6 +51,17 @@ def _run_with_restart(spark, table_file, run):
     ids=["live_cpu_utilisation", "live_pod_memory"],
 )
 def test_closed_times_equal_batch(spark, sf001, table, run, batch, keys, value, margin):
+    _check_closed_times(spark, sf001, table, run, batch, keys, value, margin)
+
+
+def test_live_rates_of_every_series_equal_batch(spark, sf001):
+    _check_closed_times(
+        spark, sf001, "node_cpu_samples", metrics_stream.run_live_counter_rates, monitoring.counter_rate,
+        ["instance", "job", "cpu", "mode", "ts_ms"], "rate", DELAY_MS + 60_000,
+    )
+
+
+def _check_closed_times(spark, sf001, table, run, batch, keys, value, margin):
     path = os.path.join(sf001, f"{table}.parquet")
     live = _run_with_restart(spark, path, run)
     assert live.groupBy(*keys).count().filter(F.col("count") > 1).count() == 0
