@@ -150,15 +150,15 @@ def replay(
     when the operation changed the stored text: a SET or a successful INCR).
     """
     payload = [c for c in ops.columns if c not in ("seq", "key", "op", "value")]
-    rows = ops.withColumn("_seed_seq", F.lit(None).cast("bigint"))
+    rows = ops
     if initial is not None:
+        # The earlier map enters as a SET per key placed before every operation.
         seeds = initial.select(
             F.lit(SEED_SEQ).alias("seq"),
             "key",
             F.lit(SET).alias("op"),
             "value",
             *[F.lit(None).cast(ops.schema[c].dataType).alias(c) for c in payload],
-            F.col("last_seq").alias("_seed_seq"),
         )
         rows = rows.unionByName(seeds)
     blk = seq_blocks(sized_by if sized_by is not None else ops, "seq", rows_per_block)
@@ -231,12 +231,8 @@ def replay(
         answer.alias("answer"),
         held.alias("held"),
         stored.alias("stored"),
-        F.col("r._seed_seq").alias("_seed_seq"),
     )
-    if initial is not None:
-        out = out.filter(F.col("seq") != F.lit(SEED_SEQ)).drop("_seed_seq")
-        return out
-    return out.drop("_seed_seq")
+    return out.filter(F.col("seq") != F.lit(SEED_SEQ)) if initial is not None else out
 
 
 def final_state(replayed: DataFrame, initial: DataFrame | None = None) -> DataFrame:
