@@ -199,9 +199,9 @@ def parsed_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     bound = _bind(data)
     names = [n for n, _ in CATALOGUE_SCHEMA]
     reason = F.when(F.col("_count_bad"), F.lit(FIELD_COUNT)).when(F.col("_bad"), F.lit(BAD_NUMBER))
-    good = F.col("_count_bad") | F.col("_bad")
+    malformed = F.col("_count_bad") | F.col("_bad")
     typed = bound.select(
-        *[F.when(~good, F.col(n)).alias(n) for n in names], "file_name", "line_no", reason.alias("reason")
+        *[F.when(~malformed, F.col(n)).alias(n) for n in names], "file_name", "line_no", reason.alias("reason")
     )
     cut = open_records.select(
         *[F.lit(None).cast(t).alias(n) for n, t in CATALOGUE_SCHEMA],
