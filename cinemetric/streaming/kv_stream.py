@@ -1,10 +1,12 @@
 """Live key-value reports over the operation log read as a stream.
 
 Copies are removed by ``dropDuplicatesWithinWatermark`` on seq with an event-time
-watermark on ``ts``: a copy repeats its original's ts, so it always meets the
-original's dedup state. ``late`` bounds how late (in ts) a row may arrive and still
-count; rows later than that are dropped by the dedup stage, so it must exceed the
-log's worst lateness. Key state itself never expires.
+watermark on ``ts``: a copy repeats its original's ts, so while it arrives within
+``late`` of the newest ts seen it meets the original's dedup state and is dropped.
+``late`` also bounds how late (in ts) an original row may arrive and still count;
+rows later than that are dropped by the dedup stage, so it must exceed the log's
+worst lateness. The dedup state holds ``late`` worth of seqs; key state itself never
+expires.
 """
 
 from __future__ import annotations
