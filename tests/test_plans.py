@@ -59,3 +59,23 @@ def test_label_and_key_filters_reach_scan(spark, sf001):
 def test_no_python_evaluation(spark, sf001, run):
     text = plan_text(run(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_running_count_windows_by_key_and_block(spark, sf001):
+    """Rows are windowed per (key, block); only the per-block summary is ordered per key."""
+    import re
+
+    text = plan_text(kv.run_kv_running_count(spark, sf001))
+    assert re.search(r"AS _local#\d+L?\], \[key#\d+, _block#\d+L?\]", text), text
+    row_windows = [line for line in text.splitlines() if "windowspecdefinition" in line and "count(1)" in line]
+    assert row_windows and all("_block#" in line for line in row_windows)
+
+
+def test_replay_windows_by_key_and_block(spark, sf001):
+    import re
+
+    from cinemetric.sources.tables import read_table
+
+    text = plan_text(kv.kv_incr_errors(read_table(spark, sf001, "kv_ops_log")))
+    partitions = re.findall(r"\], \[([^\]]*)\], \[seq#", text)
+    assert partitions and all("_block#" in p for p in partitions), partitions
