@@ -31,7 +31,7 @@ LETTER, NUMBER, OTHER, SHORT_SUFFIX, LONG_SUFFIX, SPACE, LAST_BLANK, LAST_SPACE,
 SHORT_SUFFIXES = "stmd"
 LONG_SUFFIXES = ("re", "ve", "ll")
 WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-MOST_CACHED = 400_000
+MOST_CACHED = 800_000
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -161,6 +161,12 @@ class Pieces(dict):
         return packed
 
 
+@lru_cache(1)
+def known_pieces(content: bytes) -> Pieces:
+    """One cache for all tasks that a Python worker runs."""
+    return Pieces(read_ranks(content))
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
@@ -200,8 +206,8 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     content = rank_file_content(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(content)
-        cache = Pieces(ranks)
+        cache = known_pieces(content)
+        ranks = cache.ranks
         lengths = np.zeros(max(ranks.values()) + 1, np.int32)
         for token, rank in ranks.items():
             lengths[rank] = len(token)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 END_ID = 1
+MARKS = ".,|!?#$%&*;:"
 ODD_SPACES = re.compile("[\x1c-\x1f]")  # white space for str.split, but not for the tokeniser
 
 
@@ -33,21 +35,43 @@ class Words(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        self.letters: dict[str, bytes] = {}
 
     def packed(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > 400_000:
+        """The tokeniser ignores case, and marks after a run of letters are tokens of their own, so both share its ids."""
+        if len(self) > 500_000:
             self.clear()
-        found = self[word] = self.packed(word)
+        core = word.rstrip(MARKS)
+        if core.isalpha() and "\u03a3" not in core:
+            found = self.of_letters(core.lower())
+            if len(core) < len(word):
+                found += self[word[len(core) :]]
+        else:
+            found = self.packed(word)
+        self[word] = found
         return found
 
+    def of_letters(self, core: str) -> bytes:
+        if len(self.letters) > 700_000:
+            self.letters.clear()
+        if core not in self.letters:
+            self.letters[core] = self.packed(core)
+        return self.letters[core]
+
     def ids(self, text: str) -> bytes:
         """Ids of a whole text. The tokeniser drops white space and joins nothing across it, so words are looked up."""
         return self.packed(text) if ODD_SPACES.search(text) else b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(1)
+def known_words(content: str) -> Words:
+    """One cache for all tasks that a Python worker runs."""
+    return Words(content)
+
+
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -61,7 +85,7 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer_file: str | No
         content = file.read()  # about 2 MB, sent with the task
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, width = Words(content), np.array([END_ID], "<u4").tobytes(), 4 * capacity
+        words, end, width = known_words(content), np.array([END_ID], "<u4").tobytes(), 4 * capacity
         for batch in by_text_size(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text"))):
