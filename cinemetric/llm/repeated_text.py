@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.batches import by_text_size, run_bounds, whole_runs
+from cinemetric.llm.batches import by_text_size, lists, run_bounds, whole_runs
 from cinemetric.sources.tables import read_table
 
 GRAM = 32  # bytes of an anchor
@@ -219,14 +219,19 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
             code, first, last = anchors(np.frombuffer(b"".join(values), np.uint8), ends, span)
             doc = np.searchsorted(ends, first, side="right")
             place = ((first - np.concatenate([[0], ends])[doc]) << 8) | (last - first)
-            yield pa.RecordBatch.from_arrays([pa.array(code), batch.column("doc_id").take(pa.array(doc)), pa.array(place)], ["code", "doc_id", "place"])
+            order = np.lexsort((code, doc))  # a text may repeat one phrase all over: one row for each anchor and document
+            code, doc, place = code[order], doc[order], place[order]
+            bounds = run_bounds(np.column_stack([doc, code]).view([("doc", np.int64), ("code", np.int64)])[:, 0]) if len(code) else np.zeros(1, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(code[bounds[:-1]]), batch.column("doc_id").take(pa.array(doc[bounds[:-1]])), lists(place, bounds[1:], pa.int64())], ["code", "doc_id", "places"]
+            )
 
-    found = texts.mapInArrow(find_anchors, "code bigint, doc_id bigint, place bigint")
+    found = texts.mapInArrow(find_anchors, "code bigint, doc_id bigint, places array<bigint>")
     found.createOrReplaceTempView("repeated_text_anchors")
     twice = docs.sparkSession.sql(
-        """select doc_id, collect_list(struct(place, code)) as places from (
-             select *, lag(code) over same is not null or lead(code) over same is not null as repeats
-             from repeated_text_anchors window same as (partition by code order by doc_id, place))
+        """select doc_id, collect_list(struct(code, places)) as anchors from (
+             select *, size(places) > 1 or lag(code) over same is not null or lead(code) over same is not null as repeats
+             from repeated_text_anchors window same as (partition by code order by doc_id))
            where repeats group by doc_id"""
     )
 
@@ -236,9 +241,9 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
         held = 0
         for batch in by_text_size(batches, "text"):
             rows = []
-            for doc_id, value, places in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places")):
-                parts, known = places.values, []
-                for place, code in sorted(zip(parts.field("place").to_pylist(), parts.field("code").to_pylist())):
+            for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("anchors")):
+                parts, known = own.values, []
+                for place, code in sorted((p, c) for c, places in zip(parts.field("code").to_pylist(), parts.field("places").to_pylist()) for p in places):
                     first = place >> 8
                     text = (value or b"")[first : first + (place & 255) + span]
                     older = passed.get((code, text))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.batches import by_text_size, lists, texts
+from cinemetric.llm.batches import by_text_size, lists, run_bounds, texts, whole_runs
 from cinemetric.llm.components import connected_components
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
@@ -57,6 +57,60 @@ def shingle_sets(values: list[str], words: int, hashes: WordHashes) -> list[np.n
     return out
 
 
+def overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Intersection size of every two sets, by products of 0/1 matrices of ``columns`` n-grams at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, gram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts[gram] > 1
+    owner, gram = owner[several], (np.cumsum(counts > 1) - 1)[gram[several]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, columns):
+        part = slice(*np.searchsorted(gram, [low, low + columns]))
+        has = np.zeros((len(sets), columns), np.float32)
+        has[owner[part], gram[part] - low] = 1
+        both += has @ has.T
+    sizes = np.array([len(s) for s in sets])
+    both[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return both
+
+
+def compare_in_blocks(held: DataFrame, clusters: DataFrame, words: int, percent: int, block: int = 150_000) -> DataFrame:
+    """Links ``(a, b)`` that join the components within each cluster.
+
+    A cluster is split into parts of about ``block`` n-grams; each pair of parts is a share of work of its own,
+    so its size is bounded.
+    """
+    divided = clusters.groupBy("cluster").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("size") / block).cast("int").alias("parts"))
+    shares = (
+        clusters.join(divided.where("least <> most"), "cluster")
+        .withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("name", "component", "part", F.xxhash64("cluster", F.least("part", "other"), F.greatest("part", "other")).alias("share"))
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for table in whole_runs(batches, "share", 256):
+            name, component, part = (table[c].to_numpy() for c in ("name", "component", "part"))
+            bounds = run_bounds(table["share"].to_numpy())
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                own, group, side = name[lo:hi], component[lo:hi], part[lo:hi]
+                sets = shingle_sets(texts(table["text"].slice(lo, hi - lo).combine_chunks()), words, hashes)
+                both, sizes = overlaps(sets), np.array([len(s) for s in sets])
+                linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+                linked &= group[:, None] != group
+                if len(np.unique(side)) > 1:
+                    linked &= side[:, None] != side
+                a, b = np.nonzero(np.triu(linked))
+                if len(a):  # documents of one component are linked already: one link for each two components will do
+                    _, first = np.unique(np.column_stack([group[a], group[b]]), axis=0, return_index=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[a[first]]), pa.array(own[b[first]])], ["a", "b"])
+
+    return shares.join(held, "name").select("share", "name", "component", "part", "text").repartition("share").sortWithinPartitions("share").mapInArrow(run, "a bigint, b bigint")
+
+
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -66,7 +120,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     never paired; rows that repeat an id or lack one are nodes too. Further columns are ignored.
 
     Near copies are first compared with one hub, the candidate with the fewest n-grams of its own. Only
-    pairs that this leaves in different groups, and that can still be similar, are compared one by one.
+    pairs that this leaves in different groups, and that can still be similar, are compared further.
     Sets are told apart by a 64-bit hash.
     """
     spark, work = docs.sparkSession, new_run_dir(docs.sparkSession, "similar")
@@ -151,22 +205,29 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     links = save_table(verify(hubs.select(F.col("name").alias("a"), F.col("hub").alias("b"))), f"{work}/hub-links")
     groups = connected_components(links)
 
-    placed = postings.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
+    # Documents that share a hub but not a group are compared in blocks; the others where they share n-grams.
+    clusters = close.select("name", "size").join(hubs, "name", "left").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
+        "name", "size", F.coalesce("hub", "name").alias("cluster"), F.coalesce("component", "name").alias("component")
+    )
+    clusters = save_table(clusters, f"{work}/clusters")
+    block_links = save_table(compare_in_blocks(close.select("name", "text"), clusters, words, percent), f"{work}/block-links")
+
+    placed = postings.join(clusters.drop("size"), "name")
     same = Window.partitionBy("gram")
     mixed = save_table(
-        placed.withColumn("mixed", F.min("component").over(same) != F.max("component").over(same)).where("mixed").drop("mixed"), f"{work}/mixed"
+        placed.withColumn("mixed", F.min("cluster").over(same) != F.max("cluster").over(same)).where("mixed").drop("mixed"), f"{work}/mixed"
     )
-    other = mixed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("name", "size", "shared", "component")))
+    other = mixed.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("name", "size", "shared", "cluster", "component")))
     common = F.least("shared", "other_shared")
     rest = (
         mixed.join(other, "gram")
-        .where("component <> other_component and name < other_name")
+        .where("cluster <> other_cluster and component <> other_component and name < other_name")
         .where(100 * common >= percent * (F.col("size") + F.col("other_size") - common))
         .groupBy(F.col("name").alias("a"), F.col("other_name").alias("b"))
         .agg(F.count("*").alias("matches"), F.min(F.least("size", "other_size")).alias("smaller"))
         .where(F.col("matches") >= extra(F.col("smaller")))
     )
-    more = save_table(verify(rest.select("a", "b")), f"{work}/more-links")
+    more = save_table(verify(rest.select("a", "b")).union(block_links), f"{work}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     # Name every group by its smallest document instead of its smallest set.
