@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The text form a 64-bit counter keeps: '0', or an optional '-', a digit 1-9, then digits.
-CANONICAL_INTEGER_TEXT = r"^(0|-?[1-9][0-9]*)$"
+CANONICAL_INTEGER_TEXT = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def is_integer_text(c: Column) -> Column:

@@ -125,16 +125,18 @@ def cpu_anomaly_flags(cpu: DataFrame, threshold: float = 3.5) -> DataFrame:
     Each node's usual level is the median of its 15-second CPU use over the span, and
     its spread the median absolute deviation (scaled by 1.4826 to match a standard
     deviation under normality). A value is flagged when it lies more than
-    ``threshold`` spreads from the median. Medians are approximate (percentile_approx)
+    ``threshold`` spreads from the median. Where more than half of the values equal the
+    median, the mean absolute deviation (scaled by 1.2533) is the spread. Medians are approximate (percentile_approx)
     and computed per node by partial aggregation, so no node's values are gathered.
     """
     util = cpu_utilisation(cpu)
     med = util.groupBy("instance").agg(F.percentile_approx("cpu_utilisation", 0.5, 10000).alias("median"))
     dev = util.join(med, "instance").withColumn("absdev", F.abs(F.col("cpu_utilisation") - F.col("median")))
-    mad = dev.groupBy("instance").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
+    mad = dev.groupBy("instance").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"), F.avg("absdev").alias("mean_dev"))
     scored = dev.join(mad, "instance").withColumn(
         "robust_z",
-        F.when(F.col("mad") > 0, (F.col("cpu_utilisation") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))),
+        (F.col("cpu_utilisation") - F.col("median"))
+        / F.when(F.col("mad") > 0, F.lit(1.4826) * F.col("mad")).otherwise(F.greatest(F.lit(1.2533) * F.col("mean_dev"), F.lit(1e-6))),
     )
     return scored.filter(F.abs(F.col("robust_z")) > F.lit(threshold)).select(
         "instance", "ts_ms", "cpu_utilisation", F.col("median").alias("usual_utilisation"), "robust_z"

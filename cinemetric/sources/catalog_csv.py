@@ -73,7 +73,7 @@ def _fields(df: DataFrame, rec_col: str, out: str) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return per line and a byte-order mark at the start of line 1."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     return lines.select("file_name", "line_no", text.alias("text"))
 

@@ -1,12 +1,11 @@
 """Live key-value reports over the operation log read as a stream.
 
 Copies are removed by ``dropDuplicatesWithinWatermark`` on seq with an event-time
-watermark on ``ts``: a copy repeats its original's ts, so while it arrives within
-``late`` of the newest ts seen it meets the original's dedup state and is dropped.
-``late`` also bounds how late (in ts) an original row may arrive and still count;
-rows later than that are dropped by the dedup stage, so it must exceed the log's
-worst lateness. The dedup state holds ``late`` worth of seqs; key state itself never
-expires.
+watermark on ``received_at``: a copy repeats its original's, so while it is stored within
+``late`` of the newest one seen it meets the original's dedup state and is dropped.
+An operation counts however long after its ``ts`` it was received. What ``late`` bounds is how
+far the order of storage may lag ``received_at``. The dedup state holds ``late`` worth of
+seqs; key state itself never expires.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def read_log_stream(
 
 def stream_operations(log: DataFrame, late: str = LATE) -> DataFrame:
     """Copies dropped (within ``late``) and argument defaults applied."""
-    return kv.with_defaults(log.withWatermark("ts", late).dropDuplicatesWithinWatermark(["seq"]))
+    return kv.with_defaults(log.withWatermark("received_at", late).dropDuplicatesWithinWatermark(["seq"]))
 
 
 def live_counter(log: DataFrame, late: str = LATE) -> DataFrame:
@@ -49,9 +48,9 @@ def live_counter(log: DataFrame, late: str = LATE) -> DataFrame:
     return kv.counter_totals(stream_operations(log, late))
 
 
-def live_latest(log: DataFrame, late: str = LATE) -> DataFrame:
-    """Value and seq of each key's highest-seq SET; an older SET arriving later loses."""
-    return kv.latest_values(stream_operations(log, late))
+def live_latest(log: DataFrame) -> DataFrame:
+    """Value and seq of each key's highest-seq SET; an older SET arriving later loses, and copies change nothing."""
+    return kv.latest_values(kv.with_defaults(log))
 
 
 def live_state(log: DataFrame, late: str = LATE) -> DataFrame:
@@ -60,8 +59,8 @@ def live_state(log: DataFrame, late: str = LATE) -> DataFrame:
 
 
 def live_request_rate(log: DataFrame, late: str = LATE) -> DataFrame:
-    """Operations per minute of ts and kind; minutes stay open for ``late``."""
-    ops = log.withWatermark("ts", late).dropDuplicatesWithinWatermark(["seq"])
+    """Operations per minute of ts and kind; a minute stays open for good."""
+    ops = log.withWatermark("received_at", late).dropDuplicatesWithinWatermark(["seq"])
     return ops.groupBy(F.window("ts", "1 minute"), "op").agg(F.count(F.lit(1)).alias("op_count")).select(
         F.col("window.start").alias("minute"), "op", "op_count"
     )

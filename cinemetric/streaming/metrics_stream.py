@@ -56,17 +56,15 @@ def read_stream(spark: SparkSession, schema: str, source_dir: str, files: str, f
     )
 
 
-def _assign(samples: DataFrame, first: F.Column, last: F.Column, delay: str) -> DataFrame:
-    t = F.explode(F.sequence(first, last, F.lit(STEP_MS)))
-    return (
-        samples.withColumn("T", t)
-        .withColumn("T_ts", F.timestamp_millis(F.col("T")))
-        .withWatermark("T_ts", delay)
-    )
+def _timed(samples: DataFrame, delay: str) -> DataFrame:
+    """Samples with a watermark on their own time, so that a sample up to ``delay`` late still counts."""
+    return samples.withColumn("at", F.timestamp_millis(F.col("ts_ms") - 1)).withWatermark("at", delay)
+
 
+def _ranges(range_ms: int) -> F.Column:
+    """The evaluation times T, as ends of windows, whose range (T - range, T] holds a sample."""
+    return F.window("at", f"{range_ms} milliseconds", f"{STEP_MS} milliseconds").alias("range")
 
-def _grid_from(ts: F.Column) -> F.Column:
-    return F.ceil(ts / F.lit(STEP_MS)).cast("long") * F.lit(STEP_MS)
 
 
 def live_counter_rates(
@@ -79,12 +77,11 @@ def live_counter_rates(
     and the rate is taken over them in time order, resets included, once T closes.
     """
     s = samples.filter(~F.isnan("value"))
-    s = _assign(s, _grid_from(F.col("ts_ms")), F.col("ts_ms") + F.lit(RANGE_MS - 1), delay)
-    g = s.groupBy(*labels, "T_ts", "T").agg(
+    g = _timed(s, delay).groupBy(*labels, _ranges(RANGE_MS)).agg(
         F.array_sort(F.collect_set(F.struct("ts_ms", "value"))).alias("pts")
     )
     return g.filter(F.size("pts") >= 2).select(
-        *labels, F.col("T").alias("ts_ms"), F.expr(_RATE).alias("rate")
+        *labels, F.unix_millis("range.end").alias("ts_ms"), F.expr(_RATE).alias("rate")
     )
 
 
@@ -103,8 +100,9 @@ def live_memory_values(memory: DataFrame, namespace: str = "monitoring", delay:
     """Latest sample per selected memory series and T, emitted when T closes."""
     s = select_series(memory, eq={"namespace": namespace}, ne={"container": "", "image": ""})
     s = with_empty_labels(s, MEMORY_SERIES)
-    s = _assign(s, _grid_from(F.col("ts_ms")), F.col("ts_ms") + F.lit(LOOKBACK_MS - 1), delay)
-    return s.groupBy(*MEMORY_SERIES, "T_ts", "T").agg(F.max(F.struct("ts_ms", "value")).alias("last"))
+    last = F.max(F.struct("ts_ms", "value")).alias("last")
+    values = _timed(s, delay).groupBy(*MEMORY_SERIES, _ranges(LOOKBACK_MS)).agg(last)
+    return values.select(*MEMORY_SERIES, F.unix_millis("range.end").alias("T"), "last")
 
 
 def pod_memory_of_batch(values: DataFrame) -> DataFrame:

@@ -27,3 +27,13 @@ def test_burst_is_flagged_and_steady_node_is_not(spark):
     burst_start, burst_end = T0 + 200 * 15_000, T0 + 206 * 15_000 + 60_000
     assert all(burst_start <= r.ts_ms <= burst_end for r in flags)
     assert all(r.robust_z > 0 for r in flags)
+
+
+def test_burst_on_an_idle_node_is_flagged(spark):
+    """A node without any load but for one burst has a median deviation of zero."""
+    rows, total = [], 0.0
+    for i in range(400):
+        total += 1.0 if 200 <= i < 206 else 15.0
+        rows.append(("still", "node", "0", "idle", T0 + i * 15_000, total))
+    flags = monitoring.cpu_anomaly_flags(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert flags and all(T0 + 200 * 15_000 <= r.ts_ms <= T0 + 210 * 15_000 for r in flags)
