@@ -105,7 +105,11 @@ def fit(values: list[str], labels: np.ndarray, rank: int = 8, rounds: int = 12,
     if len(np.unique(labels)) < 2:
         return model
     model["vectors"] = rng.normal(0, 0.05, (FEATURES, rank)).astype(np.float32)
-    ids, amounts, starts = features(values, WordCodes())
+    codes = WordCodes()
+    parts = [features(values[lo : lo + 500], codes) for lo in range(0, len(values), 500)]
+    before = np.cumsum([0, *(len(part[0]) for part in parts)])
+    ids, amounts = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+    starts = np.concatenate([part[2] + shift for part, shift in zip(parts, before)])
     ends = np.append(starts[1:], len(ids))
     table = np.concatenate([model["weights"][:, None], model["vectors"]], axis=1)
     mean, spread, turn = np.zeros_like(table), np.zeros_like(table), 0

@@ -165,7 +165,7 @@ def repeated_runs(hashes: np.ndarray, docs: np.ndarray, firsts: np.ndarray, stre
         else:
             seen.add(key)
             kept.append(row)
-    rows = np.array(kept)
+    rows = np.array(kept, np.int64)
     bounds = run_bounds(hashes[rows])
     several = np.repeat(np.diff(bounds) > 1, np.diff(bounds))  # text alone with its anchor repeats nothing
     rows = rows[several]

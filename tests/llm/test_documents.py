@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from cinemetric.llm.packing import evolve, pack_documents
-from cinemetric.llm.repeated_text import remove_repeated_text
+from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs
 from cinemetric.llm.similar_documents import group_similar
 
 SCHEMA = "doc_id long, text string, name string, size long"
@@ -87,3 +87,8 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (group_similar(empty), remove_repeated_text(empty), pack_documents(empty)):
         assert result.count() == 0
+
+
+def test_a_shard_without_text_repeats_nothing():
+    nothing = np.zeros(0, np.int64)
+    assert list(repeated_runs(nothing, nothing, nothing, [], 100)) == []
