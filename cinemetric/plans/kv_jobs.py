@@ -4,7 +4,7 @@
 * :func:`kv_store_state_job` folds the log into the map chunk by chunk of seq,
   writing each chunk's changed keys and compacting periodically; a restarted run
   continues after the last committed chunk from the written map, never reapplying
-  an operation.
+  an operation, and takes in whatever the log gained since.
 * :func:`kv_state_incremental_merge` folds hourly arrival batches (by received_at)
   into a key-state table, one upsert (a delta) per batch, compacted periodically,
   with the same commit discipline.
@@ -22,20 +22,24 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.time import hour_start
 from cinemetric.operators import keyed_state as kv
-from cinemetric.session import new_run_dir
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 LOG = "kv_ops_log"
 DEFAULT_CHUNK_ROWS = 1 << 24
 STATE_SCHEMA = "key string, value string, last_seq bigint"
+MARKER_SCHEMA = "step bigint, base bigint, hi bigint, hour bigint"
 KEY_STATE_SCHEMA = "key string, incr_count bigint, latest_value string, latest_seq bigint"
 
 
 def _committed(spark: SparkSession, folder: str) -> list[dict]:
-    """Markers written so far under ``folder/_commits`` (a handful of small rows)."""
+    """Markers written so far under ``folder/_commits``, one small row per step.
+
+    ``base`` is the step whose compacted state was written together with this one, if any.
+    """
     try:
         rows = (
-            spark.read.schema("step bigint, base boolean")
+            spark.read.schema(MARKER_SCHEMA)
             .option("recursiveFileLookup", "true")
             .json(f"{folder}/_commits")
             .collect()
@@ -55,33 +59,34 @@ def _commit(spark: SparkSession, folder: str, marker: dict) -> None:
 def kv_service_replay_job(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Write ``answers`` (seq, op, key, answer) and ``state`` (key, value, last_seq); return answers."""
     ops = kv.operations(log).select("seq", "key", "op", "value")
-    replayed = kv.replay(ops, sized_by=log)
-    replayed.write.mode("overwrite").parquet(f"{out_dir}/replayed")
-    done = spark.read.parquet(f"{out_dir}/replayed")
-    done.select("seq", "op", "key", "answer").write.mode("overwrite").parquet(f"{out_dir}/answers")
-    kv.final_state(done).write.mode("overwrite").parquet(f"{out_dir}/state")
-    return spark.read.parquet(f"{out_dir}/answers")
-
-
-def merge_store_states(states: list[DataFrame]) -> DataFrame:
-    """Fold key-value maps: for each key the row with the highest last_seq wins."""
-    union = states[0]
-    for more in states[1:]:
-        union = union.unionByName(more)
+    answers = save_table(kv.replay(ops, sized_by=log).select("seq", "op", "key", "answer"), f"{out_dir}/answers")
+    # A SET, and an INCR that succeeds, answers with the text it stored.
+    stored = F.col("op").isin(kv.SET, kv.INCR) & F.col("answer").isNotNull()
+    held = answers.select("seq", "key", F.col("answer").alias("held"), stored.alias("stored"))
+    kv.final_state(held).write.mode("overwrite").parquet(f"{out_dir}/state")
+    return answers
+
+
+def merge_store_states(states: dict[int, DataFrame]) -> DataFrame:
+    """Fold the maps written by several steps: each key keeps its row of the latest step."""
+    union = None
+    for step, state in states.items():
+        rows = state.select("key", "value", "last_seq", F.lit(step).alias("step"))
+        union = rows if union is None else union.unionByName(rows)
     return (
         union.groupBy("key")
-        .agg(F.max_by(F.struct("value", "last_seq"), F.col("last_seq")).alias("_s"))
+        .agg(F.max_by(F.struct("value", "last_seq"), F.col("step")).alias("_s"))
         .select("key", F.col("_s.value").alias("value"), F.col("_s.last_seq").alias("last_seq"))
     )
 
 
 def _store_state_at(spark: SparkSession, state_dir: str, step: int, bases: list[int]) -> DataFrame:
     base = max((b for b in bases if b <= step), default=0)
-    parts = [spark.read.parquet(f"{state_dir}/base/{base:08d}")] if base else []
-    parts += [spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)]
+    parts = {base: spark.read.parquet(f"{state_dir}/base/{base:08d}")} if base else {}
+    parts |= {i: spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)}
     if not parts:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return parts[0] if len(parts) == 1 and base else merge_store_states(parts)
+    return parts[base] if list(parts) == [base] else merge_store_states(parts)
 
 
 def kv_store_state_job(
@@ -97,48 +102,56 @@ def kv_store_state_job(
     Each chunk is replayed from the map's values for the keys it touches (a semi-join,
     so the rest of the map is not rewritten) and writes only the keys it changed, as a
     delta. The map is the last compacted base merged with the deltas after it; every
-    ``compact_every`` chunks, and after the last, the deltas are folded into a new base.
-    The chunk plan (seq range and chunk count) is fixed on the first run and stored
-    with the state; ``max_chunks`` stops after that many chunks in this run.
+    ``compact_every`` steps, and after the last chunk, the deltas are folded into a new base.
+
+    The log may grow between runs. Rows above the highest seq applied are new chunks.
+    Rows below it arrived late and can change what later operations on their key did, so
+    those keys alone are replayed from their first operation. The seqs applied so far are
+    kept beside the map to tell late rows from old ones. ``max_chunks`` stops after that
+    many chunks in this run.
     """
     ops = kv.operations(log).select("seq", "key", "op", "value")
-    plan_path = f"{state_dir}/_plan"
-    try:
-        plan = json.loads(spark.read.text(plan_path).first()[0])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        stats = ops.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        plan = {"lo": stats.lo, "hi": stats.hi, "chunks": max(1, -(-stats.n // chunk_rows))}
-        spark.createDataFrame([(json.dumps(plan),)], "value string").coalesce(1).write.mode("overwrite").text(plan_path)
-    if plan["lo"] is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
+    seq = F.col("seq")
     commits = _committed(spark, state_dir)
-    done = max((c["step"] for c in commits), default=0)
-    bases = [c["step"] for c in commits if c.get("base")]
-    width = (plan["hi"] - plan["lo"]) // plan["chunks"] + 1
-    last = done
-    for step in range(done + 1, plan["chunks"] + 1):
-        if max_chunks is not None and step - done > max_chunks:
-            break
-        lo = plan["lo"] + (step - 1) * width
-        in_chunk = (F.col("seq") >= lo) & (F.col("seq") < lo + width)
-        chunk = ops.filter(in_chunk)
-        seeds = None
-        if step > 1:
-            touched = chunk.select("key").distinct()
-            seeds = _store_state_at(spark, state_dir, step - 1, bases).join(touched, "key", "left_semi")
-        delta = kv.final_state(kv.replay(chunk, seeds, sized_by=log.filter(in_chunk)))
-        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
-        compact = step % compact_every == 0 or step == plan["chunks"]
+    step = max((c["step"] for c in commits), default=0)
+    applied_to = max((c["hi"] for c in commits), default=None)
+    bases = [c["base"] for c in commits if c["base"]]
+
+    def commit(replayed: DataFrame, hi: int, compact: bool) -> None:
+        kv.final_state(replayed).write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
         if compact:
             _store_state_at(spark, state_dir, step, bases).write.mode("overwrite").parquet(
                 f"{state_dir}/base/{step:08d}"
             )
             bases.append(step)
-        _commit(spark, state_dir, {"step": step, "base": compact})
-        last = step
-    return _store_state_at(spark, state_dir, last, bases)
+        _commit(spark, state_dir, {"step": step, "base": step if compact else None, "hi": hi})
+
+    fresh = log
+    if step:
+        fresh = log.filter(seq > applied_to)
+        seen = spark.read.schema("seq bigint").parquet(*[f"{state_dir}/applied/{i:08d}" for i in range(1, step + 1)])
+        past = ops.filter(seq <= applied_to)
+        late = save_table(past.join(seen, "seq", "left_anti").select("seq", "key"), f"{state_dir}/applied/{step + 1:08d}")
+        if not late.isEmpty():
+            step += 1
+            history = past.join(late.select("key").distinct(), "key", "left_semi")
+            commit(kv.replay(history, sized_by=log), applied_to, step % compact_every == 0)
+
+    span = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
+    chunks = -(-span.n // chunk_rows)
+    for chunk in range(chunks if max_chunks is None else min(chunks, max_chunks)):
+        width = (span.hi - span.lo) // chunks + 1
+        lo = span.lo + chunk * width
+        hi = min(lo + width - 1, span.hi)
+        rows = ops.filter(seq.between(lo, hi))
+        seeds = None
+        if step:
+            seeds = _store_state_at(spark, state_dir, step, bases).join(rows.select("key").distinct(), "key", "left_semi")
+        step += 1
+        arrived = log.filter(seq.between(lo, hi))
+        arrived.select("seq").write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
+        commit(kv.replay(rows, seeds, sized_by=arrived), hi, step % compact_every == 0 or chunk == chunks - 1)
+    return _store_state_at(spark, state_dir, step, bases)
 
 
 def merge_key_states(states: list[DataFrame]) -> DataFrame:
@@ -181,41 +194,37 @@ def kv_state_incremental_merge(
     Each batch is upserted as a delta: its own per-key INCR count and highest-seq SET,
     written once and committed. The table is the merge of the last compacted base and
     the deltas after it, so a batch costs only its own rows; every ``compact_every``
-    batches, and after the last one, the deltas are folded into a new base. A late
-    SET with a lower seq than one already applied cannot win the merge.
+    batches the deltas are folded into a new base. A late SET with a lower seq than one
+    already applied cannot win the merge.
 
     Copies of an operation repeat its received_at, so they fall in the same batch and
     are removed there. The list of hours is fetched once (one small row per hour).
-    A run resumes after its last committed batch.
+
+    A run resumes at its last committed batch. That hour may have been still filling, so
+    its delta is computed again and replaced; it joins a base only once a later hour exists.
+    ``max_batches`` limits the new hours of one run.
     """
-    hours = [
-        r.hour
-        for r in log.select(hour_start(F.col("received_at")).alias("hour")).distinct().orderBy("hour").collect()
-    ]
+    received = F.col("received_at")
     commits = _committed(spark, state_dir)
-    done = max((c["step"] for c in commits), default=0)
-    bases = [c["step"] for c in commits if c.get("base")]
-    step = done
-    for step_no, hour in enumerate(hours, start=1):
-        if step_no <= done:
-            continue
-        if max_batches is not None and step_no - done > max_batches:
-            break
+    step = max((c["step"] for c in commits), default=0)
+    bases = [c["base"] for c in commits if c["base"]]
+    newest = max((c["hour"] for c in commits), default=None)
+    arrivals = log if newest is None else log.filter(received >= F.timestamp_seconds(F.lit(newest)))
+    hours = arrivals.filter(received.isNotNull()).select(F.unix_seconds(hour_start(received)).alias("hour")).distinct()
+    later = sorted(r.hour for r in hours.collect() if newest is None or r.hour > newest)[:max_batches]
+    batches = ([(step, newest)] if step else []) + list(enumerate(later, step + 1))
+    for step, hour in batches:
         # A half-open range on the raw column reaches the Parquet scan, so each batch
         # reads only the row groups of its hour (the log is stored roughly by arrival).
-        start = F.lit(hour).cast("timestamp")
-        batch_rows = log.filter(
-            (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 HOUR"))
-        )
-        delta = kv.key_state(kv.operations(batch_rows))
-        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step_no:08d}")
-        compact = step_no % compact_every == 0 or step_no == len(hours)
-        if compact:
-            merged = _key_state_at(spark, state_dir, step_no, bases)
-            merged.write.mode("overwrite").parquet(f"{state_dir}/base/{step_no:08d}")
-            bases.append(step_no)
-        _commit(spark, state_dir, {"step": step_no, "hour": str(hour), "base": compact})
-        step = step_no
+        start, end = F.timestamp_seconds(F.lit(hour)), F.timestamp_seconds(F.lit(hour + 3600))
+        delta = kv.key_state(kv.operations(log.filter((received >= start) & (received < end))))
+        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
+        closed = step - 1
+        base = closed if closed and closed % compact_every == 0 else None
+        if base and base not in bases:
+            _key_state_at(spark, state_dir, base, bases).write.mode("overwrite").parquet(f"{state_dir}/base/{base:08d}")
+            bases.append(base)
+        _commit(spark, state_dir, {"step": step, "hour": hour, "base": base})
     return _key_state_at(spark, state_dir, step, bases)
 
 

@@ -1,5 +1,7 @@
 """Key-value jobs: written answers and state, resumption after a stop."""
 
+from pyspark.sql import functions as F
+
 from cinemetric.plans import kv_jobs
 from cinemetric.plans.reference_sql import reference_sql
 from cinemetric.session import new_run_dir
@@ -31,3 +33,26 @@ def test_incremental_merge_resumes_and_equals_whole_log(spark, sf001):
     assert mid.count() > 0
     final = kv_jobs.kv_state_incremental_merge(spark, log, folder, compact_every=2)
     assert_same_rows(final, reference_sql("kv_state_incremental_merge"), sf001)
+
+
+def test_store_state_takes_in_new_and_late_rows(spark, sf001):
+    log = read_table(spark, sf001, "kv_ops_log")
+    folder = new_run_dir(spark, "test-store-grown")
+    middle = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    # The first run misses the upper half of the log and every ninth row of the lower half.
+    known = log.filter((F.col("seq") <= middle) & (F.col("seq") % 9 != 4))
+    kv_jobs.kv_store_state_job(spark, known, folder, chunk_rows=6000, compact_every=3)
+    final = kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=6000, compact_every=3)
+    assert_same_rows(final, reference_sql("kv_store_state_job"), sf001)
+    again = kv_jobs.kv_store_state_job(spark, log, folder, chunk_rows=6000, compact_every=3)
+    assert_same_rows(again, reference_sql("kv_store_state_job"), sf001)
+
+
+def test_incremental_merge_counts_rows_that_fill_the_newest_hour(spark, sf001):
+    log = read_table(spark, sf001, "kv_ops_log")
+    folder = new_run_dir(spark, "test-merge-grown")
+    for stop in ("02:20", "04:40"):
+        known = log.filter(F.col("received_at") < F.lit(f"2026-03-02 {stop}:00").cast("timestamp"))
+        kv_jobs.kv_state_incremental_merge(spark, known, folder, compact_every=2)
+    final = kv_jobs.kv_state_incremental_merge(spark, log, folder, compact_every=2)
+    assert_same_rows(final, reference_sql("kv_state_incremental_merge"), sf001)
