@@ -20,22 +20,22 @@ BLOCK = "_block"
 def seq_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> Column:
     """A block number that never decreases with ``order_col``, about ``rows_per_block`` rows each.
 
-    Blocks are equal-width ranges between the column's minimum and maximum, sized from
-    the row count. The three figures come from one scalar subquery, evaluated once.
-    Because the width follows the density of all rows, a key holding a share ``s`` of
+    Blocks are equal-width ranges, as wide as the density of rows between the 1st and the
+    99th percentile asks for. A few values far off therefore get blocks of their own and do
+    not widen those of the others. The figures come from one scalar subquery, evaluated
+    once. Because the width follows the density of all rows, a key holding a share ``s`` of
     the rows puts about ``s * rows_per_block`` rows in each of its blocks.
     """
+    x = F.col(order_col).cast("double")
     stats = df.agg(
         F.struct(
-            F.min(order_col).cast("double").alias("lo"),
-            F.max(order_col).cast("double").alias("hi"),
+            F.percentile_approx(x, [0.01, 0.99], 1000).alias("p"),
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block))).alias("n"),
         ).alias("s")
     ).scalar()
-    return F.coalesce(
-        F.width_bucket(F.col(order_col).cast("double"), stats["lo"], stats["hi"] + F.lit(1.0), stats["n"]),
-        F.lit(0),
-    )
+    low, high = stats["p"][0], stats["p"][1]
+    width = F.greatest((high - low) / stats["n"], F.lit(1.0))
+    return F.coalesce(F.floor((x - low) / width), F.lit(0))
 
 
 def time_blocks(ts_col: str, block_size: int) -> Column:
