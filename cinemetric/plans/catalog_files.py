@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.plans import catalogue
@@ -122,6 +122,20 @@ def catalogue_analysis_job(
     return _finish(spark, out_dir, seconds, start)
 
 
+def as_catalogue(raw: DataFrame) -> DataFrame:
+    """The catalogue columns with their types; text that is no number, and absent columns, become null."""
+
+    def typed(name: str, kind: str) -> Column:
+        if name not in raw.columns:
+            return F.lit(None).cast(kind)
+        value = F.col(f"`{name}`")
+        if kind == "bigint":  # whole numbers may be written 7.0
+            return F.coalesce(value.try_cast(kind), value.try_cast("double").try_cast(kind))
+        return value.try_cast(kind)
+
+    return raw.select(*[typed(name, kind).alias(name) for name, kind in catalog_csv.CATALOGUE_SCHEMA])
+
+
 def catalogue_report_from_csv(
     spark: SparkSession, path: str, out_dir: str, quoted: bool = True, parallel_reports: int = 4
 ) -> DataFrame:
@@ -132,8 +146,7 @@ def catalogue_report_from_csv(
     """
     start = time.perf_counter()
     raw = read_csv_quoted(spark, path) if quoted else read_csv(spark, path)
-    raw = raw.select(*[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in CATALOGUE_COLUMNS])
-    rows = save_table(raw, f"{out_dir}/rows")
+    rows = save_table(as_catalogue(raw), f"{out_dir}/rows")
     seconds = write_catalogue_reports(spark, rows, out_dir, parallel_reports)
     return _finish(spark, out_dir, seconds, start)
 

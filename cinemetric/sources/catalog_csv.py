@@ -293,12 +293,12 @@ def catalog_header_schema(lines: DataFrame) -> DataFrame:
 def read_lines_positionally(lines: DataFrame) -> DataFrame:
     """Read the files the way a plain ``spark.read.csv(header=True, inferSchema=True)`` does.
 
-    Every physical line is one record (a quoted line break is not understood), each
-    file's first line is skipped as its header, the first file's header names the
-    columns and binds them by position, empty fields are null, and each column takes
-    the narrowest of int, bigint, double or string that fits all its values. Files
-    that order their columns differently therefore land in the wrong columns: this
-    reader shows what that naive job sees.
+    Every physical line is one record (a quoted line break is not understood), split by
+    Spark's own CSV parser with its default quoting. Each file's first line is skipped as
+    its header, the first file's header names the columns and binds them by position, and
+    each column takes the narrowest of int, bigint, double or string that fits all its
+    values. Files that order their columns differently therefore land in the wrong
+    columns: this reader shows what that naive job sees.
 
     Two small actions run on the cluster before the plan is returned, as schema
     inference does: one fetches the first header, one the inferred types.
@@ -309,10 +309,10 @@ def read_lines_positionally(lines: DataFrame) -> DataFrame:
     if not first:
         return lines.sparkSession.createDataFrame([], "value string")
     names = [n if n else f"_c{i}" for i, n in enumerate(first[0]["fields"])]
-    data = _fields(t.filter((F.col("line_no") != 1) & (F.col("text") != "")), "text", "fields")
-    cells = [F.try_element_at(F.col("fields"), F.lit(i + 1)) for i in range(len(names))]
-    values = data.select(*[F.when(c != "", c).alias(f"c{i}") for i, c in enumerate(cells)])
-    return infer_and_cast(values, names)
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    # Lines of blanks and control characters alone are no records to Spark's reader.
+    data = t.filter((F.col("line_no") != 1) & F.col("text").rlike(r"[^\x00-\x20]"))
+    return infer_and_cast(data.select(F.from_csv("text", schema).alias("r")).select("r.*"), names)
 
 
 def infer_and_cast(values: DataFrame, names: list[str] | None = None) -> DataFrame:

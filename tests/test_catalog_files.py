@@ -40,13 +40,24 @@ def test_delivery_merge_matches_python_model(spark, sf001):
         assert tuple(csv_model.norm(v) for v in got_latest[mid]) == tuple(csv_model.norm(v) for v in row)
 
 
-def test_positional_reader_keeps_every_nonblank_data_line(spark, sf001):
-    lines = read_table(spark, sf001, "catalog_lines")
-    df = catalog_csv.read_lines_positionally(lines)
-    cleaned = catalog_csv.clean_lines(lines)
-    expected = cleaned.filter((F.col("line_no") != 1) & (F.col("text") != "")).count()
-    assert df.count() == expected
-    assert len(df.columns) == 11
+def _texts(df):
+    return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+
+def test_positional_reader_equals_sparks_reader_on_the_same_files(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, "catalog_lines")
+    # Lines made up for the test: doubled quotes, a backslash, an open quote, blanks, too few and too many fields.
+    odd = ['1,"say ""hi"", now",5', '2,"a\\",b",6', '3,"open', "   ", "4", "5,a,b,c,d,e,f,g,h,i,j,k,l", '6,"",7']
+    name = lines.agg(F.max("file_name")).first()[0]
+    lines = lines.select("file_name", "line_no", "line").union(
+        spark.createDataFrame([(name, 10**6 + i, x) for i, x in enumerate(odd)], "file_name string, line_no long, line string")
+    )
+    for file_name, rows in lines.toPandas().sort_values("line_no").groupby("file_name"):
+        (tmp_path / file_name.replace("/", "_")).write_bytes("".join(x + "\n" for x in rows["line"]).encode())
+    want = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
+    got = catalog_csv.read_lines_positionally(lines)
+    assert got.columns == want.columns
+    assert _texts(got) == _texts(want)
 
 
 def test_analysis_job_equals_reports_over_parsed_rows(spark, sf001):
@@ -55,10 +66,10 @@ def test_analysis_job_equals_reports_over_parsed_rows(spark, sf001):
     result = catalog_files.catalogue_analysis_job(spark, lines, out)
     parsed = catalog_csv.parse_catalog_files(lines).select(*catalogue.CATALOGUE_COLUMNS)
     assert _rows(result) == _rows(catalogue.genre_volume(parsed))
-    for table in ["schema", "preview", "missing_value_profile", "cleaning_audit", "summary_statistics",
-                  "genre_ratings", "top_rated_movies", "yearly_rating_trend", "top_movies_per_genre",
-                  "timings", "records"]:
-        spark.read.parquet(f"{out}/{table}").count()
+    for table in ["missing_value_profile", "cleaning_audit", "summary_statistics", "genre_ratings",
+                  "top_rated_movies", "yearly_rating_trend", "top_movies_per_genre"]:
+        assert _rows(spark.read.parquet(f"{out}/{table}")) == _rows(getattr(catalogue, table)(parsed)), table
+    assert spark.read.parquet(f"{out}/records").filter("outcome = 'parsed'").count() == parsed.count()
     assert spark.read.parquet(f"{out}/preview").count() == 5
 
 

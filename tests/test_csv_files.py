@@ -58,3 +58,15 @@ def test_every_report_from_csv_files(spark):
     got = {r.genre: r.movie_count for r in volume.collect()}
     assert got == {"A": 59, "B": 59}
     assert spark.read.parquet(f"{out}/top_rated_movies").count() == 10
+
+
+def test_report_accepts_missing_numbers_and_columns(spark):
+    from cinemetric.plans import catalog_files
+    from cinemetric.session import new_run_dir
+
+    # Made-up rows: one year and one score are missing, and there is no column of countries.
+    text = "movie_id,title,year,rating_score,genres\n1,a,1994.0,8.5,A/B\n2,b,NA,7,A\n3,c,2001,NA,B\n4,d,2002,7,A\n"
+    for quoted in (True, False):
+        out = new_run_dir(spark, "test-csv-missing")
+        volume = catalog_files.catalogue_report_from_csv(spark, _write(text), out, quoted=quoted)
+        assert {r.genre: r.movie_count for r in volume.collect()} == {"A": 2, "B": 1}
