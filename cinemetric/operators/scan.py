@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+GROUP = "_group"
 
 
 def seq_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> Column:
@@ -43,11 +44,18 @@ def time_blocks(ts_col: str, block_size: int) -> Column:
     return F.floor(F.col(ts_col) / F.lit(block_size))
 
 
-def _on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = left[BLOCK] == right[BLOCK]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def _in_blocks(df: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """``df`` with its block and its keys as one struct.
+
+    Structs are equal when the same fields are null, so a plain join on them keeps rows without
+    a key, and needs no other partitioning than the window before it.
+    """
+    return df.withColumn(BLOCK, block).withColumn(GROUP, F.struct(*keys))
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    r, s = rows.alias("r"), summary.alias("s")
+    return r.join(s, (F.col(f"r.{GROUP}") == F.col(f"s.{GROUP}")) & (F.col(f"r.{BLOCK}") == F.col(f"s.{BLOCK}")), "left")
 
 
 def running_count(
@@ -57,24 +65,22 @@ def running_count(
 
     ``order_col`` must be unique within ``keys``.
     """
-    rows = df.withColumn(BLOCK, block)
-    local = Window.partitionBy(*keys, BLOCK).orderBy(order_col).rowsBetween(
+    rows = _in_blocks(df, keys, block)
+    local = Window.partitionBy(GROUP, BLOCK).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     rows = rows.withColumn("_local", F.count(F.lit(1)).over(local))
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(GROUP).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        df.withColumn(BLOCK, block)
-        .groupBy(*keys, BLOCK)
+        _in_blocks(df, keys, block)
+        .groupBy(GROUP, BLOCK)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_carry", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    c = carry.alias("c")
-    joined = rows.alias("r").join(c, _on(keys, rows.alias("r"), c), "left")
     cols = [F.col(f"r.{x}") for x in df.columns]
-    return joined.select(
-        *cols, (F.col("r._local") + F.coalesce(F.col("c._carry"), F.lit(0))).alias(out)
+    return _with_summary(rows, carry).select(
+        *cols, (F.col("r._local") + F.coalesce(F.col("s._carry"), F.lit(0))).alias(out)
     )
 
 
@@ -92,27 +98,25 @@ def neighbours(
     Columns are named ``prev_<c>`` and ``next_<c>``; they are null at the ends.
     """
     tracked = [order_col, *carry_cols]
-    rows = df.withColumn(BLOCK, block)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(order_col)
+    rows = _in_blocks(df, keys, block)
+    w = Window.partitionBy(GROUP, BLOCK).orderBy(order_col)
     for c in tracked:
         if prev:
             rows = rows.withColumn(f"_lp_{c}", F.lag(c).over(w))
         if nxt:
             rows = rows.withColumn(f"_ln_{c}", F.lead(c).over(w))
-    ends = df.withColumn(BLOCK, block).groupBy(*keys, BLOCK).agg(
+    ends = _in_blocks(df, keys, block).groupBy(GROUP, BLOCK).agg(
         F.min_by(F.struct(*tracked), F.col(order_col)).alias("_first"),
         F.max_by(F.struct(*tracked), F.col(order_col)).alias("_last"),
     )
-    wb = Window.partitionBy(*keys).orderBy(BLOCK)
+    wb = Window.partitionBy(GROUP).orderBy(BLOCK)
     ends = ends.select(
-        *keys,
+        GROUP,
         BLOCK,
         F.lag("_last").over(wb).alias("_prev_last"),
         F.lead("_first").over(wb).alias("_next_first"),
     )
-    e = ends.alias("e")
-    r = rows.alias("r")
-    joined = r.join(e, _on(keys, r, e), "left")
+    joined = _with_summary(rows, ends)
     out = [F.col(f"r.{x}") for x in df.columns]
     # A row is first (last) in its block when the in-block lag (lead) of the order column
     # is null; only then does the neighbour come from the adjacent block.
@@ -120,16 +124,15 @@ def neighbours(
         if prev:
             first_in_block = F.col(f"r._lp_{order_col}").isNull()
             out.append(
-                F.when(first_in_block, F.col(f"e._prev_last.{c}"))
+                F.when(first_in_block, F.col(f"s._prev_last.{c}"))
                 .otherwise(F.col(f"r._lp_{c}"))
                 .alias(f"prev_{c}")
             )
         if nxt:
             last_in_block = F.col(f"r._ln_{order_col}").isNull()
             out.append(
-                F.when(last_in_block, F.col(f"e._next_first.{c}"))
+                F.when(last_in_block, F.col(f"s._next_first.{c}"))
                 .otherwise(F.col(f"r._ln_{c}"))
                 .alias(f"next_{c}")
             )
     return joined.select(*out)
-

@@ -116,6 +116,33 @@ def explode_genres(raw: DataFrame) -> DataFrame:
     return explode_tags(clean, "genres", "genre")
 
 
+def genre_pair_affinity(raw: DataFrame, min_support: int = 20) -> DataFrame:
+    """Pairs of genres that at least ``min_support`` movies carry together, with lift and mean score.
+
+    Lift is how many times more movies carry both than would if genres were independent.
+    A movie carries the distinct genres of all its rows and has the mean score of its
+    rows, so repeated rows count once. Movies with their genres are written once, since
+    pairs, single genres and the total are all counted from them.
+    """
+    named = explode_genres(raw).filter(F.col("movie_id").isNotNull())
+    carried = named.filter(~F.col("genre").isin("", UNKNOWN)).select("movie_id", "genre").distinct()
+    scores = clean_catalog(raw).groupBy("movie_id").agg(F.avg("rating_score").alias("score"))
+    movies = carried.groupBy("movie_id").agg(F.array_sort(F.collect_list("genre")).alias("genres")).join(scores, "movie_id")
+    movies = save_table(movies, f"{new_run_dir(raw.sparkSession, 'genre-pairs')}/movies")
+    pairs = (
+        movies.select("score", "genres", F.posexplode("genres").alias("at", "genre_a"))
+        .select("score", "genre_a", F.explode(F.expr("slice(genres, at + 2, size(genres))")).alias("genre_b"))
+        .groupBy("genre_a", "genre_b")
+        .agg(F.count(F.lit(1)).alias("movie_count"), F.avg("score").alias("avg_rating"))
+        .filter(F.col("movie_count") >= min_support)
+    )
+    single = movies.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    everything = movies.select(F.count(F.lit(1))).scalar()
+    counted = pairs.join(single.toDF("genre_a", "n_a"), "genre_a").join(single.toDF("genre_b", "n_b"), "genre_b")
+    lift = F.col("movie_count") * everything / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counted.select("genre_a", "genre_b", "movie_count", lift.alias("lift"), "avg_rating")
+
+
 def genre_volume(raw: DataFrame) -> DataFrame:
     """Tag count and mean score for every genre, largest first."""
     return count_and_mean(explode_genres(raw), ["genre"]).orderBy(
@@ -364,3 +391,7 @@ def run_top_rated_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_top_movies_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_movies_per_country(_raw(spark, base_dir))
+
+
+def run_genre_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_pair_affinity(read_table(spark, base_dir, CATALOGUE))

@@ -8,7 +8,7 @@ argument defaults (see :mod:`cinemetric.operators.keyed_state`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.time import hour_start, minute_start
@@ -43,7 +43,7 @@ def kv_running_count(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_B
     visit counter, however hot, is numbered by many tasks.
     """
     incrs = kv.operations(log, kinds=(kv.INCR,)).select("seq", "key")
-    counted = running_count(incrs, ["key"], "seq", "running_count", seq_blocks(incrs, "seq", rows_per_block))
+    counted = running_count(incrs, ["key"], "seq", "running_count", seq_blocks(log, "seq", rows_per_block))
     return counted.select("seq", "key", "running_count")
 
 
@@ -124,7 +124,7 @@ def kv_key_history(log: DataFrame, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLO
     blocked neighbour scan, so a hot counter's long history is split over many tasks.
     """
     stores = replayed(log, rows_per_block).filter(F.col("stored")).select("key", "seq", F.col("held").alias("value"))
-    nxt = neighbours(stores, ["key"], "seq", [], seq_blocks(stores, "seq", rows_per_block), prev=False, nxt=True)
+    nxt = neighbours(stores, ["key"], "seq", [], seq_blocks(log, "seq", rows_per_block), prev=False, nxt=True)
     return nxt.select("key", "value", F.col("seq").alias("from_seq"), F.col("next_seq").alias("until_seq"))
 
 
@@ -148,15 +148,14 @@ def kv_request_rate(log: DataFrame) -> DataFrame:
 
 def kv_replica_load(log: DataFrame) -> DataFrame:
     """Operations per replica by kind, and the replica's share of all operations."""
-    ops = kv.dedup_log(log)
-    total = ops.select(F.count(F.lit(1))).scalar()
-    per = ops.groupBy("replica").agg(
+    per = kv.dedup_log(log).groupBy("replica").agg(
         F.count_if(F.col("op") == kv.INCR).alias("incr_count"),
         F.count_if(F.col("op") == kv.SET).alias("set_count"),
         F.count_if(F.col("op") == kv.GET).alias("get_count"),
         F.count(F.lit(1)).alias("total_count"),
     )
-    return per.withColumn("share", F.col("total_count") / total).orderBy("replica")
+    everyone = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # one row per replica
+    return per.withColumn("share", F.col("total_count") / F.sum("total_count").over(everyone)).orderBy("replica")
 
 
 def kv_arrival_lag_report(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.functions.time import HOUR_MS, floor_ms
+from cinemetric.functions.time import HOUR_MS, floor_ms, minute_start
+from cinemetric.operators.keyed_state import dedup_log
 from cinemetric.operators.metrics import (
     BYTES_PER_MIB,
     ROWS_PER_BLOCK,
@@ -31,6 +32,7 @@ from cinemetric.sources.tables import read_table
 CPU = "node_cpu_samples"
 MEMORY = "container_memory_samples"
 UP = "target_up_samples"
+LOG = "kv_ops_log"
 CPU_SERIES = ["instance", "job", "cpu", "mode"]
 MEMORY_SERIES = ["namespace", "pod", "container", "image"]
 UP_SERIES = ["job", "instance"]
@@ -127,9 +129,10 @@ def cpu_anomaly_flags(cpu: DataFrame, threshold: float = 3.5) -> DataFrame:
     deviation under normality). A value is flagged when it lies more than
     ``threshold`` spreads from the median. Where more than half of the values equal the
     median, the mean absolute deviation (scaled by 1.2533) is the spread. Medians are approximate (percentile_approx)
-    and computed per node by partial aggregation, so no node's values are gathered.
+    and computed per node by partial aggregation, so no node's values are gathered. CPU use
+    is written to the shared folder once, since each of these steps reads it.
     """
-    util = cpu_utilisation(cpu)
+    util = save_table(cpu_utilisation(cpu), f"{new_run_dir(cpu.sparkSession, 'cpu-anomaly')}/utilisation")
     med = util.groupBy("instance").agg(F.percentile_approx("cpu_utilisation", 0.5, 10000).alias("median"))
     dev = util.join(med, "instance").withColumn("absdev", F.abs(F.col("cpu_utilisation") - F.col("median")))
     mad = dev.groupBy("instance").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"), F.avg("absdev").alias("mean_dev"))
@@ -255,33 +258,44 @@ def target_uptime_ratio(up: DataFrame) -> DataFrame:
     )
 
 
+def condition_runs(times: DataFrame, series: list[str], sized_by: DataFrame, step_ms: int = STEP_MS) -> DataFrame:
+    """Maximal runs of consecutive evaluation times among the rows of ``times(*series, ts_ms)``.
+
+    Evaluation times are numbered in steps, and a series' rows in order (a blocked
+    running count). The difference of the two stays the same within a run and grows from
+    one run to the next. ``sized_by`` is a table whose times size the blocks.
+    """
+    rows = times.select(*series, "ts_ms")
+    rows = running_count(rows, series, "ts_ms", "n", seq_blocks(sized_by, "ts_ms", ROWS_PER_BLOCK))
+    run = F.floor(F.col("ts_ms") / F.lit(step_ms)) - F.col("n")
+    return (
+        rows.groupBy(*series, run.alias("run"))
+        .agg(
+            F.min("ts_ms").alias("start_ts_ms"),
+            F.max("ts_ms").alias("end_ts_ms"),
+            F.count(F.lit(1)).alias("evals"),
+        )
+        .drop("run")
+    )
+
+
 def target_down_episodes(up: DataFrame, step_ms: int = STEP_MS) -> DataFrame:
-    """Maximal runs of consecutive evaluation times at which a target was down.
+    """Maximal runs of consecutive evaluation times at which a target was down."""
+    return condition_runs(target_status(up).filter(F.col("up") == 0.0), UP_SERIES, up, step_ms)
 
-    A down time starts a run unless the previous down time is exactly one step
-    earlier, and ends one unless the next is one step later. Starts and ends are then
-    numbered per target in time order (a blocked running count), and the n-th start
-    pairs with the n-th end.
+
+def monitoring_alerts(cpu: DataFrame, up: DataFrame, busy: float = 60.0, hold_ms: int = 300_000) -> DataFrame:
+    """Alerts for nodes above ``busy`` percent CPU use and for targets down, without a break for ``hold_ms``.
+
+    An evaluation time without a value ends a run. One row per run that lasted long
+    enough, with the time it began, the time the alert fired and its last time.
     """
-    down = target_status(up).filter(F.col("up") == 0.0).select("job", "instance", "ts_ms")
-    blocks = seq_blocks(up, "ts_ms", ROWS_PER_BLOCK)
-    down = neighbours(down, UP_SERIES, "ts_ms", [], blocks, prev=True, nxt=True)
-    starts = down.filter(
-        F.col("prev_ts_ms").isNull() | (F.col("prev_ts_ms") != F.col("ts_ms") - F.lit(step_ms))
-    ).select("job", "instance", "ts_ms")
-    ends = down.filter(
-        F.col("next_ts_ms").isNull() | (F.col("next_ts_ms") != F.col("ts_ms") + F.lit(step_ms))
-    ).select("job", "instance", "ts_ms")
-    s = running_count(starts, UP_SERIES, "ts_ms", "n", blocks)
-    s = s.withColumnRenamed("ts_ms", "start_ts_ms")
-    e = running_count(ends, UP_SERIES, "ts_ms", "n", blocks)
-    e = e.withColumnRenamed("ts_ms", "end_ts_ms")
-    return s.join(e, [*UP_SERIES, "n"]).select(
-        "job",
-        "instance",
-        "start_ts_ms",
-        "end_ts_ms",
-        ((F.col("end_ts_ms") - F.col("start_ts_ms")) / F.lit(step_ms) + F.lit(1)).cast("long").alias("evals"),
+    high = cpu_utilisation(cpu).filter(F.col("cpu_utilisation") > F.lit(busy))
+    runs = condition_runs(high, ["instance"], cpu).withColumns({"alert": F.lit("cpu_high"), "job": F.lit("")})
+    runs = runs.unionByName(target_down_episodes(up).withColumn("alert", F.lit("target_down")))
+    fired = F.col("start_ts_ms") + F.lit(hold_ms)
+    return runs.filter(F.col("end_ts_ms") >= fired).select(
+        "alert", "job", "instance", "start_ts_ms", fired.alias("fired_ts_ms"), "end_ts_ms"
     )
 
 
@@ -306,6 +320,34 @@ def target_flap_report(up: DataFrame, min_changes: int = 2, step_ms: int = STEP_
     )
 
 
+# ---------------------------------------------------------------- autoscaling
+
+
+def autoscaling_review(log: DataFrame, cpu: DataFrame, target: float = 60.0, lowest: int = 1, highest: int = 4) -> DataFrame:
+    """Per UTC minute: operations, replicas that served them, mean CPU use, and the replicas the scaling rule asks for.
+
+    The rule wants so many replicas that each would run at ``target`` percent, within
+    ``lowest`` and ``highest``. Node CPU stands in for the service's own. A minute appears
+    if it has an operation or a CPU value.
+    """
+    served = (
+        dedup_log(log)
+        .groupBy(minute_start(F.col("ts")).alias("minute"), "replica")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("minute")
+        .agg(F.sum("n").alias("op_count"), F.count("replica").alias("replicas"))
+    )
+    use = (
+        cluster_cpu_utilisation(cpu)
+        .groupBy(F.timestamp_millis(floor_ms(F.col("ts_ms"), 60_000)).alias("minute"))
+        .agg(F.avg("cpu_utilisation").alias("cpu_utilisation"))
+    )
+    both = served.join(use, "minute", "full").fillna(0, ["op_count", "replicas"])
+    wanted = F.ceil(F.col("replicas") * F.col("cpu_utilisation") / F.lit(target))
+    bounded = F.least(F.greatest(wanted, F.lit(lowest)), F.lit(highest)).cast("int")
+    return both.withColumn("wanted_replicas", F.when(F.col("cpu_utilisation").isNotNull(), bounded)).orderBy("minute")
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -433,3 +475,15 @@ def run_monitoring_dashboard_job(spark: SparkSession, base_dir: str) -> DataFram
         read_table(spark, base_dir, UP),
         new_run_dir(spark, "monitoring-dashboard"),
     )
+
+
+def run_monitoring_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the alert table and return it."""
+    alerts = monitoring_alerts(read_table(spark, base_dir, CPU), read_table(spark, base_dir, UP))
+    return save_table(alerts, f"{new_run_dir(spark, 'monitoring-alerts')}/alerts")
+
+
+def run_autoscaling_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the minute-by-minute review and return it."""
+    review = autoscaling_review(read_table(spark, base_dir, LOG), read_table(spark, base_dir, CPU))
+    return save_table(review, f"{new_run_dir(spark, 'autoscaling-review')}/minutes")

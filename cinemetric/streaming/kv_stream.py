@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.functions.time import hour_start
 from cinemetric.operators import keyed_state as kv
-from cinemetric.session import new_run_dir
+from cinemetric.session import new_run_dir, save_table
 from cinemetric.streaming.runner import (
-    batch_folder_writer,
+    BATCH_ID,
+    FOLD_EVERY,
+    changed_rows_writer,
+    current_rows,
     latest_per_key,
-    read_batches,
+    rows_since_fold,
     run_until_caught_up,
 )
 
@@ -67,8 +71,8 @@ def live_request_rate(log: DataFrame, late: str = LATE) -> DataFrame:
 
 
 def _run(spark, stream: DataFrame, out_dir: str, checkpoint: str, schema: str, keys) -> DataFrame:
-    run_until_caught_up(stream, batch_folder_writer(out_dir), checkpoint, "update")
-    return latest_per_key(read_batches(spark, out_dir, schema), keys)
+    run_until_caught_up(stream, changed_rows_writer(out_dir, schema, keys), checkpoint, "update")
+    return current_rows(spark, out_dir, schema, keys)
 
 
 def run_live_counter(
@@ -102,6 +106,65 @@ def run_live_request_rate(
     return _run(spark, stream, f"{work_dir}/out", f"{work_dir}/checkpoint", schema, ["minute", "op"])
 
 
+HOURS_SCHEMA = "hour timestamp, get_count bigint, hit_count bigint"
+OPEN_SCHEMA = "key string, op string, hour timestamp, seq bigint"
+
+
+def hit_ratio_writer(out_dir: str, fold_every: int = FOLD_EVERY):
+    """A ``foreachBatch`` function that counts GETs, and those that found a value, per UTC hour.
+
+    A GET finds a value when its key has a write with a lower seq. ``open`` keeps each
+    key's first write and the GETs without one: a write that arrives late turns those after
+    it into hits. ``hours`` receives the hours whose counts changed.
+    """
+    put_hours = changed_rows_writer(f"{out_dir}/hours", HOURS_SCHEMA, ["hour"], fold_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, is_get = batch.sparkSession, F.col("op") == kv.GET
+        new = save_table(
+            batch.select("key", "op", hour_start(F.col("ts")).alias("hour"), "seq"), f"{out_dir}/operations/{BATCH_ID}={batch_id}"
+        )
+        earlier = rows_since_fold(spark, f"{out_dir}/open", OPEN_SCHEMA, batch_id, fold_every).drop(BATCH_ID)
+        rows = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+        first = rows.filter(~is_get).groupBy("key").agg(
+            F.min("seq").alias("first"), F.min(F.when(~F.col("new"), F.col("seq"))).alias("known")
+        )
+        hit = F.coalesce(F.col("first") < F.col("seq"), F.lit(False))
+        counted = ~F.col("new") & F.coalesce(F.col("known") < F.col("seq"), F.lit(False))
+        gets = rows.filter(is_get).join(first, "key", "left").filter(~counted).withColumn("hit", hit)
+        gets = save_table(gets, f"{out_dir}/gets/{BATCH_ID}={batch_id}")
+
+        whole = batch_id % fold_every == 0
+        misses = gets.filter(~F.col("hit") & (F.col("new") | F.lit(whole)))
+        writes = first.filter(F.lit(whole) | F.col("known").isNull() | (F.col("first") < F.col("known")))
+        writes = writes.select("key", F.lit(kv.SET).alias("op"), F.lit(None).cast("timestamp").alias("hour"), F.col("first").alias("seq"))
+        misses.select("key", "op", "hour", "seq").unionByName(writes).write.mode("overwrite").parquet(f"{out_dir}/open/{BATCH_ID}={batch_id}")
+
+        change = gets.groupBy("hour").agg(F.count_if("new").alias("more_gets"), F.count_if("hit").alias("more_hits"))
+        change = change.filter((F.col("more_gets") > 0) | (F.col("more_hits") > 0))
+        hours = latest_per_key(rows_since_fold(spark, f"{out_dir}/hours", HOURS_SCHEMA, batch_id, fold_every), ["hour"])
+        put_hours(
+            change.join(hours, "hour", "left").select(
+                "hour",
+                (F.coalesce("get_count", F.lit(0)) + F.col("more_gets")).alias("get_count"),
+                (F.coalesce("hit_count", F.lit(0)) + F.col("more_hits")).alias("hit_count"),
+            ),
+            batch_id,
+        )
+
+    return write
+
+
+def run_live_hit_ratio(
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1, fold_every: int = FOLD_EVERY
+) -> DataFrame:
+    """Run (or resume) the hourly share of GETs that found a value; return it for every hour with a GET."""
+    stream = stream_operations(read_log_stream(spark, source_dir, files, files_per_batch))
+    run_until_caught_up(stream, hit_ratio_writer(f"{work_dir}/out", fold_every), f"{work_dir}/checkpoint", "append")
+    hours = current_rows(spark, f"{work_dir}/out/hours", HOURS_SCHEMA, ["hour"], fold_every)
+    return hours.withColumn("hit_ratio", F.col("hit_count") / F.col("get_count"))
+
+
 # ---------------------------------------------------------------- table runners
 
 LOG_FILE = "kv_ops_log.parquet"
@@ -125,3 +188,8 @@ def table_kv_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_live_kv_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the per-minute request rate; return the final counts."""
     return run_live_request_rate(spark, base_dir, new_run_dir(spark, "live-kv-rate"), LOG_FILE)
+
+
+def table_live_kv_hit_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log table through the hourly GET hit ratio; return the final hours."""
+    return run_live_hit_ratio(spark, base_dir, new_run_dir(spark, "live-kv-hits"), LOG_FILE)

@@ -156,10 +156,9 @@ def run_live_target_status(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
     stream = live_target_status(read_stream(spark, UP_SCHEMA, source_dir, files, files_per_batch))
-    out = f"{work_dir}/out"
-    run_until_caught_up(stream, batch_folder_writer(out), f"{work_dir}/checkpoint", "update")
-    changes = read_batches(spark, out, "job string, instance string, ts_ms bigint, up double")
-    return latest_per_key(changes, ["job", "instance"])
+    out, schema, keys = f"{work_dir}/out", "job string, instance string, ts_ms bigint, up double", ["job", "instance"]
+    run_until_caught_up(stream, changed_rows_writer(out, schema, keys), f"{work_dir}/checkpoint", "update")
+    return current_rows(spark, out, schema, keys)
 
 
 # ---------------------------------------------------------------- table runners

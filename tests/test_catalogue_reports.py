@@ -27,6 +27,7 @@ REPORTS = [
     "top_movies_per_country",
     "duplicate_movie_report",
     "genre_score_histogram",
+    "genre_pair_affinity",
 ]
 
 

@@ -26,6 +26,7 @@ RUNS = [
     ("live_kv_latest", kv_stream.run_live_latest),
     ("kv_state_stream_job", kv_stream.run_live_state),
     ("live_kv_request_rate", kv_stream.run_live_request_rate),
+    ("live_kv_hit_ratio", kv_stream.run_live_hit_ratio),
 ]
 
 
@@ -77,3 +78,19 @@ def test_operations_received_ten_hours_late_count_and_copies_do_not(spark):
         state = {r.key: (r.incr_count, r.latest_value) for r in kv_stream.run_live_state(spark, src, work).collect()}
     assert state["k"][0] == 2
     assert state["s"][1] == "5"
+
+
+def test_late_write_turns_earlier_misses_into_hits_across_folds(spark):
+    """Made-up log: a GET misses until the write before it arrives, some micro-batches later."""
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2)
+    log = [(5, "GET", "k"), (2, "GET", "k"), (7, "SET", "k"), (8, "GET", "k"), (3, "INCR", "k"), (9, "GET", "other")]
+    src, work = tempfile.mkdtemp(prefix="hits-src-"), tempfile.mkdtemp(prefix="hits-work-")
+    seen = []
+    for i, (seq, op, key) in enumerate(log):
+        row = spark.createDataFrame([(seq, t, t, "r", op, key, None)], kv_stream.LOG_SCHEMA)
+        pq.write_table(row.toArrow(), os.path.join(src, f"part-{i}.parquet"))
+        hours = kv_stream.run_live_hit_ratio(spark, src, work, fold_every=2).collect()
+        seen.append([(r.get_count, r.hit_count) for r in hours])
+    assert seen == [[(1, 0)], [(2, 0)], [(2, 0)], [(3, 1)], [(3, 2)], [(4, 2)]]

@@ -24,6 +24,8 @@ REPORTS = [
     "target_uptime_ratio",
     "target_down_episodes",
     "target_flap_report",
+    "monitoring_alert_job",
+    "autoscaling_review_job",
 ]
 
 
