@@ -66,7 +66,8 @@ def test_running_count_windows_by_key_and_block(spark, sf001):
     import re
 
     text = plan_text(kv.run_kv_running_count(spark, sf001))
-    assert re.search(r"AS _local#\d+L?\], \[key#\d+, _block#\d+L?\]", text), text
+    assert re.search(r"AS _local#\d+L?\], \[_group#\d+, _block#\d+L?\]", text), text
+    assert re.search(r"struct\(key, key#\d+\) AS _group#\d+", text), text
     row_windows = [line for line in text.splitlines() if "windowspecdefinition" in line and "count(1)" in line]
     assert row_windows and all("_block#" in line for line in row_windows)
 
@@ -79,3 +80,20 @@ def test_replay_windows_by_key_and_block(spark, sf001):
     text = plan_text(kv.kv_incr_errors(read_table(spark, sf001, "kv_ops_log")))
     partitions = re.findall(r"\], \[([^\]]*)\], \[seq#", text)
     assert partitions and all("_block#" in p for p in partitions), partitions
+
+
+def test_joining_the_block_summary_does_not_shuffle_the_rows_again(spark, sf001):
+    """Without broadcasts, the join takes both sides as their windows left them."""
+    import re
+
+    from cinemetric.operators.scan import neighbours, time_blocks
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 3 as k", "id as t")
+        text = plan_text(neighbours(rows, ["k"], "t", [], time_blocks("t", 10)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One for the rows; for the summary one to build it, one to order it by key and one to join it.
+    assert len(re.findall(r"Arguments: hashpartitioning", text)) <= 4, text
+    assert "SortMergeJoin" in text
