@@ -27,7 +27,7 @@ from cinemetric.operators.metrics import (
     with_empty_labels,
 )
 from cinemetric.session import new_run_dir
-from cinemetric.streaming.runner import batch_folder_writer, latest_per_key, read_batches, run_until_caught_up
+from cinemetric.streaming.runner import batch_folder_writer, changed_rows_writer, current_rows, read_batches, run_until_caught_up
 
 CPU_SCHEMA = "instance string, job string, cpu string, mode string, ts_ms bigint, value double"
 MEMORY_SCHEMA = "namespace string, pod string, container string, image string, ts_ms bigint, value double"
