@@ -3,8 +3,9 @@
 Any stretch of ``span`` bytes has one anchor: its short substring with the smallest hash.
 Equal stretches have equal anchors, so only text around anchors that occur twice can
 repeat, and all of it that may match is brought to one place by the anchor's hash. There,
-shards of such text get a suffix array by repeated doubling of sorted groups, common
-prefixes by Kasai's rule, and later shards look their text up in earlier ones by binary search.
+shards of such text get a suffix array by repeated doubling of sorted groups, and common
+prefixes by Kasai's rule. The text around a frequent anchor is dealt out to many shards; what
+each of them holds once is then sorted and compared across shards.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.batches import by_text_size, lists, run_bounds, whole_runs
@@ -21,7 +22,7 @@ from cinemetric.sources.tables import read_table
 
 GRAM = 32  # bytes of an anchor
 SPAN = 100
-SHARD = 8192  # stretches of text that share a suffix array
+SHARD = 8192  # most stretches around one anchor that share a suffix array
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 
 
@@ -150,13 +151,14 @@ def repeated_in_shard(stretches: list[bytes], ages: np.ndarray, span: int) -> tu
     return text, flags, sorted_starts, age
 
 
-def keys_at(text: np.ndarray, positions: np.ndarray, span: int) -> np.ndarray:
-    """The ``span`` bytes at each position, as fixed-length strings."""
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, span)[positions]).view(f"S{span}")[:, 0]
+def repeated_runs(
+    hashes: np.ndarray, docs: np.ndarray, firsts: np.ndarray, stretches: list[bytes], span: int, spread: np.ndarray | None = None, once: list | None = None
+) -> Iterator[tuple[int, int, int]]:
+    """``(row, start, stop)`` of bytes that repeat older ones; rows are sorted by hash and then by age.
 
-
-def repeated_runs(hashes: np.ndarray, docs: np.ndarray, firsts: np.ndarray, stretches: list[bytes], span: int) -> Iterator[tuple[int, int, int]]:
-    """``(row, start, stop)`` of bytes that repeat older ones; rows are sorted by hash and then by age."""
+    ``spread`` marks rows whose anchor has more text elsewhere. Their starts that repeat nothing here are
+    added to ``once``, as a joined text with arrays of positions in it, rows, and offsets in the row.
+    """
     seen: set[tuple[int, bytes]] = set()
     kept = []
     for row, key in enumerate(zip(hashes.tolist(), stretches)):
@@ -167,25 +169,29 @@ def repeated_runs(hashes: np.ndarray, docs: np.ndarray, firsts: np.ndarray, stre
             kept.append(row)
     rows = np.array(kept, np.int64)
     bounds = run_bounds(hashes[rows])
-    several = np.repeat(np.diff(bounds) > 1, np.diff(bounds))  # text alone with its anchor repeats nothing
-    rows = rows[several]
+    needed = np.repeat(np.diff(bounds) > 1, np.diff(bounds))  # text alone with its anchor repeats nothing
+    if spread is not None:
+        needed |= spread[rows]
+    rows = rows[needed]
+    bounds = run_bounds(hashes[rows])
     ages = (np.unique(docs, return_inverse=True)[1].astype(np.int64) << 32) + firsts
-    earlier: list[np.ndarray] = []
-    for lo in range(0, len(rows), SHARD):
-        own = rows[lo : lo + SHARD]
+    lo = 0
+    while lo < len(rows):  # about SHARD rows at a time, without splitting those of one hash
+        last = int(np.searchsorted(bounds, lo + SHARD, side="right")) - 1
+        hi = int(bounds[last] if bounds[last] > lo else bounds[last + 1])
+        own, lo = rows[lo:hi], hi
         text, flags, oldest, _ = repeated_in_shard([stretches[r] for r in own], ages[own], span)
-        if len(rows) > SHARD:
-            keys = keys_at(text, oldest, span)
-            for others in earlier:
-                at = np.minimum(np.searchsorted(others, keys), len(others) - 1)
-                flags[oldest[others[at] == keys]] = True
-            earlier.append(np.sort(keys))
+        sizes = np.array([len(stretches[r]) for r in own])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        if spread is not None and spread[own].any():
+            owner = np.searchsorted(starts, oldest, side="right") - 1
+            chosen = spread[own[owner]]
+            oldest, owner = oldest[chosen], owner[chosen]
+            once.append((text, oldest, own[owner], oldest - starts[owner]))
         marked = np.flatnonzero(flags)
         if not len(marked):
             continue
         begins = np.concatenate([[0], np.flatnonzero(np.diff(marked) > 1) + 1])
-        sizes = np.array([len(stretches[r]) for r in own])
-        starts = np.cumsum(sizes + 1) - sizes - 1
         for a, b in zip(marked[begins].tolist(), marked[np.append(begins[1:], len(marked)) - 1].tolist()):
             k = int(np.searchsorted(starts, a, side="right")) - 1
             yield int(own[k]), a - int(starts[k]), b - int(starts[k]) + span
@@ -201,16 +207,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
-    """``(doc_id, n_bytes, spans, kept)``: each text's UTF-8 bytes without those that repeat.
+def stretches_by_anchor(texts: DataFrame, span: int, shard: int) -> DataFrame:
+    """Text around repeated anchors, ``(code, spread, doc_id, first, stop, stretch)``.
 
-    A byte is removed if it lies in ``span`` bytes that also start earlier: in a document with a smaller
-    id, or before in the same one. Matches never cross documents and are judged on the whole input.
-    ``spans`` lists the removed runs, ``kept`` the other bytes joined. A null text counts as empty.
-    Rows that repeat an id count as one document, and each is returned; rows without an id are compared
-    with nothing and kept whole. Further columns are ignored.
+    Rows with one ``code`` are to be compared in one place. If an anchor has more than ``shard`` stretches, they are
+    dealt out to several codes and marked as ``spread``. Rows with a ``stop`` are known to repeat older text.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text", 1 << 18):
@@ -227,12 +229,15 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
             )
 
     found = texts.mapInArrow(find_anchors, "code bigint, doc_id bigint, places array<bigint>")
-    found.createOrReplaceTempView("repeated_text_anchors")
-    twice = docs.sparkSession.sql(
-        """select doc_id, collect_list(struct(code, places)) as anchors from (
-             select *, size(places) > 1 or lag(code) over same is not null or lead(code) over same is not null as repeats
-             from repeated_text_anchors window same as (partition by code order by doc_id))
-           where repeats group by doc_id"""
+    same, count = Window.partitionBy("code").orderBy("doc_id"), F.sum(F.size("places"))
+    counted = found.select(
+        "*",
+        count.over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+        (count.over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.size("places")).alias("before"),
+    )
+    twice = (
+        counted.where("total > 1").withColumn("before", F.when(F.col("total") > shard, F.col("before")))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("code", "before", "places")).alias("anchors"))
     )
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +248,8 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
             rows = []
             for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("anchors")):
                 parts, known = own.values, []
-                for place, code in sorted((p, c) for c, places in zip(parts.field("code").to_pylist(), parts.field("places").to_pylist()) for p in places):
+                around = zip(*(parts.field(c).to_pylist() for c in ("code", "before", "places")))
+                for place, code, part in sorted((p, c, 0 if before is None else 1 + (before + k) // shard) for c, before, places in around for k, p in enumerate(places)):
                     first = place >> 8
                     text = (value or b"")[first : first + (place & 255) + span]
                     older = passed.get((code, text))
@@ -256,32 +262,58 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
                     if older is None:
                         passed[code, text] = (doc_id, first)
                         held += len(text) + 200
-                    rows.append((code, doc_id, first, 0, text))
-                rows += [((doc_id * FACTORS[0] + first) % (1 << 62), doc_id, first, stop, None) for first, stop in merged(known)]
+                    rows.append(((code + part * FACTORS[1] + (1 << 63)) % (1 << 64) - (1 << 63), part > 0, doc_id, first, 0, text))
+                rows += [((doc_id * FACTORS[0] + first) % (1 << 62), False, doc_id, first, stop, None) for first, stop in merged(known)]
             if rows:
-                code, doc, first, stop, text = zip(*rows)
+                code, spread, doc, first, stop, text = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(code, pa.int64()), pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(stop, pa.int64()), pa.array(text, pa.binary())],
-                    ["code", "doc_id", "first", "stop", "stretch"],
+                    [pa.array(code, pa.int64()), pa.array(spread), pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(stop, pa.int64()), pa.array(text, pa.binary())],
+                    ["code", "spread", "doc_id", "first", "stop", "stretch"],
                 )
 
-    brought = texts.join(twice, "doc_id").mapInArrow(stretches, "code bigint, doc_id bigint, first bigint, stop bigint, stretch binary")
+    return texts.join(twice, "doc_id").mapInArrow(stretches, "code bigint, spread boolean, doc_id bigint, first bigint, stop bigint, stretch binary")
+
+
+def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD) -> DataFrame:
+    """``(doc_id, n_bytes, spans, kept)``: each text's UTF-8 bytes without those that repeat.
+
+    A byte is removed if it lies in ``span`` bytes that also start earlier: in a document with a smaller
+    id, or before in the same one. Matches never cross documents and are judged on the whole input.
+    ``spans`` lists the removed runs, ``kept`` the other bytes joined. A null text counts as empty.
+    Rows that repeat an id count as one document, and each is returned; rows without an id are compared
+    with nothing and kept whole. Further columns are ignored.
+    """
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs that repeat, and with their text in ``bytes`` the starts that other shards may repeat."""
+        names = ["doc_id", "start", "stop", "bytes"]
         for table in whole_runs(batches, "code", SHARD):
-            code, doc, first, stop = (table[c].to_numpy() for c in ("code", "doc_id", "first", "stop"))
+            code, spread, doc, first, stop = (table[c].to_numpy() for c in ("code", "spread", "doc_id", "first", "stop"))
             done = stop > 0
             text = table["stretch"].filter(pa.array(~done)).to_pylist()
-            own = np.flatnonzero(~done)
-            runs = [(own[row], first[own[row]] + a, first[own[row]] + b) for row, a, b in repeated_runs(code[own], doc[own], first[own], text, span)]
+            own, once = np.flatnonzero(~done), []
+            runs = [(own[row], first[own[row]] + a, first[own[row]] + b) for row, a, b in repeated_runs(code[own], doc[own], first[own], text, span, spread[own], once)]
             rows, begins, stops = (np.array(c, np.int64) for c in zip(*runs)) if runs else (np.zeros(0, np.int64),) * 3
+            starts = np.concatenate([first[done], begins])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([doc[done], doc[rows]])), pa.array(np.concatenate([first[done], begins])), pa.array(np.concatenate([stop[done], stops]))],
-                ["doc_id", "start", "stop"],
+                [pa.array(np.concatenate([doc[done], doc[rows]])), pa.array(starts), pa.array(np.concatenate([stop[done], stops])), pa.nulls(len(starts), pa.binary())], names
             )
-
+            for joined, places, rows, offsets in once:
+                windows = np.lib.stride_tricks.sliding_window_view(joined, span)
+                for lo in range(0, len(places), 1 << 16):
+                    part = slice(lo, lo + (1 << 16))
+                    text = pa.FixedSizeBinaryArray.from_buffers(pa.binary(span), len(places[part]), [None, pa.py_buffer(windows[places[part]].tobytes())])
+                    at = own[rows[part]]
+                    start = first[at] + offsets[part]
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(start), pa.array(start + span), text.cast(pa.binary())], names)
+
+    brought = stretches_by_anchor(texts, span, shard)
+    compared = brought.repartition("code").sortWithinPartitions("code", "doc_id", "first").mapInArrow(compare, "doc_id bigint, start bigint, stop bigint, bytes binary")
+    # Runs that are known to repeat are groups of their own here.
+    equal = Window.partitionBy("bytes", F.when(F.col("bytes").isNull(), F.xxhash64("doc_id", "start"))).orderBy("doc_id", "start")
     removed = (
-        brought.repartition("code").sortWithinPartitions("code", "doc_id", "first").mapInArrow(compare, "doc_id bigint, start bigint, stop bigint")
+        compared.withColumn("turn", F.rank().over(equal)).where("bytes is null or turn > 1")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     )
 

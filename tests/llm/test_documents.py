@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from cinemetric.llm.packing import evolve, pack_documents
-from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs
+from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs, stretches_by_anchor
 from cinemetric.llm.similar_documents import group_similar
 
 SCHEMA = "doc_id long, text string, name string, size long"
@@ -48,8 +48,8 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_text_matches_a_scan_of_all_stretches(spark):
-    rows = made_up(2)
+def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
+    """What a scan of all stretches keeps of each text."""
     seen, want = set(), {}
     for i, text, *_ in rows:
         raw = (text or "").encode()
@@ -59,10 +59,35 @@ def test_repeated_text_matches_a_scan_of_all_stretches(spark):
                 gone[s : s + 100] = True
             seen.add(raw[s : s + 100])
         want[i] = bytes(b for b, g in zip(raw, gone) if not g)
+    return want
+
+
+def test_repeated_text_matches_a_scan_of_all_stretches(spark):
+    rows = made_up(2)
+    want = without_repeats(rows)
     got = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == want and sum(map(len, want.values())) < sum(len((t or "").encode()) for _, t, *_ in rows)
 
 
+def test_text_around_a_frequent_line_is_dealt_out(spark):
+    """Made-up texts share a line of 80 bytes; some also share more text around it."""
+    rng = random.Random(4)
+    line = "".join(rng.choices("abcdefgh ", k=80))
+    ends = ["".join(rng.choices("stuvwxyz ", k=90)) for _ in range(160)]
+    rows = [(i, rng.choice(ends) + line + rng.choice(ends), "", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    shares = stretches_by_anchor(docs.select("doc_id", "text"), 100, 8).where("stop = 0").groupBy("code").count()
+    assert shares.agg({"count": "max"}).first()[0] <= 8
+    want = without_repeats(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # shards stay in different tasks
+    try:
+        got = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(docs, shard=8).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == want
+    assert sum(map(len, want.values())) < sum(len(t) for _, t, *_ in rows)
+
+
 def test_packing_places_every_token_once(spark):
     rows = made_up(3)
     placed = pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=64).collect()
