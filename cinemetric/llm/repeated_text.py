@@ -156,17 +156,18 @@ def repeated_runs(
 ) -> Iterator[tuple[int, int, int]]:
     """``(row, start, stop)`` of bytes that repeat older ones; rows are sorted by hash and then by age.
 
+    Rows of the same document and first byte are one place, which does not repeat itself.
     ``spread`` marks rows whose anchor has more text elsewhere. Their starts that repeat nothing here are
     added to ``once``, as a joined text with arrays of positions in it, rows, and offsets in the row.
     """
-    seen: set[tuple[int, bytes]] = set()
+    seen: dict[tuple[int, bytes], tuple[int, int]] = {}
     kept = []
-    for row, key in enumerate(zip(hashes.tolist(), stretches)):
-        if key in seen:
-            yield row, 0, len(stretches[row])
-        else:
-            seen.add(key)
+    for row, (key, place) in enumerate(zip(zip(hashes.tolist(), stretches), zip(docs.tolist(), firsts.tolist()))):
+        if key not in seen:
+            seen[key] = place
             kept.append(row)
+        elif seen[key] != place:
+            yield row, 0, len(stretches[row])
     rows = np.array(kept, np.int64)
     bounds = run_bounds(hashes[rows])
     needed = np.repeat(np.diff(bounds) > 1, np.diff(bounds))  # text alone with its anchor repeats nothing
@@ -208,10 +209,11 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def stretches_by_anchor(texts: DataFrame, span: int, shard: int) -> DataFrame:
-    """Text around repeated anchors, ``(code, spread, doc_id, first, stop, stretch)``.
+    """Text around repeated anchors of ``texts(doc_id, version, text)``, as ``(code, spread, doc_id, version, first, stop, stretch)``.
 
     Rows with one ``code`` are to be compared in one place. If an anchor has more than ``shard`` stretches, they are
     dealt out to several codes and marked as ``spread``. Rows with a ``stop`` are known to repeat older text.
+    ``version`` tells texts with one id apart, and is 0 if the id has one row.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,49 +231,61 @@ def stretches_by_anchor(texts: DataFrame, span: int, shard: int) -> DataFrame:
             )
 
     found = texts.mapInArrow(find_anchors, "code bigint, doc_id bigint, places array<bigint>")
-    same, count = Window.partitionBy("code").orderBy("doc_id"), F.sum(F.size("places"))
+    same, count = Window.partitionBy("code").orderBy("doc_id", "places"), F.sum(F.size("places"))
     counted = found.select(
         "*",
         count.over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
         (count.over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.size("places")).alias("before"),
+        (F.lag("doc_id").over(same).eqNullSafe(F.col("doc_id")) & F.lag("places").over(same).eqNullSafe(F.col("places"))).alias("copy"),
     )
     twice = (
-        counted.where("total > 1").withColumn("before", F.when(F.col("total") > shard, F.col("before")))
+        counted.where("total > 1 and not copy").withColumn("before", F.when(F.col("total") > shard, F.col("before")))
         .groupBy("doc_id").agg(F.collect_list(F.struct("code", "before", "places")).alias("anchors"))
+        .join(texts.groupBy("doc_id").agg((F.count("*") > 1).alias("several")), "doc_id")
     )
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text that each repeated anchor stands for; what this task has passed on before is marked at once."""
-        passed: dict[tuple[int, bytes], tuple[int, int]] = {}
+        passed: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+        read: set[tuple[int, int]] = set()  # copies of a row are passed on once
         held = 0
         for batch in by_text_size(batches, "text"):
             rows = []
-            for doc_id, value, own in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("anchors")):
+            ids = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "several")))
+            for (doc_id, version, several), value, own in zip(ids, batch.column("text").cast(pa.binary()).to_pylist(), batch.column("anchors")):
+                if (doc_id, version) in read:
+                    continue
+                read.add((doc_id, version))
+                held += 200
+                version = version if several else 0
                 parts, known = own.values, []
                 around = zip(*(parts.field(c).to_pylist() for c in ("code", "before", "places")))
-                for place, code, part in sorted((p, c, 0 if before is None else 1 + (before + k) // shard) for c, before, places in around for k, p in enumerate(places)):
+                for place, code, part in sorted({(p, c, 0 if before is None else 1 + (before + k) // shard) for c, before, places in around for k, p in enumerate(places)}):
                     first = place >> 8
                     text = (value or b"")[first : first + (place & 255) + span]
+                    if len(text) < span:  # the place is one of another text with this id
+                        continue
                     older = passed.get((code, text))
-                    if older is not None and older < (doc_id, first):
+                    if older is not None and older < (doc_id, version, first):
                         known.append((first, first + len(text)))
                         continue
                     if held > 1 << 25:
                         passed.clear()
+                        read.clear()
                         held = 0
                     if older is None:
-                        passed[code, text] = (doc_id, first)
+                        passed[code, text] = (doc_id, version, first)
                         held += len(text) + 200
-                    rows.append(((code + part * FACTORS[1] + (1 << 63)) % (1 << 64) - (1 << 63), part > 0, doc_id, first, 0, text))
-                rows += [((doc_id * FACTORS[0] + first) % (1 << 62), False, doc_id, first, stop, None) for first, stop in merged(known)]
+                    rows.append(((code + part * FACTORS[1] + (1 << 63)) % (1 << 64) - (1 << 63), part > 0, doc_id, version, first, 0, text))
+                rows += [((doc_id * FACTORS[0] + first) % (1 << 62), False, doc_id, version, first, stop, None) for first, stop in merged(known)]
             if rows:
-                code, spread, doc, first, stop, text = zip(*rows)
+                code, spread, doc, version, first, stop, text = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(code, pa.int64()), pa.array(spread), pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(stop, pa.int64()), pa.array(text, pa.binary())],
-                    ["code", "spread", "doc_id", "first", "stop", "stretch"],
+                    [pa.array(code, pa.int64()), pa.array(spread), *(pa.array(c, pa.int64()) for c in (doc, version, first, stop)), pa.array(text, pa.binary())],
+                    ["code", "spread", "doc_id", "version", "first", "stop", "stretch"],
                 )
 
-    return texts.join(twice, "doc_id").mapInArrow(stretches, "code bigint, spread boolean, doc_id bigint, first bigint, stop bigint, stretch binary")
+    return texts.join(twice, "doc_id").mapInArrow(stretches, "code bigint, spread boolean, doc_id bigint, version bigint, first bigint, stop bigint, stretch binary")
 
 
 def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD) -> DataFrame:
@@ -280,25 +294,26 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD)
     A byte is removed if it lies in ``span`` bytes that also start earlier: in a document with a smaller
     id, or before in the same one. Matches never cross documents and are judged on the whole input.
     ``spans`` lists the removed runs, ``kept`` the other bytes joined. A null text counts as empty.
-    Rows that repeat an id count as one document, and each is returned; rows without an id are compared
-    with nothing and kept whole. Further columns are ignored.
+    Equal rows count as one document, and each is returned; different texts with one id are documents of their
+    own, in a fixed order. Rows without an id are compared with nothing and kept whole. Further columns are ignored.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs that repeat, and with their text in ``bytes`` the starts that other shards may repeat."""
-        names = ["doc_id", "start", "stop", "bytes"]
+        names = ["doc_id", "version", "start", "stop", "bytes"]
         for table in whole_runs(batches, "code", SHARD):
-            code, spread, doc, first, stop = (table[c].to_numpy() for c in ("code", "spread", "doc_id", "first", "stop"))
+            code, spread, doc, version, first, stop = (table[c].to_numpy() for c in ("code", "spread", "doc_id", "version", "first", "stop"))
+            order = np.lexsort((version, doc))
+            turn = np.zeros(len(doc), np.int64)
+            turn[order[1:]] = np.cumsum((np.diff(doc[order]) != 0) | (np.diff(version[order]) != 0))
             done = stop > 0
             text = table["stretch"].filter(pa.array(~done)).to_pylist()
             own, once = np.flatnonzero(~done), []
-            runs = [(own[row], first[own[row]] + a, first[own[row]] + b) for row, a, b in repeated_runs(code[own], doc[own], first[own], text, span, spread[own], once)]
+            runs = [(own[row], first[own[row]] + a, first[own[row]] + b) for row, a, b in repeated_runs(code[own], turn[own], first[own], text, span, spread[own], once)]
             rows, begins, stops = (np.array(c, np.int64) for c in zip(*runs)) if runs else (np.zeros(0, np.int64),) * 3
-            starts = np.concatenate([first[done], begins])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([doc[done], doc[rows]])), pa.array(starts), pa.array(np.concatenate([stop[done], stops])), pa.nulls(len(starts), pa.binary())], names
-            )
+            columns = [(doc[done], doc[rows]), (version[done], version[rows]), (first[done], begins), (stop[done], stops)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), pa.nulls(int(done.sum()) + len(rows), pa.binary())], names)
             for joined, places, rows, offsets in once:
                 windows = np.lib.stride_tricks.sliding_window_view(joined, span)
                 for lo in range(0, len(places), 1 << 16):
@@ -306,23 +321,25 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD)
                     text = pa.FixedSizeBinaryArray.from_buffers(pa.binary(span), len(places[part]), [None, pa.py_buffer(windows[places[part]].tobytes())])
                     at = own[rows[part]]
                     start = first[at] + offsets[part]
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(start), pa.array(start + span), text.cast(pa.binary())], names)
+                    yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (doc[at], version[at], start, start + span)), text.cast(pa.binary())], names)
 
     brought = stretches_by_anchor(texts, span, shard)
-    compared = brought.repartition("code").sortWithinPartitions("code", "doc_id", "first").mapInArrow(compare, "doc_id bigint, start bigint, stop bigint, bytes binary")
-    # Runs that are known to repeat are groups of their own here.
-    equal = Window.partitionBy("bytes", F.when(F.col("bytes").isNull(), F.xxhash64("doc_id", "start"))).orderBy("doc_id", "start")
+    compared = brought.repartition("code").sortWithinPartitions("code", "doc_id", "version", "first").mapInArrow(compare, "doc_id bigint, version bigint, start bigint, stop bigint, bytes binary")
+    # Runs that are known to repeat are grouped by document, apart from the starts, and all stay.
+    equal = Window.partitionBy("bytes", F.when(F.col("bytes").isNull(), F.col("doc_id"))).orderBy("doc_id", "version", "start")
     removed = (
         compared.withColumn("turn", F.rank().over(equal)).where("bytes is null or turn > 1")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "stop")).alias("found"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
             rows = []
-            for doc_id, value, found in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found")):
+            ids = zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist())
+            for (doc_id, version), value, found in zip(ids, batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found")):
                 value = value or b""
-                spans = merged([(s, min(e, len(value))) for s, e in zip(found.values.field("start").to_pylist(), found.values.field("stop").to_pylist()) if s < len(value)]) if found.is_valid else []
+                runs = zip(*(found.values.field(c).to_pylist() for c in ("version", "start", "stop"))) if found.is_valid else ()
+                spans = merged([(start, stop) for of, start, stop in runs if of in (0, version)])
                 edges = [0, *(x for s in spans for x in s), len(value)]
                 kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc_id, len(value), [{"start": a, "stop": b} for a, b in spans], kept))

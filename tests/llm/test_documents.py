@@ -76,7 +76,7 @@ def test_text_around_a_frequent_line_is_dealt_out(spark):
     ends = ["".join(rng.choices("stuvwxyz ", k=90)) for _ in range(160)]
     rows = [(i, rng.choice(ends) + line + rng.choice(ends), "", 1) for i in range(200)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    shares = stretches_by_anchor(docs.select("doc_id", "text"), 100, 8).where("stop = 0").groupBy("code").count()
+    shares = stretches_by_anchor(docs.selectExpr("doc_id", "0L as version", "text"), 100, 8).where("stop = 0").groupBy("code").count()
     assert shares.agg({"count": "max"}).first()[0] <= 8
     want = without_repeats(rows)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # shards stay in different tasks
@@ -88,6 +88,17 @@ def test_text_around_a_frequent_line_is_dealt_out(spark):
     assert sum(map(len, want.values())) < sum(len(t) for _, t, *_ in rows)
 
 
+def test_equal_rows_do_not_repeat_each_other(spark):
+    """Made-up texts: one row three times, its text again under a later id, and two texts under one id."""
+    rng = random.Random(5)
+    first, second, third = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(1, first), (1, first), (1, first), (2, first), (3, second), (3, third + first)]
+    want = sorted([(1, first)] * 3 + [(2, ""), (3, second), (3, third)])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for shard in (1, 8192):
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_text(docs, shard=shard).collect()) == want
+
+
 def test_packing_places_every_token_once(spark):
     rows = made_up(3)
     placed = pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=64).collect()
