@@ -76,20 +76,28 @@ def overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return both
 
 
-def compare_in_blocks(held: DataFrame, clusters: DataFrame, words: int, percent: int, block: int = 150_000) -> DataFrame:
-    """Links ``(a, b)`` that join the components within each cluster.
+def shares_of_work(clusters: DataFrame, block: int, most: int) -> DataFrame:
+    """``(name, component, part, share)``: the sets of each cluster that are compared with each other in one share.
 
-    A cluster is split into parts of about ``block`` n-grams; each pair of parts is a share of work of its own,
-    so its size is bounded.
+    A cluster is split into parts of about ``block`` n-grams or ``most`` sets, whichever is less; each pair of parts is a share.
     """
-    divided = clusters.groupBy("cluster").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("size") / block).cast("int").alias("parts"))
-    shares = (
+    parts = F.greatest(F.ceil(F.sum("size") / block), F.ceil(F.count("*") / most)).cast("int")
+    divided = clusters.groupBy("cluster").agg(F.min("component").alias("least"), F.max("component").alias("most"), parts.alias("parts"))
+    return (
         clusters.join(divided.where("least <> most"), "cluster")
         .withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("name", "component", "part", F.xxhash64("cluster", F.least("part", "other"), F.greatest("part", "other")).alias("share"))
     )
 
+
+def compare_in_blocks(held: DataFrame, clusters: DataFrame, words: int, percent: int, block: int = 150_000, most: int = 2000) -> DataFrame:
+    """Links ``(a, b)`` that join the components within each cluster.
+
+    Both the n-grams and the sets in a share of work are bounded, since every two of its sets take a place in a matrix.
+    """
+    shares = shares_of_work(clusters, block, most)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for table in whole_runs(batches, "share", 256):

@@ -6,7 +6,7 @@ import numpy as np
 
 from cinemetric.llm.packing import evolve, pack_documents
 from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs, stretches_by_anchor
-from cinemetric.llm.similar_documents import group_similar
+from cinemetric.llm.similar_documents import group_similar, shares_of_work
 
 SCHEMA = "doc_id long, text string, name string, size long"
 
@@ -48,6 +48,14 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_many_short_texts_are_compared_in_small_shares(spark):
+    clusters = spark.range(3000).selectExpr("id as name", "9L as size", "0L as cluster", "id as component")
+    shares = shares_of_work(clusters, 150_000, 100).cache()
+    assert shares.groupBy("share").count().agg({"count": "max"}).first()[0] < 300
+    pairs = shares.select("share", "part").distinct().groupBy("share").count()
+    assert pairs.count() == 30 * 31 // 2  # every two parts meet
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
     """What a scan of all stretches keeps of each text."""
     seen, want = set(), {}
