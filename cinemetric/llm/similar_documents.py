@@ -129,10 +129,10 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     Near copies are first compared with one hub, the candidate with the fewest n-grams of its own. Only
     pairs that this leaves in different groups, and that can still be similar, are compared further.
-    Sets are told apart by a 64-bit hash.
+    Sets, and rows, are told apart by a 64-bit hash.
     """
     spark, work = docs.sparkSession, new_run_dir(docs.sparkSession, "similar")
-    texts_only = docs.select("doc_id", "text")
+    texts_only = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
 
     def least_overlap(size: Column) -> Column:
         return F.ceil(size * percent / 100)
@@ -155,11 +155,11 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             if len(passed) > 1_000_000:
                 passed.clear()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()), lists(np.concatenate(prefixes), np.cumsum([len(p) for p in prefixes]), pa.int64())],
-                ["doc_id", "size", "name", "prefix"],
+                [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()), lists(np.concatenate(prefixes), np.cumsum([len(p) for p in prefixes]), pa.int64())],
+                ["doc_id", "row", "size", "name", "prefix"],
             )
 
-    profiles = save_table(texts_only.mapInArrow(profile, "doc_id bigint, size bigint, name bigint, prefix array<bigint>"), f"{work}/profiles")
+    profiles = save_table(texts_only.mapInArrow(profile, "doc_id bigint, row bigint, size bigint, name bigint, prefix array<bigint>"), f"{work}/profiles")
 
     def shared(postings: DataFrame) -> DataFrame:
         """Per set, how many of its n-grams another set has too."""
@@ -169,11 +169,11 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         )
         return marked.where("repeats and (previous is null or previous <> name)").groupBy("name").agg(F.count("*").alias("shared"))
 
-    sets = profiles.where("size > 0").groupBy("name").agg(F.min("size").alias("size"), F.min("doc_id").alias("doc_id"))
+    sets = profiles.where("size > 0").groupBy("name").agg(F.min("size").alias("size"), F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
     first_round = shared(profiles.select("name", F.explode("prefix").alias("gram")))
-    candidates = sets.join(first_round, "name").where(F.col("shared") >= extra(least_overlap(F.col("size")))).select("name", "size", "doc_id")
-    # The text of one document stands for each candidate; copies of its row count once.
-    held = save_table(texts_only.join(candidates, "doc_id").dropDuplicates(["name"]).select("name", "size", "text"), f"{work}/candidates")
+    candidates = sets.join(first_round, "name").where(F.col("shared") >= extra(least_overlap(F.col("size")))).select("name", "size", "row")
+    # The text of one row, with an id or without, stands for each candidate; copies of the row count once.
+    held = save_table(texts_only.join(candidates, "row").dropDuplicates(["name"]).select("name", "size", "text"), f"{work}/candidates")
 
     def grams(whole: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,16 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_without_an_id_and_texts_that_share_one_link_others(spark):
+    """Made-up texts: 9 is similar to 7 only through a row without an id, 2 only to the second text of 1."""
+    def text(name, start):
+        return " ".join(f"{name}{k}" for k in range(start, start + 80))
+
+    rows = [(7, text("a", 0)), (None, text("a", 5)), (9, text("a", 10)), (1, text("b", 0)), (1, text("c", 0)), (2, text("c", 5)), (1, text("d", 0)), (3, text("d", 5))]
+    got = group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 7), (1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (7, 7), (9, 7)]
+
+
 def test_many_short_texts_are_compared_in_small_shares(spark):
     clusters = spark.range(3000).selectExpr("id as name", "9L as size", "0L as cluster", "id as component")
     shares = shares_of_work(clusters, 150_000, 100).cache()
