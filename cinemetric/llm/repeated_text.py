@@ -208,6 +208,15 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def whole_characters(value: bytes, start: int, stop: int) -> tuple[int, int]:
+    """The run widened to the UTF-8 characters that it touches."""
+    while start and value[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(value) and value[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
+
+
 def stretches_by_anchor(texts: DataFrame, span: int, shard: int) -> DataFrame:
     """Text around repeated anchors of ``texts(doc_id, version, text)``, as ``(code, spread, doc_id, version, first, stop, stretch)``.
 
@@ -288,12 +297,13 @@ def stretches_by_anchor(texts: DataFrame, span: int, shard: int) -> DataFrame:
     return texts.join(twice, "doc_id").mapInArrow(stretches, "code bigint, spread boolean, doc_id bigint, version bigint, first bigint, stop bigint, stretch binary")
 
 
-def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD, characters: bool = False) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: each text's UTF-8 bytes without those that repeat.
 
     A byte is removed if it lies in ``span`` bytes that also start earlier: in a document with a smaller
     id, or before in the same one. Matches never cross documents and are judged on the whole input.
     ``spans`` lists the removed runs, ``kept`` the other bytes joined. A null text counts as empty.
+    With ``characters``, a character of which a byte is removed goes as a whole, so ``kept`` is text again.
     Equal rows count as one document, and each is returned; different texts with one id are documents of their
     own, in a fixed order. Rows without an id are compared with nothing and kept whole. Further columns are ignored.
     """
@@ -340,6 +350,8 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN, shard: int = SHARD)
                 value = value or b""
                 runs = zip(*(found.values.field(c).to_pylist() for c in ("version", "start", "stop"))) if found.is_valid else ()
                 spans = merged([(start, stop) for of, start, stop in runs if of in (0, version)])
+                if characters:
+                    spans = merged([whole_characters(value, start, stop) for start, stop in spans])
                 edges = [0, *(x for s in spans for x in s), len(value)]
                 kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc_id, len(value), [{"start": a, "stop": b} for a, b in spans], kept))

@@ -42,9 +42,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Every document stays, with an empty text if all of it was said before.
     """
-    rest = remove_repeated_text(docs.where("doc_id is not null")).select(
-        "doc_id", F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("text")
-    )
+    rest = remove_repeated_text(docs.where("doc_id is not null"), characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     others = docs.where("doc_id is not null").drop("text", "n_chars")
     cut = others.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(docs.columns).union(docs.where("doc_id is null"))

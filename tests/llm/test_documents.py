@@ -7,6 +7,7 @@ import numpy as np
 from cinemetric.llm.packing import evolve, pack_documents
 from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs, stretches_by_anchor
 from cinemetric.llm.similar_documents import group_similar, shares_of_work
+from corpus_pipeline import cut_repeated_text
 
 SCHEMA = "doc_id long, text string, name string, size long"
 
@@ -117,6 +118,14 @@ def test_equal_rows_do_not_repeat_each_other(spark):
         assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_text(docs, shard=shard).collect()) == want
 
 
+def test_cut_texts_keep_their_replacement_characters(spark):
+    """Made-up texts; the repeated passage ends within a character, as the next ones share their first byte."""
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=120))
+    rows = [(1, "x\ufffdy", 3), (2, passage + "\u00e9 one", 5), (3, "\ufffd two " + passage + "\u00e8 \ufffd", 5)]
+    cut = cut_repeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: rows[0][1], 2: rows[1][1], 3: "\ufffd two  \ufffd"}
+
+
 def test_packing_places_every_token_once(spark):
     rows = made_up(3)
     placed = pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=64).collect()
