@@ -301,7 +301,10 @@ def main_texts(pages: list[str], model: dict, places: WordPlaces) -> list[str]:
 
 
 def fit_on_pages(pages: DataFrame, most: int = 100) -> dict:
-    """Train with text from at most ``most`` pages, those whose ids have the smallest hash."""
+    """Train with text from at most ``most`` pages, those whose ids have the smallest hash.
+
+    Of each page the first 20,000 characters are read, and of all their blocks the first 5,000 are used.
+    """
     sample = pages.select("page_id", F.substring("html", 1, 20_000).alias("html")).orderBy(F.xxhash64("page_id"), "html").limit(most)
     sentences = [text for r in sample.collect() for text, _ in leaf_blocks(r.html or "")]
     return fit_labeller(sentences[:5000])
