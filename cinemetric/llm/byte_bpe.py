@@ -31,7 +31,9 @@ LETTER, NUMBER, OTHER, SHORT_SUFFIX, LONG_SUFFIX, SPACE, LAST_BLANK, LAST_SPACE,
 SHORT_SUFFIXES = "stmd"
 LONG_SUFFIXES = ("re", "ve", "ll")
 WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-MOST_CACHED = 800_000
+# Memory for pieces seen before, in bytes, and about what Python needs for one of them besides its characters.
+MOST_CACHED = 96 << 20
+PER_PIECE = 200
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -151,12 +153,15 @@ class Pieces(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.held = 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MOST_CACHED:
-            self.clear()
         packed = np.array(merge_pairs(piece.encode(), self.ranks), "<i4").tobytes()
         if len(piece) < 200:
+            self.held += PER_PIECE + len(piece) + len(packed)
+            if self.held > MOST_CACHED:
+                self.clear()
+                self.held = 0
             self[piece] = packed
         return packed
 
@@ -196,6 +201,45 @@ def rank_file_content(path: str | None) -> bytes:
         return file.read()
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    """``id``, ``ids`` and ``offsets`` of batches that have ``id`` and ``text``."""
+    cache = known_pieces(content)
+    lengths = np.zeros(max(cache.ranks.values()) + 1, np.int32)
+    for token, rank in cache.ranks.items():
+        lengths[rank] = len(token)
+    for batch in by_text_size(batches, "text"):
+        packed = encode_texts(texts(batch.column("text")), cache)
+        ids = np.frombuffer(b"".join(packed), "<i4")
+        ends = np.cumsum([len(p) // 4 for p in packed])
+        sizes = lengths[ids]
+        offsets = np.cumsum(sizes) - sizes
+        firsts = np.concatenate([[0], ends[:-1]])
+        counts = ends - firsts
+        begun = np.append(offsets, 0)[np.minimum(firsts, len(offsets))]
+        offsets = offsets - np.repeat(begun, counts)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), lists(ids, ends, pa.int32()), lists(offsets.astype(np.int32), ends, pa.int32())],
+            ["id", "ids", "offsets"],
+        )
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    """``id``, ``ids`` and ``bytes`` of batches that have ``id``, ``ids`` and ``offsets``."""
+    ranks = known_pieces(content).ranks
+    order = sorted(ranks, key=ranks.get)
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[[ranks[t] for t in order]] = [len(t) for t in order]
+    store = np.frombuffer(b"".join(order), np.uint8)
+    place = np.cumsum(sizes) - sizes
+    for batch in batches:
+        decoded = []
+        for ids, offsets in zip(batch.column("ids"), batch.column("offsets")):
+            ids, offsets = ids.values.to_numpy(), offsets.values.to_numpy()
+            spread = np.repeat(place[ids] - offsets, sizes[ids])
+            decoded.append(store[spread + np.arange(len(spread))].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("ids"), pa.array(decoded, pa.binary())], ["id", "ids", "bytes"])
+
+
 def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks_file: str | None = None) -> DataFrame:
     """``(id, ids, offsets)``: the token ids of each whole text, and the byte at which each token starts.
 
@@ -204,60 +248,33 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     produced: their strings are ordinary text.
     """
     content = rank_file_content(ranks_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = known_pieces(content)
-        ranks = cache.ranks
-        lengths = np.zeros(max(ranks.values()) + 1, np.int32)
-        for token, rank in ranks.items():
-            lengths[rank] = len(token)
-        for batch in by_text_size(batches, "text"):
-            packed = encode_texts(texts(batch.column("text")), cache)
-            ids = np.frombuffer(b"".join(packed), "<i4")
-            ends = np.cumsum([len(p) // 4 for p in packed])
-            sizes = lengths[ids]
-            offsets = np.cumsum(sizes) - sizes
-            firsts = np.concatenate([[0], ends[:-1]])
-            counts = ends - firsts
-            begun = np.append(offsets, 0)[np.minimum(firsts, len(offsets))]
-            offsets = offsets - np.repeat(begun, counts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), lists(ids, ends, pa.int32()), lists(offsets.astype(np.int32), ends, pa.int32())],
-                ["id", "ids", "offsets"],
-            )
-
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>, offsets array<int>").withColumnRenamed("id", id_column)
+    encoded = rows.mapInArrow(lambda batches: encoded_batches(batches, content), f"id {kind}, ids array<int>, offsets array<int>")
+    return encoded.withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, id_column: str = "doc_id", ranks_file: str | None = None) -> DataFrame:
     """``(id, ids, bytes)``: the bytes that each row's ``ids`` stand for, placed by their ``offsets``."""
     content = rank_file_content(ranks_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(content)
-        order = sorted(ranks, key=ranks.get)
-        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        sizes[[ranks[t] for t in order]] = [len(t) for t in order]
-        store = np.frombuffer(b"".join(order), np.uint8)
-        place = np.cumsum(sizes) - sizes
-        for batch in batches:
-            decoded = []
-            for ids, offsets in zip(batch.column("ids"), batch.column("offsets")):
-                ids, offsets = ids.values.to_numpy(), offsets.values.to_numpy()
-                spread = np.repeat(place[ids] - offsets, sizes[ids])
-                decoded.append(store[spread + np.arange(len(spread))].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("ids"), pa.array(decoded, pa.binary())], ["id", "ids", "bytes"])
-
     kind = encoded.schema[id_column].dataType.simpleString()
     rows = encoded.select(F.col(id_column).alias("id"), "ids", "offsets")
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>, bytes binary").withColumnRenamed("id", id_column)
+    decoded = rows.mapInArrow(lambda batches: decoded_batches(batches, content), f"id {kind}, ids array<int>, bytes binary")
+    return decoded.withColumnRenamed("id", id_column)
+
+
+def round_trip(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks_file: str | None = None) -> DataFrame:
+    """``(id, ids, bytes)``: :func:`encode` and then :func:`decode` in one Python worker, which needs the vocabulary once."""
+    content = rank_file_content(ranks_file)
+    kind = docs.schema[id_column].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    both = rows.mapInArrow(lambda batches: decoded_batches(encoded_batches(batches, content), content), f"id {kind}, ids array<int>, bytes binary")
+    return both.withColumnRenamed("id", id_column)
 
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    decoded = decode(encode(read_table(spark, tables_dir, "documents")))
+    decoded = round_trip(read_table(spark, tables_dir, "documents"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
