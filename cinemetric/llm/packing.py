@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as packed_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ MARKS = ".,|!?#$%&*;:"
 ODD_SPACES = re.compile("[\x1c-\x1f]")  # white space for str.split, but not for the tokeniser
 
 
+# The vocabulary writes bytes as characters: printable ones of Latin-1 as themselves, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class Words(dict):
     """Packed little-endian ids of the words seen so far."""
 
@@ -35,18 +42,23 @@ class Words(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        self.merge = self.tokenizer.model.tokenize
         self.letters: dict[str, bytes] = {}
 
     def packed(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        """The tokeniser ignores case, and marks after a run of letters are tokens of their own, so both share its ids."""
-        if len(self) > 500_000:
+        """The tokeniser ignores case, and marks after a run of letters are tokens of their own, so both share its ids.
+
+        A few letters are left to the tokeniser: a capital sigma has two lower cases, and others are taken apart into letters and accents.
+        """
+        if len(self) > 900_000:
             self.clear()
         core = word.rstrip(MARKS)
-        if core.isalpha() and "\u03a3" not in core:
-            found = self.of_letters(core.lower())
+        lower = core.lower() if core.isascii() else unicodedata.normalize("NFC", core.lower())
+        if lower.isalpha() and "\u03a3" not in core:
+            found = self.letters.get(lower) or self.of_letters(lower)
             if len(core) < len(word):
                 found += self[word[len(core) :]]
         else:
@@ -54,12 +66,14 @@ class Words(dict):
         self[word] = found
         return found
 
-    def of_letters(self, core: str) -> bytes:
-        if len(self.letters) > 700_000:
+    def of_letters(self, letters: str) -> bytes:
+        """Ids of a run of letters in lower case, which the tokeniser would merge as it is."""
+        if len(self.letters) > 600_000:
             self.letters.clear()
-        if core not in self.letters:
-            self.letters[core] = self.packed(core)
-        return self.letters[core]
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        tokens = self.merge(spelled)
+        found = self.letters[letters] = packed_numbers(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return found
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text. The tokeniser drops white space and joins nothing across it, so words are looked up."""

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cinemetric.llm.packing import evolve, pack_documents
+from cinemetric.llm.packing import default_tokenizer_file, evolve, pack_documents, token_pieces
 from cinemetric.llm.repeated_text import remove_repeated_text, repeated_runs, stretches_by_anchor
 from cinemetric.llm.similar_documents import group_similar, shares_of_work
 from corpus_pipeline import cut_repeated_text
@@ -138,6 +138,24 @@ def test_packing_places_every_token_once(spark):
     assert len(filled) <= 1.05 * sum(filled.values()) / 64 + 1
 
 
+def test_pieces_hold_the_tokenisers_ids(spark):
+    """Random texts, with letters whose lower case is more than a letter, or that normalising takes apart or joins."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    rng = random.Random(8)
+    alphabet = [*"abcXYZ.,!?'-09 \n\t", "\u0130", "\u03a3", "\u03c2", "\u00e9", "\u00c9", "\u4e2d", "\uf900", "\u0958", "\u1100", "\u1161", "\u0301", "\xa0", "\x1c", "'ll", "T\u00dcRK\u0130YE ", "word "]
+    values = [None, "", "x" * 50_000, *("".join(rng.choices(alphabet, k=rng.randrange(90))) for _ in range(3000))]
+    docs = spark.createDataFrame([*enumerate(values)], "doc_id long, text string")
+    got = token_pieces(docs, capacity=32).orderBy("doc_id", "piece").collect()
+    joined: dict[int, list[int]] = {}
+    for r in got:
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert r.start == len(joined.setdefault(r.doc_id, [])) == 32 * r.piece and r.length == len(ids)
+        joined[r.doc_id] += ids
+    assert joined == {i: [*tokenizer.encode(v or "", add_special_tokens=False).ids, 1] for i, v in enumerate(values)}
+
+
 def test_evolution_keeps_every_item():
     rng = np.random.default_rng(0)
     sizes = rng.integers(20, 60, 300).tolist()
