@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from cinemetric.llm.batches import by_text_size, texts
 from cinemetric.sources.tables import read_table
 
-UNSEEN = "script style noscript template textarea select option iframe svg canvas object title button audio video math".split()
+UNSEEN = set("script style noscript template textarea select iframe svg canvas object title button audio video math".split())
+CODE, DRAWN = {"script", "style"}, {"svg", "math"}  # parts that hold no text even if unclosed; parts that may be closed by their own tag
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -73,12 +74,26 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
                 held_path = tuple(mark for _, mark in path)
             held.append(text)
 
-    for match in MARKUP.finditer(page):
+    unclosed: set[str] = set()
+
+    def after(tag: str, start: int) -> int:
+        """Where an unseen part ends that begins at ``start``; without a closing tag only code is skipped, up to the next tag."""
+        if tag not in unclosed:
+            if end := re.compile(rf"</{tag}\s*>", re.I).search(page, start):
+                return end.end()
+            unclosed.add(tag)
+        return page.find("<", start) % (len(page) + 1) if tag in CODE else start
+
+    while match := MARKUP.search(page, at):
         add(page[at : match.start()])
         at = match.end()
         if not match["tag"]:
             continue
         tag = match["tag"].lower()
+        if tag in UNSEEN and not match["close"]:
+            if tag not in DRAWN or not match["rest"].endswith("/"):
+                at = after(tag, at)
+            continue
         if tag not in INLINE:
             flush()
         if match["close"]:
