@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.functions.text import strip_unicode
+from cinemetric.functions.text import split_tokens, strip_unicode, trim_ascii
 from cinemetric.operators.aggregates import (
     audit,
     count_and_mean,
@@ -30,6 +30,7 @@ from cinemetric.operators.cleaning import (
     within,
 )
 from cinemetric.operators.ranking import top, top_per_group
+from cinemetric.operators.similar_sets import most_similar
 from cinemetric.operators.tags import explode_tags
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
@@ -239,6 +240,31 @@ def genre_volume_lenient(raw: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- movies by their tags
+
+TAG_KINDS = {"genre": "genres", "country": "countries", "director": "directors"}
+
+
+def movie_tags(raw: DataFrame, kinds: tuple[str, ...] = tuple(TAG_KINDS)) -> DataFrame:
+    """``(movie_id, tags, score)`` of every movie: its distinct tags, such as ``genre:X``, and the mean score of its rows.
+
+    Tags come from all clean rows of a movie, without empty and unknown ones. Rows with the same
+    tags are merged before the shuffle, so a movie listed very often costs little.
+    """
+    tokens = [
+        F.transform(F.filter(F.transform(split_tokens(F.col(TAG_KINDS[kind])), trim_ascii), lambda t: ~t.isin("", UNKNOWN)), lambda t, kind=kind: F.concat(F.lit(f"{kind}:"), t))
+        for kind in kinds
+    ]
+    rows = clean_catalog(raw).where("movie_id is not null").select("movie_id", "rating_score", F.array_distinct(F.concat(*tokens)).alias("tags"))
+    return rows.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"), F.avg("rating_score").alias("score"))
+
+
+def similar_movies(raw: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` movies that share the largest part of their genres, countries and directors with each movie."""
+    found = most_similar(movie_tags(raw).select(F.col("movie_id").alias("id"), F.col("tags").alias("features")), k)
+    return found.withColumnsRenamed({"id": "movie_id"})
+
+
 # ---------------------------------------------------------------- other groupings
 
 
@@ -395,3 +421,7 @@ def run_top_movies_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_genre_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return genre_pair_affinity(read_table(spark, base_dir, CATALOGUE))
+
+
+def run_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_movies(_raw(spark, base_dir))
