@@ -15,47 +15,25 @@ run stopped at any point resumes from a consistent state.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.time import hour_start
 from cinemetric.operators import keyed_state as kv
+from cinemetric.operators.seq_sets import SET_SCHEMA, added, seq_set, union_sets
+from cinemetric.plans.commits import commit as commit_step
+from cinemetric.plans.commits import committed
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
 LOG = "kv_ops_log"
 DEFAULT_CHUNK_ROWS = 1 << 24
 STATE_SCHEMA = "key string, value string, last_seq bigint"
+# ``base`` is the step whose compacted state was written together with the step, if any.
 MARKER_SCHEMA = "step bigint, base bigint, hi bigint, hour bigint"
 KEY_STATE_SCHEMA = "key string, incr_count bigint, latest_value string, latest_seq bigint"
 
 
-def _committed(spark: SparkSession, folder: str) -> list[dict]:
-    """Markers written so far under ``folder/_commits``, one small row per step.
-
-    ``base`` is the step whose compacted state was written together with this one, if any.
-    """
-    try:
-        rows = (
-            spark.read.schema(MARKER_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{folder}/_commits")
-            .collect()
-        )
-    except Exception as err:  # no commit yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return []
-        raise
-    return [r.asDict() for r in rows]
-
-
-def _commit(spark: SparkSession, folder: str, marker: dict) -> None:
-    name = f"{folder}/_commits/{marker['step']:08d}"
-    spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1).write.mode("overwrite").text(name)
-
-
 def kv_service_replay_job(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Write ``answers`` (seq, op, key, answer) and ``state`` (key, value, last_seq); return answers."""
     ops = kv.operations(log).select("seq", "key", "op", "value")
@@ -89,6 +67,12 @@ def _store_state_at(spark: SparkSession, state_dir: str, step: int, bases: list[
     return parts[base] if list(parts) == [base] else merge_store_states(parts)
 
 
+def _applied(spark: SparkSession, state_dir: str, step: int) -> DataFrame:
+    """The set of all seqs that the steps up to ``step`` applied."""
+    written = [f"{state_dir}/applied/{i:08d}" for i in range(1, step + 1)]
+    return union_sets(spark.read.schema(SET_SCHEMA).parquet(*written) if written else spark.createDataFrame([], SET_SCHEMA))
+
+
 def kv_store_state_job(
     spark: SparkSession,
     log: DataFrame,
@@ -107,12 +91,12 @@ def kv_store_state_job(
     The log may grow between runs. Rows above the highest seq applied are new chunks.
     Rows below it arrived late and can change what later operations on their key did, so
     those keys alone are replayed from their first operation. The seqs applied so far are
-    kept beside the map to tell late rows from old ones. ``max_chunks`` stops after that
-    many chunks in this run.
+    kept beside the map as bitmaps, which tell late rows from old ones without a join of the
+    whole log. ``max_chunks`` stops after that many chunks in this run.
     """
     ops = kv.operations(log).select("seq", "key", "op", "value")
     seq = F.col("seq")
-    commits = _committed(spark, state_dir)
+    commits = committed(spark, state_dir, MARKER_SCHEMA)
     step = max((c["step"] for c in commits), default=0)
     applied_to = max((c["hi"] for c in commits), default=None)
     bases = [c["base"] for c in commits if c["base"]]
@@ -124,17 +108,18 @@ def kv_store_state_job(
                 f"{state_dir}/base/{step:08d}"
             )
             bases.append(step)
-        _commit(spark, state_dir, {"step": step, "base": step if compact else None, "hi": hi})
+        commit_step(spark, state_dir, {"step": step, "base": step if compact else None, "hi": hi})
 
     fresh = log
     if step:
         fresh = log.filter(seq > applied_to)
-        seen = spark.read.schema("seq bigint").parquet(*[f"{state_dir}/applied/{i:08d}" for i in range(1, step + 1)])
-        past = ops.filter(seq <= applied_to)
-        late = save_table(past.join(seen, "seq", "left_anti").select("seq", "key"), f"{state_dir}/applied/{step + 1:08d}")
+        late = added(log.filter(seq <= applied_to), _applied(spark, state_dir, step)).select("seq", "key")
+        late = save_table(late, f"{state_dir}/late/{step + 1:08d}")
         if not late.isEmpty():
             step += 1
-            history = past.join(late.select("key").distinct(), "key", "left_semi")
+            seq_set(late).write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
+            keys = kv.with_defaults(late.withColumns({"op": F.lit(kv.GET), "value": F.lit(None)})).select("key").distinct()
+            history = ops.filter(seq <= applied_to).join(keys, "key", "left_semi")
             commit(kv.replay(history, sized_by=log), applied_to, step % compact_every == 0)
 
     span = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
@@ -149,7 +134,7 @@ def kv_store_state_job(
             seeds = _store_state_at(spark, state_dir, step, bases).join(rows.select("key").distinct(), "key", "left_semi")
         step += 1
         arrived = log.filter(seq.between(lo, hi))
-        arrived.select("seq").write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
+        seq_set(arrived).write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
         commit(kv.replay(rows, seeds, sized_by=arrived), hi, step % compact_every == 0 or chunk == chunks - 1)
     return _store_state_at(spark, state_dir, step, bases)
 
@@ -197,34 +182,41 @@ def kv_state_incremental_merge(
     batches the deltas are folded into a new base. A late SET with a lower seq than one
     already applied cannot win the merge.
 
-    Copies of an operation repeat its received_at, so they fall in the same batch and
-    are removed there. The list of hours is fetched once (one small row per hour).
-
-    A run resumes at its last committed batch. That hour may have been still filling, so
-    its delta is computed again and replaced; it joins a base only once a later hour exists.
-    ``max_batches`` limits the new hours of one run.
+    A run resumes after the last committed hour. Rows of earlier hours that reached the log
+    since then, however late, form a batch of their own: the seqs applied so far are kept as
+    bitmaps, so such rows are found and no copy counts twice. The list of hours is fetched
+    once (one small row per hour). ``max_batches`` limits the new hours of one run.
     """
     received = F.col("received_at")
-    commits = _committed(spark, state_dir)
+    commits = committed(spark, state_dir, MARKER_SCHEMA)
     step = max((c["step"] for c in commits), default=0)
     bases = [c["base"] for c in commits if c["base"]]
     newest = max((c["hour"] for c in commits), default=None)
-    arrivals = log if newest is None else log.filter(received >= F.timestamp_seconds(F.lit(newest)))
-    hours = arrivals.filter(received.isNotNull()).select(F.unix_seconds(hour_start(received)).alias("hour")).distinct()
-    later = sorted(r.hour for r in hours.collect() if newest is None or r.hour > newest)[:max_batches]
-    batches = ([(step, newest)] if step else []) + list(enumerate(later, step + 1))
-    for step, hour in batches:
-        # A half-open range on the raw column reaches the Parquet scan, so each batch
-        # reads only the row groups of its hour (the log is stored roughly by arrival).
-        start, end = F.timestamp_seconds(F.lit(hour)), F.timestamp_seconds(F.lit(hour + 3600))
-        delta = kv.key_state(kv.operations(log.filter((received >= start) & (received < end))))
-        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
-        closed = step - 1
-        base = closed if closed and closed % compact_every == 0 else None
-        if base and base not in bases:
-            _key_state_at(spark, state_dir, base, bases).write.mode("overwrite").parquet(f"{state_dir}/base/{base:08d}")
+
+    def upsert(rows: DataFrame, hour: int) -> None:
+        nonlocal step
+        step += 1
+        kv.key_state(kv.operations(rows)).write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
+        seq_set(rows).write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
+        base = step if step % compact_every == 0 else None
+        if base:
+            _key_state_at(spark, state_dir, step, bases).write.mode("overwrite").parquet(f"{state_dir}/base/{base:08d}")
             bases.append(base)
-        _commit(spark, state_dir, {"step": step, "hour": hour, "base": base})
+        commit_step(spark, state_dir, {"step": step, "hour": hour, "base": base})
+
+    arrivals = log.filter(received.isNotNull())
+    if newest is not None:
+        # Ranges on the raw column reach the Parquet scan, so a batch reads only the row
+        # groups of its hour (the log is stored roughly by arrival).
+        ends = F.timestamp_seconds(F.lit(newest + 3600))
+        late = save_table(added(arrivals.filter(received < ends), _applied(spark, state_dir, step)), f"{state_dir}/late/{step + 1:08d}")
+        if not late.isEmpty():
+            upsert(late, newest)
+        arrivals = arrivals.filter(received >= ends)
+    hours = arrivals.select(F.unix_seconds(hour_start(received)).alias("hour")).distinct()
+    for hour in sorted(r.hour for r in hours.collect())[:max_batches]:
+        start, end = F.timestamp_seconds(F.lit(hour)), F.timestamp_seconds(F.lit(hour + 3600))
+        upsert(log.filter((received >= start) & (received < end)), hour)
     return _key_state_at(spark, state_dir, step, bases)
 
 

@@ -56,3 +56,16 @@ def test_incremental_merge_counts_rows_that_fill_the_newest_hour(spark, sf001):
         kv_jobs.kv_state_incremental_merge(spark, known, folder, compact_every=2)
     final = kv_jobs.kv_state_incremental_merge(spark, log, folder, compact_every=2)
     assert_same_rows(final, reference_sql("kv_state_incremental_merge"), sf001)
+
+
+def test_a_log_split_at_random_gives_the_same_tables_however_late_rows_are_stored(spark, sf0001):
+    """Rows reach the log in three parts dealt by hash, so many are stored hours after they were received."""
+    log = read_table(spark, sf0001, "kv_ops_log")
+    part = F.pmod(F.xxhash64("seq"), F.lit(3))
+    merge, store = new_run_dir(spark, "test-merge-late"), new_run_dir(spark, "test-store-late")
+    for parts in range(3):
+        known = log.filter(part <= parts)
+        merged = kv_jobs.kv_state_incremental_merge(spark, known, merge, max_batches=2 if parts == 0 else None, compact_every=3)
+        stored = kv_jobs.kv_store_state_job(spark, known, store, chunk_rows=1500, compact_every=2)
+    assert_same_rows(merged, reference_sql("kv_state_incremental_merge"), sf0001)
+    assert_same_rows(stored, reference_sql("kv_store_state_job"), sf0001)
