@@ -1,20 +1,22 @@
 """Live key-value reports over the operation log read as a stream.
 
-Copies are removed by ``dropDuplicatesWithinWatermark`` on seq with an event-time
-watermark on ``received_at``: a copy repeats its original's, so while it is stored within
-``late`` of the newest one seen it meets the original's dedup state and is dropped.
-An operation counts however long after its ``ts`` it was received. What ``late`` bounds is how
-far the order of storage may lag ``received_at``. The dedup state holds ``late`` worth of
-seqs; key state itself never expires.
+Every operation ever applied is remembered in bitmaps of its ``seq``, written beside the
+reports. A copy is therefore dropped and a late operation counted however long after the others
+it is stored; nothing expires. Each micro-batch joins only its own ranges of ``seq`` and the
+keys it touches, writes the changed rows, and is idempotent when it is retried.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.time import hour_start
 from cinemetric.operators import keyed_state as kv
+from cinemetric.operators.seq_sets import SET_SCHEMA, seq_set, union_sets, unseen
+from cinemetric.plans.kv_jobs import KEY_STATE_SCHEMA, merge_key_states
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.streaming.runner import (
     BATCH_ID,
@@ -27,7 +29,8 @@ from cinemetric.streaming.runner import (
 )
 
 LOG_SCHEMA = "seq bigint, ts timestamp, received_at timestamp, replica string, op string, key string, value string"
-LATE = "6 hours"
+COUNTER_SCHEMA = "key string, incr_count bigint"
+RATE_SCHEMA = "minute timestamp, op string, op_count bigint"
 
 
 def read_log_stream(
@@ -42,14 +45,44 @@ def read_log_stream(
     )
 
 
-def stream_operations(log: DataFrame, late: str = LATE) -> DataFrame:
-    """Copies dropped (within ``late``) and argument defaults applied."""
-    return kv.with_defaults(log.withWatermark("received_at", late).dropDuplicatesWithinWatermark(["seq"]))
+def new_operations(batch: DataFrame, batch_id: int, out_dir: str, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """The operations of a micro-batch that no earlier one applied, with argument defaults; remembers them below ``out_dir``."""
+    spark = batch.sparkSession
+    seen = latest_per_key(rows_since_fold(spark, f"{out_dir}/seen", SET_SCHEMA, batch_id, fold_every), ["bucket"])
+    new = save_table(unseen(kv.operations(batch), seen), f"{out_dir}/operations/{BATCH_ID}={batch_id}")
+    arrived = seq_set(new)
+    grown = union_sets(seen.join(arrived.select("bucket"), "bucket", "left_semi").unionByName(arrived))
+    changed_rows_writer(f"{out_dir}/seen", SET_SCHEMA, ["bucket"], fold_every)(grown, batch_id)
+    return new
+
+
+def upserting_writer(
+    out_dir: str,
+    schema: str,
+    keys: list[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    fold_every: int = FOLD_EVERY,
+):
+    """A ``foreachBatch`` function that folds each micro-batch's new operations into a table with ``keys``.
+
+    ``summarise`` turns operations into rows of the table and ``merge`` adds up rows that share a key.
+    """
+    put = changed_rows_writer(f"{out_dir}/rows", schema, keys, fold_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        change = summarise(new_operations(batch, batch_id, out_dir, fold_every))
+        earlier = rows_since_fold(batch.sparkSession, f"{out_dir}/rows", schema, batch_id, fold_every)
+        touched = latest_per_key(earlier.join(change.select(*keys), keys, "left_semi"), keys)
+        put(merge(touched.unionByName(change)), batch_id)
+
+    return write
 
 
-def live_counter(log: DataFrame, late: str = LATE) -> DataFrame:
-    """INCRs per key, updated per micro-batch."""
-    return kv.counter_totals(stream_operations(log, late))
+def request_counts(ops: DataFrame) -> DataFrame:
+    """Operations per minute of ts and kind."""
+    minute = F.date_trunc("minute", "ts").alias("minute")
+    return ops.groupBy(minute, "op").agg(F.count(F.lit(1)).alias("op_count"))
 
 
 def live_latest(log: DataFrame) -> DataFrame:
@@ -57,53 +90,43 @@ def live_latest(log: DataFrame) -> DataFrame:
     return kv.latest_values(kv.with_defaults(log))
 
 
-def live_state(log: DataFrame, late: str = LATE) -> DataFrame:
-    """INCR count, and value and seq of the highest-seq SET, per key."""
-    return kv.key_state(stream_operations(log, late))
-
-
-def live_request_rate(log: DataFrame, late: str = LATE) -> DataFrame:
-    """Operations per minute of ts and kind; a minute stays open for good."""
-    ops = log.withWatermark("received_at", late).dropDuplicatesWithinWatermark(["seq"])
-    return ops.groupBy(F.window("ts", "1 minute"), "op").agg(F.count(F.lit(1)).alias("op_count")).select(
-        F.col("window.start").alias("minute"), "op", "op_count"
-    )
-
-
-def _run(spark, stream: DataFrame, out_dir: str, checkpoint: str, schema: str, keys) -> DataFrame:
-    run_until_caught_up(stream, changed_rows_writer(out_dir, schema, keys), checkpoint, "update")
-    return current_rows(spark, out_dir, schema, keys)
+def _run_upserts(spark, source_dir, work_dir, files, files_per_batch, schema, keys, summarise, merge) -> DataFrame:
+    stream = read_log_stream(spark, source_dir, files, files_per_batch)
+    run_until_caught_up(stream, upserting_writer(f"{work_dir}/out", schema, keys, summarise, merge), f"{work_dir}/checkpoint", "append")
+    return current_rows(spark, f"{work_dir}/out/rows", schema, keys)
 
 
 def run_live_counter(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    """Run (or resume) the live counter to the end of ``source``; return the final totals."""
-    stream = live_counter(read_log_stream(spark, source_dir, files, files_per_batch))
-    return _run(spark, stream, f"{work_dir}/out", f"{work_dir}/checkpoint", "key string, incr_count bigint", ["key"])
+    """Run (or resume) the live count of INCRs per key to the end of ``source``; return the final totals."""
+    merge = lambda rows: rows.groupBy("key").agg(F.sum("incr_count").alias("incr_count"))
+    return _run_upserts(spark, source_dir, work_dir, files, files_per_batch, COUNTER_SCHEMA, ["key"], kv.counter_totals, merge)
 
 
 def run_live_latest(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    stream = live_latest(read_log_stream(spark, source_dir, files, files_per_batch))
-    return _run(spark, stream, f"{work_dir}/out", f"{work_dir}/checkpoint", "key string, value string, seq bigint", ["key"])
+    """Run (or resume) the live last value per key; return the final values."""
+    stream, schema = live_latest(read_log_stream(spark, source_dir, files, files_per_batch)), "key string, value string, seq bigint"
+    run_until_caught_up(stream, changed_rows_writer(f"{work_dir}/out", schema, ["key"]), f"{work_dir}/checkpoint", "update")
+    return current_rows(spark, f"{work_dir}/out", schema, ["key"])
 
 
 def run_live_state(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    stream = live_state(read_log_stream(spark, source_dir, files, files_per_batch))
-    schema = "key string, incr_count bigint, latest_value string, latest_seq bigint"
-    return _run(spark, stream, f"{work_dir}/out", f"{work_dir}/checkpoint", schema, ["key"])
+    """Run (or resume) the live INCR count and highest-seq SET per key; return the final state."""
+    merge = lambda rows: merge_key_states([rows])
+    return _run_upserts(spark, source_dir, work_dir, files, files_per_batch, KEY_STATE_SCHEMA, ["key"], kv.key_state, merge)
 
 
 def run_live_request_rate(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    stream = live_request_rate(read_log_stream(spark, source_dir, files, files_per_batch))
-    schema = "minute timestamp, op string, op_count bigint"
-    return _run(spark, stream, f"{work_dir}/out", f"{work_dir}/checkpoint", schema, ["minute", "op"])
+    """Run (or resume) the live operations per minute and kind; a minute stays open for good."""
+    merge = lambda rows: rows.groupBy("minute", "op").agg(F.sum("op_count").alias("op_count"))
+    return _run_upserts(spark, source_dir, work_dir, files, files_per_batch, RATE_SCHEMA, ["minute", "op"], request_counts, merge)
 
 
 HOURS_SCHEMA = "hour timestamp, get_count bigint, hit_count bigint"
@@ -121,9 +144,7 @@ def hit_ratio_writer(out_dir: str, fold_every: int = FOLD_EVERY):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, is_get = batch.sparkSession, F.col("op") == kv.GET
-        new = save_table(
-            batch.select("key", "op", hour_start(F.col("ts")).alias("hour"), "seq"), f"{out_dir}/operations/{BATCH_ID}={batch_id}"
-        )
+        new = new_operations(batch, batch_id, out_dir, fold_every).select("key", "op", hour_start(F.col("ts")).alias("hour"), "seq")
         earlier = rows_since_fold(spark, f"{out_dir}/open", OPEN_SCHEMA, batch_id, fold_every).drop(BATCH_ID)
         rows = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
         first = rows.filter(~is_get).groupBy("key").agg(
@@ -159,7 +180,7 @@ def run_live_hit_ratio(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Run (or resume) the hourly share of GETs that found a value; return it for every hour with a GET."""
-    stream = stream_operations(read_log_stream(spark, source_dir, files, files_per_batch))
+    stream = read_log_stream(spark, source_dir, files, files_per_batch)
     run_until_caught_up(stream, hit_ratio_writer(f"{work_dir}/out", fold_every), f"{work_dir}/checkpoint", "append")
     hours = current_rows(spark, f"{work_dir}/out/hours", HOURS_SCHEMA, ["hour"], fold_every)
     return hours.withColumn("hit_ratio", F.col("hit_count") / F.col("get_count"))

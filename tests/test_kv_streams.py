@@ -61,7 +61,7 @@ def test_set_survives_restart(spark):
 
 
 def test_operations_received_ten_hours_late_count_and_copies_do_not(spark):
-    """Made-up log: an INCR and a SET reach the log ten hours after they were handled; one row is delivered twice."""
+    """Made-up log: an INCR and a SET reach the log ten hours after they were handled; two rows are delivered twice, one of them after three days."""
     import datetime as dt
 
     day = dt.datetime(2026, 3, 2)
@@ -71,12 +71,14 @@ def test_operations_received_ten_hours_late_count_and_copies_do_not(spark):
         (1, hour(2), hour(12.1), "r1", "INCR", "k", None),
         (2, hour(2), hour(12.1), "r1", "SET", "s", "5"),
         (1, hour(2), hour(12.1), "r1", "INCR", "k", None),
+        (9, hour(90), hour(90), "r1", "INCR", "k", None),
+        (3, hour(12), hour(12), "r1", "INCR", "k", None),
     ]
     src, work = tempfile.mkdtemp(prefix="late-src-"), tempfile.mkdtemp(prefix="late-work-")
     for i, row in enumerate(log):
         pq.write_table(spark.createDataFrame([row], kv_stream.LOG_SCHEMA).toArrow(), os.path.join(src, f"part-{i}.parquet"))
         state = {r.key: (r.incr_count, r.latest_value) for r in kv_stream.run_live_state(spark, src, work).collect()}
-    assert state["k"][0] == 2
+    assert state["k"][0] == 3
     assert state["s"][1] == "5"
 
 
