@@ -29,6 +29,7 @@ from cinemetric.operators.cleaning import (
     require,
     within,
 )
+from cinemetric.operators.frequent_sets import frequent_sets
 from cinemetric.operators.ranking import top, top_per_group
 from cinemetric.operators.similar_sets import most_similar
 from cinemetric.operators.tags import explode_tags
@@ -251,11 +252,12 @@ def movie_tags(raw: DataFrame, kinds: tuple[str, ...] = tuple(TAG_KINDS)) -> Dat
     Tags come from all clean rows of a movie, without empty and unknown ones. Rows with the same
     tags are merged before the shuffle, so a movie listed very often costs little.
     """
-    tokens = [
-        F.transform(F.filter(F.transform(split_tokens(F.col(TAG_KINDS[kind])), trim_ascii), lambda t: ~t.isin("", UNKNOWN)), lambda t, kind=kind: F.concat(F.lit(f"{kind}:"), t))
-        for kind in kinds
-    ]
-    rows = clean_catalog(raw).where("movie_id is not null").select("movie_id", "rating_score", F.array_distinct(F.concat(*tokens)).alias("tags"))
+
+    def tokens(kind: str) -> Column:
+        named = F.filter(F.transform(split_tokens(F.col(TAG_KINDS[kind])), trim_ascii), lambda t: ~t.isin("", UNKNOWN))
+        return F.transform(named, lambda t: F.concat(F.lit(f"{kind}:"), t))
+
+    rows = clean_catalog(raw).where("movie_id is not null").select("movie_id", "rating_score", F.array_distinct(F.concat(*map(tokens, kinds))).alias("tags"))
     return rows.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"), F.avg("rating_score").alias("score"))
 
 
@@ -265,6 +267,12 @@ def similar_movies(raw: DataFrame, k: int = 5) -> DataFrame:
     return found.withColumnsRenamed({"id": "movie_id"})
 
 
+def frequent_tag_sets(raw: DataFrame, min_support: int = 20) -> DataFrame:
+    """Every combination of genres, countries and directors that ``min_support`` movies share, with their mean score."""
+    sets = frequent_sets(movie_tags(raw).select("tags", F.col("score").alias("value")), min_support)
+    return sets.withColumnsRenamed({"row_count": "movie_count", "mean": "avg_rating"})
+
+
 # ---------------------------------------------------------------- other groupings
 
 
@@ -425,3 +433,7 @@ def run_genre_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_movies(_raw(spark, base_dir))
+
+
+def run_frequent_tag_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frequent_tag_sets(_raw(spark, base_dir))

@@ -8,19 +8,16 @@ the numbers.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators.scan import neighbours, running_count
 from cinemetric.plans.catalog_files import LINES, parse_job
 from cinemetric.plans.catalogue import CATALOGUE, CATALOGUE_COLUMNS
-from cinemetric.plans.commits import commit, committed
+from cinemetric.plans.commits import FILES_SCHEMA, commit, committed, next_files
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
-MARKER_SCHEMA = "step bigint, last_file string"
 VALUES = [c for c in CATALOGUE_COLUMNS if c != "movie_id"]
 
 
@@ -74,25 +71,13 @@ def catalogue_history_job(spark: SparkSession, catalog: DataFrame, lines: DataFr
     history as all at once. A file that sorts before one already applied would change versions
     that were handed out, so it is refused with an error.
     """
-    steps = committed(spark, out_dir, MARKER_SCHEMA)
-    step, applied_to = len(steps) + 1, steps[-1]["last_file"] if steps else None
-    name = F.col("file_name")
-    names = lines.select("file_name").distinct()
-    if applied_to is not None:
-        applied = [spark.read.schema("file_name string").parquet(f"{out_dir}/files/{i:08d}") for i in range(1, step)]
-        late = names.where(name <= applied_to).join(reduce(DataFrame.union, applied), "file_name", "left_anti").agg(F.min("file_name")).first()[0]
-        if late is not None:
-            raise ValueError(f"file {late!r} sorts before {applied_to!r}, which the history already has")
-        names = names.where(name > applied_to)
-    if max_files is not None:
-        names = names.orderBy("file_name").limit(max_files)
-    names = save_table(names, f"{out_dir}/files/{step:08d}")
-    last_file = names.agg(F.max("file_name")).first()[0]
-    if last_file is None and steps:
+    steps = committed(spark, out_dir, FILES_SCHEMA)
+    step = len(steps) + 1
+    arrived, last_file = next_files(spark, out_dir, lines, steps, max_files)
+    if steps and last_file == steps[-1]["last_file"]:
         return with_current(read_history(spark, out_dir, len(steps)))
 
-    arrived = lines.where(name <= last_file) if last_file is not None else lines.limit(0)
-    records, _ = parse_job(spark, arrived if applied_to is None else arrived.where(name > applied_to), f"{out_dir}/deliveries/{step:08d}")
+    records, _ = parse_job(spark, arrived, f"{out_dir}/deliveries/{step:08d}")
     records = records.select(*CATALOGUE_COLUMNS, "file_name", "line_no")
     if steps:
         touched = read_history(spark, out_dir, len(steps)).join(records.select("movie_id").distinct(), "movie_id", "left_semi")
@@ -104,7 +89,7 @@ def catalogue_history_job(spark: SparkSession, catalog: DataFrame, lines: DataFr
     work = new_run_dir(spark, "catalogue-history")
     current = save_table(current, f"{work}/current")
     new_versions(records, current, work).write.mode("overwrite").parquet(f"{out_dir}/versions/{step:08d}")
-    commit(spark, out_dir, {"step": step, "last_file": last_file if last_file is not None else applied_to})
+    commit(spark, out_dir, {"step": step, "last_file": last_file})
     return with_current(read_history(spark, out_dir, step))
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.time import HOUR_MS, floor_ms, minute_start
+from cinemetric.operators.as_of import join_as_of
 from cinemetric.operators.keyed_state import dedup_log
+from cinemetric.operators.level_shifts import level_shifts
 from cinemetric.operators.metrics import (
     BYTES_PER_MIB,
     ROWS_PER_BLOCK,
@@ -25,7 +27,7 @@ from cinemetric.operators.metrics import (
     select_series,
     with_empty_labels,
 )
-from cinemetric.operators.scan import neighbours, running_count, seq_blocks
+from cinemetric.operators.scan import neighbours, running_count, seq_blocks, time_blocks
 from cinemetric.session import new_run_dir, save_table
 from cinemetric.sources.tables import read_table
 
@@ -348,6 +350,28 @@ def autoscaling_review(log: DataFrame, cpu: DataFrame, target: float = 60.0, low
     return both.withColumn("wanted_replicas", F.when(F.col("cpu_utilisation").isNotNull(), bounded)).orderBy("minute")
 
 
+def operation_cpu(log: DataFrame, cpu: DataFrame, max_age_ms: int = 300_000) -> DataFrame:
+    """Every operation with the cluster's CPU use when it was served: the latest value that is not later.
+
+    A value ``max_age_ms`` old or older is out of date; an operation without a newer one keeps
+    its row with nulls. Late rows get the CPU use of their ``ts``.
+    """
+    use = cluster_cpu_utilisation(cpu).select("ts_ms", (F.col("ts_ms") * 1000).alias("since"), "cpu_utilisation")
+    ops = dedup_log(log).select("seq", "ts", F.unix_micros("ts").alias("at"))
+    joined = join_as_of(ops, use, ("at", "since"), max_age_ms * 1000, step=4 * STEP_MS * 1000)
+    return joined.select("seq", "ts", F.col("ts_ms").alias("cpu_ts_ms"), "cpu_utilisation")
+
+
+def cpu_level_shifts(cpu: DataFrame, slack: float = 5.0, limit: float = 200.0, block_ms: int = 24 * HOUR_MS) -> DataFrame:
+    """Spans in which a node's CPU use stayed away from its mean, by a cumulative sum in each direction.
+
+    Distances beyond ``slack`` percent add up; a shift is found once they exceed ``limit``.
+    """
+    use = save_table(cpu_utilisation(cpu), f"{new_run_dir(cpu.sparkSession, 'cpu-shifts')}/utilisation")
+    found = level_shifts(use, ["instance"], "ts_ms", "cpu_utilisation", time_blocks("ts_ms", block_ms), slack, limit)
+    return found.withColumnsRenamed({"start": "start_ts_ms", "detected": "detected_ts_ms", "end": "end_ts_ms"})
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -487,3 +511,11 @@ def run_autoscaling_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the minute-by-minute review and return it."""
     review = autoscaling_review(read_table(spark, base_dir, LOG), read_table(spark, base_dir, CPU))
     return save_table(review, f"{new_run_dir(spark, 'autoscaling-review')}/minutes")
+
+
+def run_kv_operation_cpu(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operation_cpu(read_table(spark, base_dir, LOG), read_table(spark, base_dir, CPU))
+
+
+def run_cpu_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cpu_level_shifts(read_table(spark, base_dir, CPU))

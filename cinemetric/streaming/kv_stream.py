@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.functions.time import hour_start
+from cinemetric.functions.time import hour_start, minute_start
 from cinemetric.operators import keyed_state as kv
 from cinemetric.operators.seq_sets import SET_SCHEMA, seq_set, union_sets, unseen
 from cinemetric.plans.kv_jobs import KEY_STATE_SCHEMA, merge_key_states
@@ -81,7 +81,7 @@ def upserting_writer(
 
 def request_counts(ops: DataFrame) -> DataFrame:
     """Operations per minute of ts and kind."""
-    minute = F.date_trunc("minute", "ts").alias("minute")
+    minute = minute_start(F.col("ts")).alias("minute")
     return ops.groupBy(minute, "op").agg(F.count(F.lit(1)).alias("op_count"))
 
 

@@ -26,6 +26,8 @@ REPORTS = [
     "target_flap_report",
     "monitoring_alert_job",
     "autoscaling_review_job",
+    "kv_operation_cpu",
+    "cpu_level_shifts",
 ]
 
 
