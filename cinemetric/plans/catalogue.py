@@ -186,7 +186,9 @@ def top_movies_per_genre(raw: DataFrame, min_votes: int = 5000, k: int = 5) -> D
 
 def genre_tag_variants(raw: DataFrame) -> DataFrame:
     """Genre spellings that differ only in case or surrounding Unicode whitespace."""
-    rows = explode_genres(raw).withColumn("normalized", F.lower(strip_unicode(F.col("genre"))))
+    # Letters with two lower-case forms, such as the sigma at a word's end, count as one.
+    folded = F.translate(F.lower(strip_unicode(F.col("genre"))), "ςſ", "σs")
+    rows = explode_genres(raw).withColumn("normalized", folded)
     # Distinct spellings first, so the variant list is built from one row per spelling.
     spellings = rows.groupBy("normalized", "genre").agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -241,6 +243,34 @@ def genre_volume_lenient(raw: DataFrame) -> DataFrame:
     )
 
 
+def genre_report_comparison(raw: DataFrame) -> DataFrame:
+    """Why :func:`genre_volume` and :func:`genre_volume_lenient` count different numbers of movies in a genre.
+
+    One row per genre of either report with both counts and the tag occurrences behind the
+    difference: scores out of range that only the lenient report counts, rows without an id that only
+    the other one counts, and tags that the two trim to different genres. ``script_count =
+    cluster_count + out_of_range - no_id + moved_in - moved_out``.
+    """
+    rows = require(raw.select("movie_id", "year", "rating_score", "genres"), ["year", "rating_score"]).fillna({"genres": UNKNOWN})
+    tokens = rows.select("movie_id", F.col("rating_score").between(0, 10).alias("in_range"), F.explode(split_tokens(F.col("genres"))).alias("token"))
+    has_id, in_range = F.col("movie_id").isNotNull(), F.col("in_range")
+    cluster, script = trim_ascii(F.col("token")), strip_unicode(F.col("token"))
+    moved = has_id & in_range & (cluster != script)
+
+    def part(genre: Column, present: Column, **counts: Column) -> Column:
+        names = ("cluster_count", "script_count", "out_of_range", "no_id", "moved_in", "moved_out")
+        return F.when(present, F.struct(genre.alias("genre"), *[counts.get(n, F.lit(False)).cast("bigint").alias(n) for n in names]))
+
+    sides = F.array_compact(
+        F.array(
+            part(cluster, in_range, cluster_count=F.lit(True), no_id=~has_id, moved_out=moved),
+            part(script, F.lit(True), script_count=has_id, out_of_range=has_id & ~in_range, moved_in=moved),
+        )
+    )
+    counted = tokens.select(F.explode(sides).alias("side")).select("side.*")
+    return counted.groupBy("genre").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
+
+
 # ---------------------------------------------------------------- movies by their tags
 
 TAG_KINDS = {"genre": "genres", "country": "countries", "director": "directors"}
@@ -437,3 +467,7 @@ def run_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_frequent_tag_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_tag_sets(_raw(spark, base_dir))
+
+
+def run_genre_report_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_report_comparison(_raw(spark, base_dir))

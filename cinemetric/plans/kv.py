@@ -206,6 +206,29 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LOG)
 
 
+def kv_store_growth(log: DataFrame, limit_bytes: int = 512 << 20, rows_per_block: int = kv.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per UTC minute with an operation: keys stored for the first time, and the keys and bytes then held.
+
+    ``bytes`` are those of all keys and their texts, ``memory_share`` is their part of
+    ``limit_bytes``. Each stored text is compared with the one it replaces, so a minute only
+    adds up differences, and the store's size is a running total over the minutes.
+    """
+    ops = kv.operations(log).select("seq", "key", "op", "value", minute_start(F.col("ts")).alias("minute"))
+    replayed = save_table(kv.replay(ops, sized_by=log).select("seq", "key", "minute", "held", "stored"), f"{new_run_dir(log.sparkSession, 'kv-growth')}/replayed")
+    stored = neighbours(replayed.filter("stored"), ["key"], "seq", ["held"], seq_blocks(log, "seq", rows_per_block))
+    is_new = F.col("prev_held").isNull()
+    grown = F.octet_length("held") - F.coalesce(F.octet_length("prev_held"), F.lit(0)) + F.when(is_new, F.octet_length("key")).otherwise(0)
+    changes = stored.groupBy("minute").agg(F.count_if(is_new).alias("new_keys"), F.sum(grown).alias("grown"))
+    minutes = replayed.select("minute").distinct().join(changes, "minute", "left").fillna(0)
+    upto = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a minute
+    held = F.sum("grown").over(upto)
+    return minutes.select("minute", "new_keys", F.sum("new_keys").over(upto).alias("keys"), held.alias("bytes"), (held / F.lit(limit_bytes)).alias("memory_share"))
+
+
+def run_kv_store_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kv_store_growth(read_table(spark, base_dir, LOG))
+
+
 def run_kv_dedup_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return kv_dedup_log(_log(spark, base_dir))
 

@@ -14,9 +14,9 @@ exploded AS (
   FROM clean, unnest(string_split(genres, '/')) AS t(g)
 ),
 norm AS (
-  SELECT genre, lower(regexp_replace(genre,
+  SELECT genre, translate(lower(regexp_replace(genre,
       '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
-      '', 'g')) AS normalized
+      '', 'g')), 'ςſ', 'σs') AS normalized
   FROM exploded
 )
 SELECT normalized, list_sort(list(DISTINCT genre)) AS variants, count(*) AS rows

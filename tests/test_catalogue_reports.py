@@ -28,6 +28,7 @@ REPORTS = [
     "duplicate_movie_report",
     "genre_score_histogram",
     "genre_pair_affinity",
+    "genre_report_comparison",
 ]
 
 
@@ -35,3 +36,13 @@ REPORTS = [
 def test_report_matches_reference_sql(spark, sf001, name):
     df = getattr(catalogue, f"run_{name}")(spark, sf001)
     assert_same_rows(df, reference_sql(name), sf001)
+
+
+def test_spellings_with_a_final_sigma_or_a_long_s_are_variants(spark):
+    genres = "ΟΔΟΣ/οδοσ/οδος/ſo/SO/other"
+    rows = spark.createDataFrame([(1, 2000.0, 5.0, genres)], "movie_id long, year double, rating_score double, genres string")
+    for name in catalogue.CATALOGUE_COLUMNS:
+        if name not in rows.columns:
+            rows = rows.selectExpr("*", f"cast(null as string) as {name}")
+    got = {r.normalized: r.rows for r in catalogue.genre_tag_variants(rows).collect()}
+    assert got == {"οδοσ": 3, "so": 2}
