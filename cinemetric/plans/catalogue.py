@@ -154,10 +154,12 @@ def genre_volume(raw: DataFrame) -> DataFrame:
 
 def genre_ratings(raw: DataFrame, min_support: int = 20) -> DataFrame:
     """Genres with at least ``min_support`` tagged rows, best mean first."""
-    stats = count_and_mean(explode_genres(raw), ["genre"])
-    return having_at_least(stats, "movie_count", min_support).orderBy(
-        F.col("avg_rating").desc(), F.col("genre")
-    )
+    return best_genres(count_and_mean(explode_genres(raw), ["genre"]), min_support)
+
+
+def best_genres(volume: DataFrame, min_support: int = 20) -> DataFrame:
+    """:func:`genre_ratings` from a genre volume that is already there."""
+    return having_at_least(volume, "movie_count", min_support).orderBy(F.col("avg_rating").desc(), F.col("genre"))
 
 
 def rare_genre_tags(raw: DataFrame, min_support: int = 20) -> DataFrame:

@@ -153,13 +153,12 @@ def split_records(complete: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(headers, data)``: headers as (file_name, header array); data records as
     (file_name, line_no, fields, header). The header is each file's first record.
     """
-    fielded = _fields(complete, "record", "fields").drop("record")
-    first = fielded.groupBy("file_name").agg(
-        F.min_by(F.struct("line_no", "fields"), F.col("line_no")).alias("h")
+    first = complete.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header_record")
     )
-    headers = first.select("file_name", F.col("h.line_no").alias("header_line"), F.col("h.fields").alias("header"))
-    data = fielded.join(headers, "file_name").filter(F.col("line_no") != F.col("header_line"))
-    return headers.drop("header_line"), data.drop("header_line")
+    headers = _fields(first, "header_record", "header").drop("header_record")
+    data = complete.join(headers, "file_name").filter(F.col("line_no") != F.col("header_line")).drop("header_line")
+    return headers.drop("header_line"), _fields(data, "record", "fields").drop("record")
 
 
 def _missing(v: Column) -> Column:

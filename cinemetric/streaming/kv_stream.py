@@ -146,6 +146,9 @@ def hit_ratio_writer(out_dir: str, fold_every: int = FOLD_EVERY):
         spark, is_get = batch.sparkSession, F.col("op") == kv.GET
         new = new_operations(batch, batch_id, out_dir, fold_every).select("key", "op", hour_start(F.col("ts")).alias("hour"), "seq")
         earlier = rows_since_fold(spark, f"{out_dir}/open", OPEN_SCHEMA, batch_id, fold_every).drop(BATCH_ID)
+        whole = batch_id % fold_every == 0
+        if not whole:  # only keys of this micro-batch can change
+            earlier = earlier.join(new.select("key").distinct(), "key", "left_semi")
         rows = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
         first = rows.filter(~is_get).groupBy("key").agg(
             F.min("seq").alias("first"), F.min(F.when(~F.col("new"), F.col("seq"))).alias("known")
@@ -155,7 +158,6 @@ def hit_ratio_writer(out_dir: str, fold_every: int = FOLD_EVERY):
         gets = rows.filter(is_get).join(first, "key", "left").filter(~counted).withColumn("hit", hit)
         gets = save_table(gets, f"{out_dir}/gets/{BATCH_ID}={batch_id}")
 
-        whole = batch_id % fold_every == 0
         misses = gets.filter(~F.col("hit") & (F.col("new") | F.lit(whole)))
         writes = first.filter(F.lit(whole) | F.col("known").isNull() | (F.col("first") < F.col("known")))
         writes = writes.select("key", F.lit(kv.SET).alias("op"), F.lit(None).cast("timestamp").alias("hour"), F.col("first").alias("seq"))
