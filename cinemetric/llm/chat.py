@@ -1,9 +1,10 @@
 """Format conversations as training sequences, with Spark expressions only.
 
-A long conversation becomes several sequences. Prefix sums of the turns' token counts
-place each turn in one of them, where it is new; the turns just before a sequence's first
-new turn are repeated as context, up to ``history`` tokens, and so is a system turn that
-opens the conversation. Only new assistant turns are targets: repeated ones are masked.
+A long conversation becomes several sequences. Each is filled with turns, by prefix sums of
+their token counts, until the next turn would exceed the budget; there these turns are new.
+The turns just before a sequence's first new turn are repeated as context, up to ``history``
+tokens, and so is a system turn that opens the conversation. Only new assistant turns are
+targets: repeated ones are masked.
 """
 
 from __future__ import annotations
@@ -12,63 +13,93 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|line|>"
+ESCAPED = r"<(\\*)\|"  # what gets one more backslash in a text
 
 
 def escape(text: Column) -> Column:
     """Put one more backslash between ``<`` and ``|``, so that no text holds a control string."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+    return F.regexp_replace(text, ESCAPED, r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def sequence_starts(ends: Column, first_room: int, room: Column) -> Column:
+    """Tokens before each sequence of a conversation, from the sorted ``ends`` of its turns in tokens.
+
+    A sequence takes turns while they fit in ``first_room`` tokens, or in ``room`` after the first
+    sequence. A turn that is longer than that stands alone.
+    """
+
+    def add(state: Column, end: Column) -> Column:
+        limit = F.when(F.size(state["starts"]) == 1, F.lit(first_room)).otherwise(room)
+        start = F.element_at(state["starts"], -1)
+        full = (state["until"] > start) & (end - start > limit)
+        return F.struct(F.when(full, F.array_append(state["starts"], state["until"])).otherwise(state["starts"]).alias("starts"), end.alias("until"))
+
+    nothing = F.struct(F.array(F.lit(0).cast("long")).alias("starts"), F.lit(0).cast("long").alias("until"))
+    return F.aggregate(ends, nothing, add, lambda state: state["starts"])
+
+
 def format_conversations(conversations: DataFrame, budget: int = 4096, history: int = 512) -> DataFrame:
     """One row per training sequence of ``conversations(conv_id, turn, role, text)``.
 
     Returns ``conv_id``, ``span`` (order of the sequence in its conversation), ``formatted``,
     ``n_context`` (repeated turns, which come first), ``n_new`` and ``targets``: start and
     length, in code points, of each text to learn from. A sequence holds about ``budget``
-    tokens at most, one for four characters and four for the marks of a turn; a turn is never
-    cut, so one above the budget stands in a longer sequence. Null roles and texts count
-    as empty, turns with equal numbers are ordered by role and text, repeated rows are
+    tokens at most, one for four characters, a turn's marks included; a turn is never cut,
+    so one above the budget stands in a longer sequence. An opening system turn above half
+    the budget is not repeated. Null roles and texts count as empty, rows without ``conv_id`` are
+    one conversation, turns with equal numbers are ordered by role and text, repeated rows are
     turns of their own, and further columns are ignored.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    whole = Window.partitionBy("conv_id")
+    # Grouped by a struct, so that conversations without an id join as well, and the join finds its rows in place.
+    order = Window.partitionBy("key").orderBy("turn", "role", "text")
     turns = (
-        conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("tokens", F.expr("4 + length(text) div 4"))
+        conversations.select(
+            F.struct("conv_id").alias("key"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        )
+        .withColumn("tokens", F.ceil((F.length("role") + F.length("text") + F.regexp_count("text", F.lit(ESCAPED)) + len(START + "\n" + END)) / 4))
         .withColumn("place", F.row_number().over(order))
         .withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
-        .withColumn("opens", (F.col("place") == 1) & (F.col("role") == "system"))
-        .withColumn("fixed", F.sum(F.when(F.col("opens"), F.col("tokens")).otherwise(0)).over(whole) + 2 * F.max("tokens").over(whole))
-        .withColumn("stride", F.greatest(F.lit(1), F.lit(budget - history) - F.col("fixed")))
-        .withColumn("own", F.expr("before div stride"))
-        .withColumn("last", F.max("own").over(whole))
-        .withColumn("until", F.when(F.col("opens"), F.col("last")).otherwise(F.least("last", F.expr(f"(before + {history}) div stride"))))
+        .withColumn("opens", (F.col("place") == 1) & (F.col("role") == "system") & (F.col("tokens") <= budget // 2))
+    )
+    starts = (
+        turns.groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.col("before") + F.col("tokens"))).alias("ends"), F.sum(F.when(F.col("opens"), F.col("tokens")).otherwise(0)).alias("fixed"))
+        .select("key", sequence_starts(F.col("ends"), budget, F.lit(budget - history) - F.col("fixed")).alias("starts"))
+    )
+    by_tokens = Window.partitionBy("key").orderBy("before")
+    turns = (
+        turns.join(starts, "key")
+        .withColumn("first", F.array_contains("starts", F.col("before")).cast("int"))
+        .withColumn("last", F.size("starts") - 1)
+        .drop("starts")
+        .withColumn("own", F.sum("first").over(by_tokens.rangeBetween(Window.unboundedPreceding, 0)) - 1)
+        .withColumn("until", F.sum("first").over(by_tokens.rangeBetween(Window.unboundedPreceding, history)) - 1)
+        .withColumn("until", F.when(F.col("opens"), F.col("last")).otherwise(F.col("until")))
     )
     body = escape(F.col("text"))
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(LINE)), F.lit("\n"))
-    so_far = Window.partitionBy("conv_id", "span").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("key", "span").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        turns.select("conv_id", "place", "own", F.col("role") == "assistant", head.alias("head"), body.alias("body"), F.explode(F.sequence("own", "until")).alias("span"))
-        .toDF("conv_id", "place", "own", "answers", "head", "body", "span")
+        turns.select("key", "place", "own", F.col("role") == "assistant", head.alias("head"), body.alias("body"), F.explode(F.sequence("own", "until")).alias("span"))
+        .toDF("key", "place", "own", "answers", "head", "body", "span")
         .withColumn("new", F.col("span") == F.col("own"))
         .withColumn("rendered", F.concat("head", "body", F.lit(END)))
         .withColumn("start", F.sum(F.length("rendered")).over(so_far) - F.length("body") - len(END))
     )
     target = F.when(F.col("new") & F.col("answers"), F.struct("start", F.length("body").alias("length")))
     return (
-        placed.groupBy("conv_id", "span")
+        placed.groupBy("key", "span")
         .agg(
             F.array_sort(F.collect_list(F.struct("place", "rendered"))).alias("turns"),
             F.array_sort(F.collect_list(target)).alias("targets"),
             F.count_if(~F.col("new")).alias("n_context"),
             F.count_if("new").alias("n_new"),
         )
-        .where("n_new > 0")
-        .select("conv_id", "span", F.array_join("turns.rendered", "").alias("formatted"), "n_context", "n_new", "targets")
+        .select("key.conv_id", "span", F.array_join("turns.rendered", "").alias("formatted"), "n_context", "n_new", "targets")
     )
 
 
