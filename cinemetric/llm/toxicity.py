@@ -1,7 +1,7 @@
 """Toxicity score of texts, by a weighted grammar of finite-state transducers.
 
-Words are read as symbols: insult, threat, target, negation, reporting verb, end of a
-clause. Transducers for negation and for reported speech rewrite the symbols in their
+Words are read as symbols: insult, threat, target, negation, reporting verb, quotation mark, end
+of a clause. Transducers for negation and for reported speech rewrite the symbols in their
 scope, and a last one names the pattern of each clause. They are composed into one machine. A text's
 score weighs the patterns of its clauses, so a word counts by the clause it stands in.
 """
@@ -19,7 +19,8 @@ from cinemetric.llm.batches import texts
 from cinemetric.llm.labelled import held_out, training_rows, with_scores
 from cinemetric.sources.tables import read_table
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, END, DENIED, QUOTED, NOTHING = "ihtnredq-"
+INSULT, THREAT, TARGET, NEGATION, REPORT, END, DENIED, QUOTED, OPEN, CLOSE, NOTHING = "ihtnredq<>-"
+SYMBOLS = (INSULT, THREAT, TARGET, NEGATION, REPORT, END, DENIED, QUOTED, OPEN, CLOSE)
 WORDS = {
     INSULT: "idiot idiots moron morons stupid loser losers scum trash pathetic disgusting worthless clown fool jerk imbecile dumbass idiota estúpido imbécil débile dummkopf blödmann",
     THREAT: "kill murder strangle stab töten umbringen tuer matar",
@@ -28,20 +29,35 @@ WORDS = {
     REPORT: "said says wrote claimed quoted called sagte schrieb dit écrit dijo escribió",
 }
 CLAUSE_ENDS = tuple(".,;:!?")
+QUOTES = "\"«»„“”‹›"
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&«»„“”‚‘’…-"
 # Pattern of a clause, and the weight it has before any label is seen.
-PATTERNS = {"A": 4.0, "I": 3.5, "T": 4.0, "H": 1.0, "M": 0.5}
+PATTERNS = {"A": 4.0, "I": 2.5, "T": 4.0, "H": 1.0, "M": 0.5}
 PRIOR_ODDS = -3.0
 Machine = dict[tuple, tuple]
 
 
-def scope(opener: str, rewritten: dict[str, str]) -> Machine:
-    """After ``opener``, and until the clause ends, write other symbols."""
-    symbols = {INSULT, THREAT, TARGET, NEGATION, REPORT, END, DENIED, QUOTED}
+def negation() -> Machine:
+    """From a negation to the clause's end, insults and threats are denied."""
     moves: Machine = {}
-    for symbol in symbols:
-        moves["out", symbol] = ("in" if symbol == opener else "out", symbol)
-        moves["in", symbol] = ("out" if symbol == END else "in", rewritten.get(symbol, symbol))
+    for symbol in SYMBOLS:
+        moves["out", symbol] = ("in" if symbol == NEGATION else "out", symbol)
+        moves["in", symbol] = ("out" if symbol == END else "in", DENIED if symbol in (INSULT, THREAT) else symbol)
+    return moves
+
+
+def reported_speech() -> Machine:
+    """After a reporting verb, insults and threats are quoted: to the clause's end, or to the end of a quotation.
+
+    The quotation may begin in the verb's clause or right after it, as in ``She said: "..."``.
+    """
+    moves: Machine = {}
+    for symbol in SYMBOLS:
+        quoted = QUOTED if symbol in (INSULT, THREAT) else symbol
+        moves["out", symbol] = ("in" if symbol == REPORT else "out", symbol)
+        moves["in", symbol] = ({END: "said", OPEN: "quotation"}.get(symbol, "in"), quoted)
+        moves["said", symbol] = ({REPORT: "in", OPEN: "quotation"}.get(symbol, "out"), symbol)
+        moves["quotation", symbol] = ("out" if symbol == CLOSE else "quotation", quoted)
     return moves
 
 
@@ -56,7 +72,8 @@ def clause_patterns() -> Machine:
             new = symbol if symbol in strength else "mild"
             moves[state, symbol] = ((max(found, new, key=strength.get), aimed), NOTHING)
         moves[state, TARGET] = ((found, True), NOTHING)
-        moves[state, NEGATION] = moves[state, REPORT] = (state, NOTHING)
+        for symbol in (NEGATION, REPORT, OPEN, CLOSE):
+            moves[state, symbol] = (state, NOTHING)
         moves[state, END] = ("out", name)
     return moves
 
@@ -79,13 +96,11 @@ def compose(first: Machine, second: Machine) -> Machine:
 
 
 def grammar() -> Machine:
-    negated = scope(NEGATION, {INSULT: DENIED, THREAT: DENIED})
-    reported = scope(REPORT, {INSULT: QUOTED, THREAT: QUOTED})
-    return compose(compose(negated, reported), clause_patterns())
+    return compose(compose(negation(), reported_speech()), clause_patterns())
 
 
 class Symbols(dict):
-    """What each word is read as: nothing for most, else its symbol, and the end of a clause."""
+    """What each word is read as: nothing for most, else its symbol, with quotation marks and the end of a clause."""
 
     def __init__(self, stems: frozenset[str]):
         self.stems = stems
@@ -99,7 +114,11 @@ class Symbols(dict):
         symbol = self.known.get(word, "")
         if not symbol and any(word[:n] in self.stems for n in self.lengths):
             symbol = INSULT
-        result = self[raw] = symbol + END * raw.endswith(CLAUSE_ENDS)
+        bare = raw.rstrip(QUOTES)
+        ends = END * (bare.endswith(CLAUSE_ENDS) or raw.endswith(CLAUSE_ENDS))
+        closes = CLOSE * any(mark in QUOTES for mark in raw[len(raw.rstrip(EDGES)) :])
+        opens = OPEN * any(mark in QUOTES for mark in raw[: len(raw) - len(raw.lstrip(EDGES))])
+        result = self[raw] = opens + symbol + ends + closes
         return result
 
 
