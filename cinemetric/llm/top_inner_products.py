@@ -1,9 +1,10 @@
 """Exact search for the largest inner products, as a join of Voronoi cells.
 
 A bounded number of pivots divides queries and data into cells. Each cell's queries are
-first answered from the data of their own cell; the worst of these answers and the
-cell's radius then bound what any outside vector must reach. Only vectors that can reach it are
-copied to the cell, where the search is repeated on them.
+first answered from the data of their own cell. The worst of these answers and the queries' distance
+from the pivot, taken for rings around it, then bound what any vector must reach to matter in the
+cell. Neighbouring cells with few queries form a group; a vector is copied to the groups where
+it may matter, once each, and the search is repeated there.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cinemetric.sources.tables import read_table
 
 FINITE = "v is not null and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
 
+RINGS = 8  # parts of a cell's queries, by distance from the pivot
+
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The column's lists as rows, filled up with zeros to ``width``."""
@@ -43,8 +46,36 @@ def best(scores: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, n
     return row[rank < count], column[rank < count]
 
 
+def neighbouring_groups(centres: np.ndarray, queries: dict[int, int], most: int) -> list[list[int]]:
+    """Cells in groups of at most ``most`` queries, or one cell; each group grows by the cell nearest to its first."""
+    groups, left = [], sorted(queries)
+    while left:
+        first = left[0]
+        left.sort(key=lambda c: (c != first, float(((centres[c] - centres[first]) ** 2).sum())))
+        size = np.cumsum([queries[c] for c in left])
+        taken = max(1, int(np.searchsorted(size, most, side="right")))
+        groups.append(left[:taken])
+        left = sorted(left[taken:])
+    return groups
+
+
+def cells_reached(rows: np.ndarray, centres: np.ndarray, radius: np.ndarray, longest: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each row and ring of queries: whether their inner product may reach ``least``.
+
+    A ring's queries are within ``radius`` of its centre and no longer than ``longest``. The product is
+    at most the centre's plus the radius times the row's length, and also follows from the lengths of both and
+    the least distance between them.
+    """
+    product = rows @ centres.T
+    norm = np.linalg.norm(rows, axis=1)[:, None]
+    square = (centres**2).sum(axis=1)
+    apart = np.maximum(np.sqrt(np.maximum(norm**2 - 2 * product + square, 0)) - radius, 0)
+    most = np.minimum(product + norm * radius, (longest**2 + norm**2 - apart**2) / 2)
+    return most * (1 + 1e-9) + 1 >= least
+
+
 def top_inner_products(
-    vectors: DataFrame, is_query: Column, count: int = 5, pivots: int = 64, data_block: int = 8192, query_block: int = 1024
+    vectors: DataFrame, is_query: Column, count: int = 5, pivots: int = 64, data_block: int = 32768, query_block: int = 1024
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``count`` largest inner products of each query of ``vectors(vec_id, v)``.
 
@@ -67,74 +98,78 @@ def top_inner_products(
             cell = apart.argmin(axis=1)
             distance = np.linalg.norm(rows - centres[cell], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance)], [*batch.schema.names, "cell", "distance"]
+                [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance), pa.array(norm)], [*batch.schema.names, "cell", "distance", "norm"]
             )
 
     kind = usable.schema["v"].dataType.simpleString()
-    placed = save_table(usable.mapInArrow(to_cells, f"vec_id bigint, v {kind}, asks boolean, cell int, distance double"), f"{work}/cells")
+    placed = save_table(usable.mapInArrow(to_cells, f"vec_id bigint, v {kind}, asks boolean, cell int, distance double, norm double"), f"{work}/cells")
     summary = {  # one row per cell, so at most one per pivot
         r.cell: r
-        for r in placed.groupBy("cell").agg(
-            F.count("*").alias("size"), F.count_if("asks").alias("queries"), F.max(F.when(F.col("asks"), F.col("distance"))).alias("radius")
-        ).collect()
+        for r in placed.groupBy("cell").agg(F.count("*").alias("size"), F.count_if("asks").alias("queries"), F.max(F.when(F.col("asks"), F.col("distance"))).alias("radius")).collect()
     }
-    total = sum(r.size for r in summary.values())
-    asked = {c: -(-r.queries // query_block) for c, r in summary.items() if r.queries}
+    asked = {c: r.queries for c, r in summary.items() if r.queries}
     if not asked:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
 
     def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
-        if not queries.num_rows or not data.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         own, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-        scores = matrix(queries["v"], width) @ matrix(data["v"], width).T
-        scores[own[:, None] == ids] = -np.inf
-        row, column = best(scores, ids, count)
-        return pa.table({"query_id": own[row], "vec_id": ids[column], "score": scores[row, column].astype(np.int64)})
-
-    blocks = F.create_map(*[F.lit(int(x)) for pair in asked.items() for x in pair])
-
-    def search(data: DataFrame, parts: int) -> DataFrame:
-        """Answer each cell's queries from the rows of ``data`` that are marked for the cell."""
-        queries = (
-            placed.where("asks")
-            .withColumn("query_part", F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int"))
-            .withColumn("data_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        found = [(np.zeros(0, np.int64),) * 3]
+        asking = matrix(queries["v"], width)
+        for lo in range(0, len(ids) if len(own) else 0, 8192):
+            part = ids[lo : lo + 8192]
+            scores = asking @ matrix(data["v"].slice(lo, 8192), width).T
+            scores[own[:, None] == part] = -np.inf
+            row, column = best(scores, part, count)
+            found.append((own[row], part[column], scores[row, column].astype(np.int64)))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    def mapped(values: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(int(x)) for pair in values.items() for x in pair])
+
+    def search(queries: DataFrame, data: DataFrame, sizes: dict[int, int], rows: int) -> DataFrame:
+        """Answer the queries of each ``place`` from its data, in blocks; ``sizes`` counts a place's queries, ``rows`` bounds its data."""
+        blocks, parts = mapped({place: -(-n // query_block) for place, n in sizes.items()})[F.col("place")], -(-rows // data_block)
+        queries = queries.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), blocks).cast("int")).withColumn(
+            "data_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
         )
-        rows = data.withColumn("data_part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")).withColumn(
-            "query_part", F.explode(F.sequence(F.lit(0), blocks[F.col("cell")] - 1))
+        data = data.withColumn("data_part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")).withColumn(
+            "query_part", F.explode(F.sequence(F.lit(0), blocks - 1))
         )
-        keys = ["cell", "query_part", "data_part"]
-        return queries.select(*keys, "vec_id", "v").groupBy(*keys).cogroup(rows.select(*keys, "vec_id", "v").groupBy(*keys)).applyInArrow(
+        keys = ["place", "query_part", "data_part"]
+        return queries.select(*keys, "vec_id", "v").groupBy(*keys).cogroup(data.select(*keys, "vec_id", "v").groupBy(*keys)).applyInArrow(
             solve, "query_id bigint, vec_id bigint, score bigint"
         )
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    largest = max(r.size for r in summary.values())
-    near = save_table(search(placed.where(F.col("cell").isin(list(asked))), -(-largest // data_block)), f"{work}/near")
+    local = placed.withColumn("place", F.col("cell"))
+    near = search(local.where("asks"), local.where(F.col("cell").isin(list(asked))), asked, max(summary[c].size for c in asked))
     reached = near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == count).select("query_id", "score")
-    least = {  # for each cell with queries: what an outside vector must reach to matter there
-        r.cell: r.least
-        for r in placed.where("asks").join(reached, F.col("vec_id") == F.col("query_id"), "left")
-        .groupBy("cell").agg(F.min(F.coalesce("score", F.lit(-(1 << 62)))).alias("least")).collect()
-    }
-    cells = np.array(sorted(asked))
-    radius, bound = np.array([summary[c].radius for c in cells]), np.array([float(least[c]) for c in cells])
+    edge = F.create_map(*[F.lit(x) for c in asked for x in (c, summary[c].radius + 1e-9)])[F.col("cell")]
+    rings = (  # at most RINGS rows for each pivot
+        placed.where("asks").join(reached, F.col("vec_id") == F.col("query_id"), "left")
+        .groupBy("cell", F.floor(F.col("distance") / edge * RINGS).alias("ring"))
+        .agg(F.max("distance").alias("radius"), F.max("norm").alias("longest"), F.min(F.coalesce("score", F.lit(-(1 << 62)))).alias("least"))
+        .collect()
+    )
+    groups = neighbouring_groups(centres, asked, query_block)
+    group_of = {cell: number for number, cells in enumerate(groups) for cell in cells}
+    ring_group = np.array([group_of[r.cell] for r in rings])
+    ring_centres = centres[[r.cell for r in rings]]
+    radius, longest, least = (np.array([float(r[c]) for r in rings]) for c in ("radius", "longest", "least"))
 
     def to_where_it_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = matrix(batch.column("v"), width)
-            most = rows @ centres[cells].T + np.linalg.norm(rows, axis=1)[:, None] * radius
-            row, column = np.nonzero((most + 1 >= bound) & (batch.column("cell").to_numpy()[:, None] != cells))
-            for lo in range(0, len(row), 1 << 14):
-                take = pa.array(row[lo : lo + (1 << 14)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id").take(take), batch.column("v").take(take), pa.array(cells[column[lo : lo + (1 << 14)]].astype(np.int32))],
-                    ["vec_id", "v", "cell"],
-                )
-
-    copied = placed.select("vec_id", "v", "cell").mapInArrow(to_where_it_counts, f"vec_id bigint, v {kind}, cell int")
-    answers = near.union(search(copied, -(-total // data_block)))
+            for lo in range(0, batch.num_rows, 2048):
+                part = batch.slice(lo, 2048)
+                reaches = cells_reached(matrix(part.column("v"), width), ring_centres, radius, longest, least)
+                for group in range(len(groups)):
+                    rows = pa.array(np.flatnonzero(reaches[:, ring_group == group].any(axis=1)))
+                    if len(rows):
+                        yield pa.RecordBatch.from_arrays([*(part.column(c).take(rows) for c in ("vec_id", "v")), pa.array(np.full(len(rows), group, np.int32))], ["vec_id", "v", "place"])
+
+    copied = placed.select("vec_id", "v").mapInArrow(to_where_it_counts, f"vec_id bigint, v {kind}, place int")
+    sizes = {number: sum(asked[c] for c in cells) for number, cells in enumerate(groups)}
+    answers = search(placed.where("asks").withColumn("place", mapped(group_of)[F.col("cell")]), copied, sizes, sum(r.size for r in summary.values()))
     return answers.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
