@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|line|>"
+BUDGET, HISTORY = 4096, 512  # tokens of a sequence, and of the turns repeated in it
 ESCAPED = r"<(\\*)\|"  # what gets one more backslash in a text
 
 
@@ -42,18 +43,8 @@ def sequence_starts(ends: Column, first_room: int, room: Column) -> Column:
     return F.aggregate(ends, nothing, add, lambda state: state["starts"])
 
 
-def format_conversations(conversations: DataFrame, budget: int = 4096, history: int = 512) -> DataFrame:
-    """One row per training sequence of ``conversations(conv_id, turn, role, text)``.
-
-    Returns ``conv_id``, ``span`` (order of the sequence in its conversation), ``formatted``,
-    ``n_context`` (repeated turns, which come first), ``n_new`` and ``targets``: start and
-    length, in code points, of each text to learn from. A sequence holds about ``budget``
-    tokens at most, one for four characters, a turn's marks included; a turn is never cut,
-    so one above the budget stands in a longer sequence. An opening system turn above half
-    the budget is not repeated. Null roles and texts count as empty, rows without ``conv_id`` are
-    one conversation, turns with equal numbers are ordered by role and text, repeated rows are
-    turns of their own, and further columns are ignored.
-    """
+def sequences(conversations: DataFrame, budget: int, history: int) -> DataFrame:
+    """As :func:`format_conversations`, with ``key``, a struct of ``conv_id``, by which the rows stay partitioned."""
     # Grouped by a struct, so that conversations without an id join as well, and the join finds its rows in place.
     order = Window.partitionBy("key").orderBy("turn", "role", "text")
     turns = (
@@ -99,12 +90,27 @@ def format_conversations(conversations: DataFrame, budget: int = 4096, history:
             F.count_if(~F.col("new")).alias("n_context"),
             F.count_if("new").alias("n_new"),
         )
-        .select("key.conv_id", "span", F.array_join("turns.rendered", "").alias("formatted"), "n_context", "n_new", "targets")
+        .select("key", "span", F.array_join("turns.rendered", "").alias("formatted"), "n_context", "n_new", "targets")
     )
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """Per conversation: the turns and the target text that its sequences hold, unescaped, each once and in order."""
+def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+    """One row per training sequence of ``conversations(conv_id, turn, role, text)``.
+
+    Returns ``conv_id``, ``span`` (order of the sequence in its conversation), ``formatted``,
+    ``n_context`` (repeated turns, which come first), ``n_new`` and ``targets``: start and
+    length, in code points, of each text to learn from. A sequence holds about ``budget``
+    tokens at most, one for four characters, a turn's marks included; a turn is never cut,
+    so one above the budget stands in a longer sequence. An opening system turn above half
+    the budget is not repeated. Null roles and texts count as empty, rows without ``conv_id`` are
+    one conversation, turns with equal numbers are ordered by role and text, repeated rows are
+    turns of their own, and further columns are ignored.
+    """
+    return sequences(conversations, budget, history).select("key.conv_id", "span", "formatted", "n_context", "n_new", "targets")
+
+
+def read_back(formatted: DataFrame, by: str = "conv_id") -> DataFrame:
+    """Per conversation, named by the column ``by``: the turns and the target text that its sequences hold, unescaped, each once and in order."""
     pieces = F.split("formatted", r"<\|im_end\|>\n")
     new = F.slice(pieces, F.col("n_context").cast("int") + 1, F.col("n_new").cast("int"))
 
@@ -118,7 +124,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         return unescape(F.substr("formatted", span["start"] + 1, span["length"]))
 
     parts = formatted.select(
-        "conv_id",
+        by,
         F.struct(
             "span",
             F.array_join(F.transform(new, turn), "").alias("turns"),
@@ -128,10 +134,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
         F.length("formatted").alias("chars"),
     )
     return (
-        parts.groupBy("conv_id")
+        parts.groupBy(by)
         .agg(F.array_sort(F.collect_list("part")).alias("parts"), F.sum("n_new").alias("n_turns"), F.sum("chars").alias("formatted_chars"))
         .select(
-            "conv_id",
+            by,
             "n_turns",
             F.array_join("parts.turns", "").alias("turns"),
             F.array_join("parts.targets", "").alias("targets"),
@@ -142,8 +148,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Digests of what the formatted sequences of each conversation say, to check that nothing is lost."""
-    return read_back(format_conversations(conversations)).select(
-        "conv_id",
+    return read_back(sequences(conversations, BUDGET, HISTORY), "key").select(
+        "key.conv_id",
         "n_turns",
         F.sha2("turns", 256).alias("turns_sha256"),
         F.length("targets").cast("long").alias("loss_chars"),
