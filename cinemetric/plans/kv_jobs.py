@@ -24,13 +24,14 @@ from cinemetric.operators.seq_sets import SET_SCHEMA, added, seq_set, union_sets
 from cinemetric.plans.commits import commit as commit_step
 from cinemetric.plans.commits import committed
 from cinemetric.session import new_run_dir, save_table
+from cinemetric.sources.bucketed import read_bucketed, save_bucketed
 from cinemetric.sources.tables import read_table
 
 LOG = "kv_ops_log"
 DEFAULT_CHUNK_ROWS = 1 << 24
 STATE_SCHEMA = "key string, value string, last_seq bigint"
-# ``base`` is the step whose compacted state was written together with the step, if any.
-MARKER_SCHEMA = "step bigint, base bigint, hi bigint, hour bigint"
+# ``base`` is the step whose compacted state was written together with the step, if any, in ``buckets`` of the key.
+MARKER_SCHEMA = "step bigint, base bigint, hi bigint, hour bigint, buckets int"
 KEY_STATE_SCHEMA = "key string, incr_count bigint, latest_value string, latest_seq bigint"
 
 
@@ -58,12 +59,21 @@ def merge_store_states(states: dict[int, DataFrame]) -> DataFrame:
     )
 
 
-def _store_state_at(spark: SparkSession, state_dir: str, step: int, bases: list[int]) -> DataFrame:
+def store_state_at(spark: SparkSession, state_dir: str, step: int, bases: dict[int, int | None], keys: DataFrame | None = None) -> DataFrame:
+    """The map after ``step``: the last base at or before it and the deltas after that base.
+
+    ``bases`` gives each base's number of buckets. With ``keys``, only their rows: each part is
+    restricted before the parts are merged, so a bucketed base is joined where it lies.
+    """
     base = max((b for b in bases if b <= step), default=0)
-    parts = {base: spark.read.parquet(f"{state_dir}/base/{base:08d}")} if base else {}
-    parts |= {i: spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)}
+    parts = {i: spark.read.parquet(f"{state_dir}/delta/{i:08d}") for i in range(base + 1, step + 1)}
+    if base:
+        path = f"{state_dir}/base/{base:08d}"
+        parts[base] = read_bucketed(spark, path, STATE_SCHEMA, "key", bases[base]) if bases[base] else spark.read.parquet(path)
     if not parts:
         return spark.createDataFrame([], STATE_SCHEMA)
+    if keys is not None:
+        parts = {i: part.join(keys, "key", "left_semi") for i, part in parts.items()}
     return parts[base] if list(parts) == [base] else merge_store_states(parts)
 
 
@@ -87,6 +97,8 @@ def kv_store_state_job(
     so the rest of the map is not rewritten) and writes only the keys it changed, as a
     delta. The map is the last compacted base merged with the deltas after it; every
     ``compact_every`` steps, and after the last chunk, the deltas are folded into a new base.
+    A base is stored in as many buckets of the key as the session has shuffle partitions, so
+    the chunks after it send their keys to it and never shuffle the map.
 
     The log may grow between runs. Rows above the highest seq applied are new chunks.
     Rows below it arrived late and can change what later operations on their key did, so
@@ -99,16 +111,15 @@ def kv_store_state_job(
     commits = committed(spark, state_dir, MARKER_SCHEMA)
     step = max((c["step"] for c in commits), default=0)
     applied_to = max((c["hi"] for c in commits), default=None)
-    bases = [c["base"] for c in commits if c["base"]]
+    bases = {c["base"]: c["buckets"] for c in commits if c["base"]}
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def commit(replayed: DataFrame, hi: int, compact: bool) -> None:
         kv.final_state(replayed).write.mode("overwrite").parquet(f"{state_dir}/delta/{step:08d}")
         if compact:
-            _store_state_at(spark, state_dir, step, bases).write.mode("overwrite").parquet(
-                f"{state_dir}/base/{step:08d}"
-            )
-            bases.append(step)
-        commit_step(spark, state_dir, {"step": step, "base": step if compact else None, "hi": hi})
+            save_bucketed(store_state_at(spark, state_dir, step, bases), f"{state_dir}/base/{step:08d}", "key", buckets)
+            bases[step] = buckets
+        commit_step(spark, state_dir, {"step": step, "base": step if compact else None, "hi": hi, "buckets": buckets if compact else None})
 
     fresh = log
     if step:
@@ -131,12 +142,12 @@ def kv_store_state_job(
         rows = ops.filter(seq.between(lo, hi))
         seeds = None
         if step:
-            seeds = _store_state_at(spark, state_dir, step, bases).join(rows.select("key").distinct(), "key", "left_semi")
+            seeds = store_state_at(spark, state_dir, step, bases, rows.select("key").distinct())
         step += 1
         arrived = log.filter(seq.between(lo, hi))
         seq_set(arrived).write.mode("overwrite").parquet(f"{state_dir}/applied/{step:08d}")
         commit(kv.replay(rows, seeds, sized_by=arrived), hi, step % compact_every == 0 or chunk == chunks - 1)
-    return _store_state_at(spark, state_dir, step, bases)
+    return store_state_at(spark, state_dir, step, bases)
 
 
 def merge_key_states(states: list[DataFrame]) -> DataFrame:

@@ -69,3 +69,21 @@ def test_a_log_split_at_random_gives_the_same_tables_however_late_rows_are_store
         stored = kv_jobs.kv_store_state_job(spark, known, store, chunk_rows=1500, compact_every=2)
     assert_same_rows(merged, reference_sql("kv_state_incremental_merge"), sf0001)
     assert_same_rows(stored, reference_sql("kv_store_state_job"), sf0001)
+
+
+def test_stored_map_is_joined_without_a_shuffle(spark, sf0001):
+    log = read_table(spark, sf0001, "kv_ops_log")
+    folder = new_run_dir(spark, "test-store-buckets")
+    state = kv_jobs.kv_store_state_job(spark, log, folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = log.select("key").distinct().where("key < 'm'")
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        touched = kv_jobs.store_state_at(spark, folder, 1, {1: buckets}, keys)
+        plan = touched._jdf.queryExecution().executedPlan().toString()
+        assert touched.count() == state.join(keys, "key", "left_semi").count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan  # the keys' own
+    assert not spark.catalog.listTables(pattern="bucketed_*")
