@@ -1,8 +1,8 @@
 """Exact sets of sequence numbers as bitmaps, to tell rows already applied from new ones.
 
-A set has one row for each range of 32,768 numbers with a bitmap of 4 KB, which compresses to
-almost nothing once the range is complete. So a job can remember every operation it ever applied, and drop
-copies however late they come.
+A set has one row for each range of 64 numbers that it has any of, with a bit for each number. So
+it takes 16 bytes a number at most, however far apart the numbers are, and a quarter of a byte if
+they are dense. A job can remember every operation it ever applied, and drop copies however late they come.
 """
 
 from __future__ import annotations
@@ -10,33 +10,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SET_SCHEMA = "bucket bigint, bits binary"
+SET_SCHEMA = "bucket bigint, bits bigint"
+
+
+def bucket_of(seq: str) -> Column:
+    """The range of 64 numbers that holds ``seq``."""
+    return F.shiftright(F.col(seq), 6)
+
+
+def position_of(seq: str) -> Column:
+    """The place of ``seq`` in its range, 0 to 63."""
+    return F.col(seq).bitwiseAND(F.lit(63)).cast("int")
 
 
 def seq_set(rows: DataFrame, seq: str = "seq") -> DataFrame:
     """``(bucket, bits)`` of the numbers in ``rows``; bitmaps are built before the shuffle."""
-    bucket = F.bitmap_bucket_number(F.col(seq)).alias("bucket")
-    return rows.where(F.col(seq).isNotNull()).groupBy(bucket).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(seq))).alias("bits"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position_of(seq))
+    return rows.where(F.col(seq).isNotNull()).groupBy(bucket_of(seq).alias("bucket")).agg(F.bit_or(bit).alias("bits"))
 
 
 def union_sets(sets: DataFrame) -> DataFrame:
     """One row for each bucket of ``sets``, which may hold several."""
-    return sets.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return sets.groupBy("bucket").agg(F.bit_or("bits").alias("bits"))
 
 
-def contains(bits: Column, seq: Column) -> Column:
+def contains(bits: Column, seq: str) -> Column:
     """Whether ``seq`` is in the bitmap of its own bucket; false where there is none."""
-    position = F.bitmap_bit_position(seq)
-    byte = F.conv(F.hex(F.substring(bits, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1, F.lit(False))
+    return F.coalesce(F.getbit(bits, position_of(seq)) == 1, F.lit(False))
 
 
 def unseen(rows: DataFrame, seen: DataFrame, seq: str = "seq") -> DataFrame:
     """Rows whose number is not in ``seen``. It suits few rows and a large set."""
-    bucket = F.bitmap_bucket_number(F.col(seq))
-    keyed = rows.withColumn("bucket", bucket)
+    keyed = rows.withColumn("bucket", bucket_of(seq))
     known = seen.join(keyed.select("bucket").distinct(), "bucket", "left_semi")
-    return keyed.join(known, "bucket", "left").where(~contains(F.col("bits"), F.col(seq))).select(*rows.columns)
+    return keyed.join(known, "bucket", "left").where(~contains(F.col("bits"), seq)).select(*rows.columns)
 
 
 def added(rows: DataFrame, seen: DataFrame, seq: str = "seq") -> DataFrame:
@@ -45,7 +52,7 @@ def added(rows: DataFrame, seen: DataFrame, seq: str = "seq") -> DataFrame:
     Its numbers are first compared as bitmaps, so only rows of buckets that gained something are joined.
     """
     both = seq_set(rows, seq).withColumn("known", F.lit(False)).unionByName(seen.withColumn("known", F.lit(True)))
-    known = F.bitmap_or_agg(F.when(F.col("known"), F.col("bits")))
-    grown = both.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("all"), known.alias("bits")).where("all <> bits").drop("all")
-    keyed = rows.withColumn("bucket", F.bitmap_bucket_number(F.col(seq)))
-    return keyed.join(grown, "bucket").where(~contains(F.col("bits"), F.col(seq))).select(*rows.columns)
+    known = F.bit_or(F.when(F.col("known"), F.col("bits")).otherwise(0))
+    grown = both.groupBy("bucket").agg(F.bit_or("bits").alias("all"), known.alias("bits")).where("all <> bits").drop("all")
+    keyed = rows.withColumn("bucket", bucket_of(seq))
+    return keyed.join(grown, "bucket").where(~contains(F.col("bits"), seq)).select(*rows.columns)

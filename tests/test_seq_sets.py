@@ -18,3 +18,10 @@ def test_rows_that_are_not_in_a_set(spark):
         assert sorted(r.seq for r in find(numbers(rows), seen).collect()) == want
         assert find(numbers(known), seen).count() == 0
         assert sorted(r.seq for r in find(numbers(rows), seen.limit(0)).collect()) == sorted(rows)
+
+
+def test_numbers_far_apart_take_a_few_bytes_each(spark):
+    rows = spark.range(1000).selectExpr("id * 100000000 AS seq")
+    found = seq_set(rows).selectExpr("count(*) AS n", "max(length(hex(bits))) AS width").first()
+    assert found.n == 1000
+    assert found.width <= 16
