@@ -18,12 +18,15 @@ from cinemetric.operators import keyed_state as kv
 from cinemetric.operators.seq_sets import SET_SCHEMA, seq_set, union_sets, unseen
 from cinemetric.plans.kv_jobs import KEY_STATE_SCHEMA, merge_key_states
 from cinemetric.session import new_run_dir, save_table
+from cinemetric.sources.tables import table_pattern
 from cinemetric.streaming.runner import (
     BATCH_ID,
     FOLD_EVERY,
+    WHOLE_TABLE,
     changed_rows_writer,
     current_rows,
     latest_per_key,
+    read_stream,
     rows_since_fold,
     run_until_caught_up,
 )
@@ -34,15 +37,10 @@ RATE_SCHEMA = "minute timestamp, op string, op_count bigint"
 
 
 def read_log_stream(
-    spark: SparkSession, source_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     """Log files in ``source_dir`` whose names match ``files``, as a stream, oldest first."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", files)
-        .parquet(source_dir)
-    )
+    return read_stream(spark, LOG_SCHEMA, source_dir, files, files_per_batch)
 
 
 def new_operations(batch: DataFrame, batch_id: int, out_dir: str, fold_every: int = FOLD_EVERY) -> DataFrame:
@@ -97,7 +95,7 @@ def _run_upserts(spark, source_dir, work_dir, files, files_per_batch, schema, ke
 
 
 def run_live_counter(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     """Run (or resume) the live count of INCRs per key to the end of ``source``; return the final totals."""
     merge = lambda rows: rows.groupBy("key").agg(F.sum("incr_count").alias("incr_count"))
@@ -105,7 +103,7 @@ def run_live_counter(
 
 
 def run_live_latest(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     """Run (or resume) the live last value per key; return the final values."""
     stream, schema = live_latest(read_log_stream(spark, source_dir, files, files_per_batch)), "key string, value string, seq bigint"
@@ -114,7 +112,7 @@ def run_live_latest(
 
 
 def run_live_state(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     """Run (or resume) the live INCR count and highest-seq SET per key; return the final state."""
     merge = lambda rows: merge_key_states([rows])
@@ -122,7 +120,7 @@ def run_live_state(
 
 
 def run_live_request_rate(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     """Run (or resume) the live operations per minute and kind; a minute stays open for good."""
     merge = lambda rows: rows.groupBy("minute", "op").agg(F.sum("op_count").alias("op_count"))
@@ -179,7 +177,7 @@ def hit_ratio_writer(out_dir: str, fold_every: int = FOLD_EVERY):
 
 
 def run_live_hit_ratio(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1, fold_every: int = FOLD_EVERY
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Run (or resume) the hourly share of GETs that found a value; return it for every hour with a GET."""
     stream = read_log_stream(spark, source_dir, files, files_per_batch)
@@ -190,7 +188,8 @@ def run_live_hit_ratio(
 
 # ---------------------------------------------------------------- table runners
 
-LOG_FILE = "kv_ops_log.parquet"
+LOG = "kv_ops_log"
+LOG_FILE = f"{LOG}.parquet"
 
 
 def table_live_kv_counter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +204,7 @@ def table_live_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_kv_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the key-state job; return the final state per key."""
-    return run_live_state(spark, base_dir, new_run_dir(spark, "kv-state-stream"), LOG_FILE)
+    return run_live_state(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "kv-state-stream"), **WHOLE_TABLE)
 
 
 def table_live_kv_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:

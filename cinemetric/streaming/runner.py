@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
 FOLD_EVERY = 32
+# How a stored table is read as a stream: whole, whether it is one file or a folder of them.
+WHOLE_TABLE = {"files": "*", "files_per_batch": None}
+
+
+def read_stream(
+    spark: SparkSession, schema: str, source_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
+) -> DataFrame:
+    """Files in ``source_dir`` whose names match ``files``, as a stream, oldest first.
+
+    Without ``files_per_batch`` a micro-batch takes all files that are there. That suits a stored
+    table: its files may be equally old, and then come in no particular order.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
