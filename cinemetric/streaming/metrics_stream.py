@@ -27,7 +27,16 @@ from cinemetric.operators.metrics import (
     with_empty_labels,
 )
 from cinemetric.session import new_run_dir
-from cinemetric.streaming.runner import batch_folder_writer, changed_rows_writer, current_rows, read_batches, run_until_caught_up
+from cinemetric.sources.tables import table_pattern
+from cinemetric.streaming.runner import (
+    WHOLE_TABLE,
+    batch_folder_writer,
+    changed_rows_writer,
+    current_rows,
+    read_batches,
+    read_stream,
+    run_until_caught_up,
+)
 
 CPU_SCHEMA = "instance string, job string, cpu string, mode string, ts_ms bigint, value double"
 MEMORY_SCHEMA = "namespace string, pod string, container string, image string, ts_ms bigint, value double"
@@ -47,15 +56,6 @@ aggregate(sequence(2, size(pts)), CAST(0 AS DOUBLE),
 """
 
 
-def read_stream(spark: SparkSession, schema: str, source_dir: str, files: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", files)
-        .parquet(source_dir)
-    )
-
-
 def _timed(samples: DataFrame, delay: str) -> DataFrame:
     """Samples with a watermark on their own time, so that a sample up to ``delay`` late still counts."""
     return samples.withColumn("at", F.timestamp_millis(F.col("ts_ms") - 1)).withWatermark("at", delay)
@@ -122,7 +122,7 @@ def live_target_status(up: DataFrame) -> DataFrame:
 
 def run_live_cpu_utilisation(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet",
-    delay: str = DELAY, files_per_batch: int = 1,
+    delay: str = DELAY, files_per_batch: int | None = 1,
 ) -> DataFrame:
     stream = live_idle_rates(read_stream(spark, CPU_SCHEMA, source_dir, files, files_per_batch), delay)
     out = f"{work_dir}/out"
@@ -132,7 +132,7 @@ def run_live_cpu_utilisation(
 
 def run_live_counter_rates(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet",
-    delay: str = DELAY, files_per_batch: int = 1,
+    delay: str = DELAY, files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Run (or resume) the live rate of every CPU counter series; return every emitted rate."""
     stream = live_counter_rates(read_stream(spark, CPU_SCHEMA, source_dir, files, files_per_batch), CPU_SERIES, delay)
@@ -144,7 +144,7 @@ def run_live_counter_rates(
 
 def run_live_pod_memory(
     spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet",
-    delay: str = DELAY, files_per_batch: int = 1,
+    delay: str = DELAY, files_per_batch: int | None = 1,
 ) -> DataFrame:
     stream = live_memory_values(read_stream(spark, MEMORY_SCHEMA, source_dir, files, files_per_batch), delay=delay)
     out = f"{work_dir}/out"
@@ -153,7 +153,7 @@ def run_live_pod_memory(
 
 
 def run_live_target_status(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
     stream = live_target_status(read_stream(spark, UP_SCHEMA, source_dir, files, files_per_batch))
     out, schema, keys = f"{work_dir}/out", "job string, instance string, ts_ms bigint, up double", ["job", "instance"]
@@ -166,7 +166,7 @@ def run_live_target_status(
 
 def table_live_cpu_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the CPU sample table through live CPU use; return every emitted row."""
-    return run_live_cpu_utilisation(spark, base_dir, new_run_dir(spark, "live-cpu"), "node_cpu_samples.parquet")
+    return run_live_cpu_utilisation(spark, table_pattern(base_dir, "node_cpu_samples"), new_run_dir(spark, "live-cpu"), **WHOLE_TABLE)
 
 
 def table_live_pod_memory(spark: SparkSession, base_dir: str) -> DataFrame:
