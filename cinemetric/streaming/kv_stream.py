@@ -194,7 +194,7 @@ LOG_FILE = f"{LOG}.parquet"
 
 def table_live_kv_counter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table in ``base_dir`` through the live counter; return the final totals."""
-    return run_live_counter(spark, base_dir, new_run_dir(spark, "live-kv-counter"), LOG_FILE)
+    return run_live_counter(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "live-kv-counter"), **WHOLE_TABLE)
 
 
 def table_live_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
