@@ -214,4 +214,4 @@ def table_live_kv_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_live_kv_hit_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the hourly GET hit ratio; return the final hours."""
-    return run_live_hit_ratio(spark, base_dir, new_run_dir(spark, "live-kv-hits"), LOG_FILE)
+    return run_live_hit_ratio(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "live-kv-hits"), **WHOLE_TABLE)
