@@ -199,7 +199,7 @@ def table_live_kv_counter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_live_kv_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the live last-value report; return the final values."""
-    return run_live_latest(spark, base_dir, new_run_dir(spark, "live-kv-latest"), LOG_FILE)
+    return run_live_latest(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "live-kv-latest"), **WHOLE_TABLE)
 
 
 def table_kv_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
