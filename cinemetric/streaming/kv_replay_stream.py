@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from cinemetric.operators import keyed_state as kv
 from cinemetric.operators.scan import neighbours, seq_blocks
 from cinemetric.session import new_run_dir, save_table
-from cinemetric.streaming.kv_stream import LOG_FILE, new_operations, read_log_stream
+from cinemetric.sources.tables import table_pattern
+from cinemetric.streaming.kv_stream import LOG, new_operations, read_log_stream
 from cinemetric.streaming.runner import (
     BATCH_ID,
     FOLD_EVERY,
+    WHOLE_TABLE,
     changed_rows_writer,
     latest_per_key,
     read_batches,
@@ -75,7 +77,7 @@ def replay_writer(out_dir: str, fold_every: int = FOLD_EVERY):
 
 
 def run_live_replay(
-    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int = 1, fold_every: int = FOLD_EVERY
+    spark: SparkSession, source_dir: str, work_dir: str, files: str = "*.parquet", files_per_batch: int | None = 1, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Run (or resume) the live answers to the end of the log; return every operation's current answer."""
     stream = read_log_stream(spark, source_dir, files, files_per_batch)
@@ -86,4 +88,4 @@ def run_live_replay(
 
 def table_live_kv_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the live replay; return every operation's answer."""
-    return run_live_replay(spark, base_dir, new_run_dir(spark, "live-kv-replay"), LOG_FILE)
+    return run_live_replay(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "live-kv-replay"), **WHOLE_TABLE)
