@@ -189,7 +189,6 @@ def run_live_hit_ratio(
 # ---------------------------------------------------------------- table runners
 
 LOG = "kv_ops_log"
-LOG_FILE = f"{LOG}.parquet"
 
 
 def table_live_kv_counter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def table_kv_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_live_kv_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the log table through the per-minute request rate; return the final counts."""
-    return run_live_request_rate(spark, base_dir, new_run_dir(spark, "live-kv-rate"), LOG_FILE)
+    return run_live_request_rate(spark, table_pattern(base_dir, LOG), new_run_dir(spark, "live-kv-rate"), **WHOLE_TABLE)
 
 
 def table_live_kv_hit_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
