@@ -176,4 +176,4 @@ def table_live_pod_memory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_live_target_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the scrape status table through live target status; return the final status."""
-    return run_live_target_status(spark, base_dir, new_run_dir(spark, "live-up"), "target_up_samples.parquet")
+    return run_live_target_status(spark, table_pattern(base_dir, "target_up_samples"), new_run_dir(spark, "live-up"), **WHOLE_TABLE)
