@@ -171,7 +171,7 @@ def table_live_cpu_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_live_pod_memory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the memory sample table through live pod memory; return every emitted row."""
-    return run_live_pod_memory(spark, base_dir, new_run_dir(spark, "live-memory"), "container_memory_samples.parquet")
+    return run_live_pod_memory(spark, table_pattern(base_dir, "container_memory_samples"), new_run_dir(spark, "live-memory"), **WHOLE_TABLE)
 
 
 def table_live_target_status(spark: SparkSession, base_dir: str) -> DataFrame:
