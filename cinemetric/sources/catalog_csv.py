@@ -116,7 +116,8 @@ def _line_scan(lines: DataFrame, lines_per_block: int) -> DataFrame:
         F.sum("bq").over(whole).alias("file_q"),
         F.max("last").over(whole).alias("file_last_start"),
     )
-    joined = t.join(blocks, ["file_name", "block"])
+    # Merged, not broadcast: lines are already dealt out and sorted by these keys, and none should pass the driver.
+    joined = t.join(blocks.hint("merge"), ["file_name", "block"])
     own = F.when(F.col("parity") == 0, F.col("start0")).otherwise(F.col("start1"))
     rec_start = F.coalesce(own, F.col("carried_start"))
     is_start = F.pmod(F.col("before") + F.col("parity"), F.lit(2)) == 0
@@ -157,7 +158,8 @@ def split_records(complete: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header_record")
     )
     headers = _fields(first, "header_record", "header").drop("header_record")
-    data = complete.join(headers, "file_name").filter(F.col("line_no") != F.col("header_line")).drop("header_line")
+    # Adaptive execution would broadcast the records where they are ready before the headers.
+    data = complete.join(headers.hint("merge"), "file_name").filter(F.col("line_no") != F.col("header_line")).drop("header_line")
     return headers.drop("header_line"), _fields(data, "record", "fields").drop("record")
 
 

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from cinemetric.plans import catalog_files, catalogue, kv, monitoring
+from cinemetric.sources.catalog_csv import parse_catalog_files
 
 
 def plan_text(df) -> str:
@@ -97,3 +98,11 @@ def test_joining_the_block_summary_does_not_shuffle_the_rows_again(spark, sf001)
     # One for the rows; for the summary one to build it, one to order it by key and one to join it.
     assert len(re.findall(r"Arguments: hashpartitioning", text)) <= 4, text
     assert "SortMergeJoin" in text
+
+
+def test_catalogue_records_are_not_broadcast_to_meet_their_header(spark):
+    # Made-up CSV lines.
+    lines = [(f"{f}.csv", n, "movie_id,title" if n == 1 else f"{n},title {n}") for f in "ab" for n in range(1, 200)]
+    rows = parse_catalog_files(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert len(rows.collect()) == 2 * 198
+    assert "Broadcast" not in plan_text(rows)
