@@ -5,7 +5,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cinemetric.operators import similar_sets
 from cinemetric.operators.similar_sets import most_similar
 from cinemetric.plans import catalogue
 
@@ -66,3 +68,14 @@ def test_large_sets_and_a_feature_that_most_sets_have(spark):
     assert all(got[i] == pytest.approx(want[i]) for i in range(400))
     assert all(got[i][0] >= 0.9 * want[i][0] for i in sets)
     assert most_similar(frame.limit(0)).count() == 0
+
+
+def test_tasks_grow_in_number_and_a_common_feature_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "COMBINATIONS_PER_TASK", 100)
+    sets = {i: {"common", f"a{i % 7}", f"b{i % 11}"} for i in range(600)}
+    frame = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, features array<string>")
+    found = most_similar(frame, 3).withColumn("task", F.spark_partition_id()).collect()
+    got, want = answer([r[:4] for r in found], sets, 3), best_similarities(sets, 3)
+    assert all(got[i] == pytest.approx(want[i]) for i in sets)
+    tasks = [r.task for r in found if r["rank"] == 1]
+    assert len(set(tasks)) > 30 and max(map(tasks.count, tasks)) < 60
